@@ -1,0 +1,89 @@
+"""Answering a batch of plain-language questions about the shipments."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ladinglab.assistant.batch import run_screened_queries
+from ladinglab.assistant.sandbox import describe_schema
+from ladinglab.functions.expressions import literal, named
+from ladinglab.operators.ranking import top_per_group
+from ladinglab.sources.scratch import materialize
+from ladinglab.sources.warehouse import Warehouse
+
+ANSWERS = "answers"
+
+# An answer rests on this many leading rows; the whole result stays in `statement_results`.
+SUMMARY_ROWS = 20
+NO_RESULTS = "No results found for that question."
+
+SQL_PROMPT = (
+    "These tables describe shipments:\n%s\n\n"
+    "Reply with a single read-only SELECT, and nothing else, that answers this question:\n%s"
+)
+SUMMARY_PROMPT = "In two sentences, and from these rows alone:\n%s\n\nanswer this question:\n%s"
+
+# From a prompt to the reply. It is called on the executors, so it must be picklable.
+LanguageModel = Callable[[str], str]
+
+
+def answer_questions(
+    questions: DataFrame,
+    sandbox: SparkSession,
+    warehouse: Warehouse,
+    model: LanguageModel | None = None,
+) -> DataFrame:
+    """Obtain SQL for each `question`, screen and run it, and store an `answer` with its rows.
+
+    A `model` is asked once per distinct question for the SQL, and once for the wording. Without
+    one, the SQL is the reply on record in `sql_text`, and the answer states the rows as they are.
+    """
+    schema = describe_schema(sandbox)
+    warehouse.replace("prompt_schema", warehouse.spark.sql(f"SELECT {literal(schema)} AS text"))
+    if model:
+        sql_prompt = F.format_string(SQL_PROMPT, F.lit(schema), "question")
+        questions = _with_reply(questions.drop("sql_text"), model, "sql_text", sql_prompt)
+
+    run = run_screened_queries(questions, sandbox, warehouse)
+    leading_rows = (
+        top_per_group(run.results, ["statement_id"], ["position"], SUMMARY_ROWS)
+        .groupBy("statement_id")
+        .agg(*named(first_rows="sort_array(collect_list((rank, row))).row"))
+    )
+    answered = run.outcomes.join(materialize(leading_rows), "statement_id", "left")
+
+    if model:
+        prompt = F.format_string(SUMMARY_PROMPT, F.array_join("first_rows", "\n"), "question")
+        answered = _with_reply(answered, model, "summary", F.when(F.col("row_count") > 0, prompt))
+    else:
+        answered = answered.selectExpr("*", f"{_plain_summary()} AS summary")
+    answer = f"""CASE
+        WHEN status != 'succeeded' THEN detail
+        WHEN row_count = 0 THEN {literal(NO_RESULTS)}
+        ELSE summary
+    END"""
+    return warehouse.replace(
+        ANSWERS, answered.selectExpr(*run.outcomes.columns, "first_rows", f"{answer} AS answer")
+    )
+
+
+def _with_reply(df: DataFrame, model: LanguageModel, name: str, prompt: Column) -> DataFrame:
+    """Add the model's reply to each non-null prompt. Replies are written down, never asked twice."""
+    ask = F.pandas_udf(lambda prompts: prompts.map(model), "string")
+    prompts = df.select(prompt.alias("prompt")).where("prompt IS NOT NULL").distinct()
+    replies = prompts.select(F.sha2("prompt", 256).alias("prompt_id"), ask("prompt").alias(name))
+    keyed = df.withColumn("prompt_id", F.sha2(prompt, 256))
+    return keyed.join(materialize(replies), "prompt_id", "left").drop("prompt_id")
+
+
+def _plain_summary() -> str:
+    cells = "map_entries(from_json(row, 'map<string, string>'))"
+    cell = "cell.key || ' = ' || coalesce(cell.value, 'unknown')"
+    rows = f"transform(first_rows, row -> array_join(transform({cells}, cell -> {cell}), ', '))"
+    lead_in = f"""CASE
+        WHEN row_count = 1 THEN ''
+        WHEN row_count <= {SUMMARY_ROWS} THEN row_count || ' rows: '
+        ELSE 'The first {SUMMARY_ROWS} of ' || row_count || ' rows: '
+    END"""
+    return f"{lead_in} || array_join({rows}, '; ')"

@@ -1,0 +1,139 @@
+"""Running every accepted statement of a log, and storing each one's whole result or its error."""
+
+import itertools
+import uuid
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from ladinglab.assistant.sandbox import admit, bring_into, with_nulls_highest
+from ladinglab.assistant.shapes import answer_together, as_json, with_shapes
+from ladinglab.concurrency import map_concurrently
+from ladinglab.functions.expressions import literal, named
+from ladinglab.sources.scratch import materialize, scratch_path
+from ladinglab.sources.warehouse import Warehouse
+
+STATEMENT_RESULTS = "statement_results"
+QUERY_OUTCOMES = "query_outcomes"
+
+# A statement has to be submitted as text, so the work list is fetched, this many at a time.
+FETCH_SIZE = 512
+
+_RESULT_SCHEMA = "statement_id string, position bigint, row string, error string"
+_STATEMENT_ERRORS = (PySparkException, Py4JJavaError)
+
+
+class LogRun(NamedTuple):
+    """The stored tables of a run."""
+
+    outcomes: DataFrame
+    results: DataFrame
+
+
+def run_screened_queries(log: DataFrame, sandbox: SparkSession, warehouse: Warehouse) -> LogRun:
+    """Screen the `sql_text` of each log row and run those that pass, each distinct one once.
+
+    `query_outcomes` has the log's rows with a `status` ('succeeded', 'failed' or 'rejected'), the
+    error or reason as `detail`, and a `row_count`. `statement_results` has every result row as
+    JSON; `position` rises in the statement's order, though not in steps of one.
+    """
+    queries = materialize(
+        admit(log).selectExpr("*", "if(valid, sha2(statement, 256), NULL) AS statement_id")
+    )
+    distinct = queries.where("valid").select("statement_id", "statement").distinct()
+    statements = materialize(with_shapes(distinct).selectExpr("*", "sha2(shape, 256) AS shape_id"))
+    output = _Runner(bring_into(sandbox, statements)).run()
+
+    produced = warehouse.spark.read.schema(_RESULT_SCHEMA).parquet(f"{output}/*")
+    per_statement = materialize(
+        produced.groupBy("statement_id").agg(*named(rows="count(row)", error="max(error)"))
+    )
+    outcomes = queries.join(per_statement, "statement_id", "left").selectExpr(
+        *(name for name in log.columns if name != "sql_text"),
+        "statement",
+        "statement_id",
+        "CASE WHEN NOT valid THEN 'rejected' WHEN error IS NULL THEN 'succeeded' ELSE 'failed' END"
+        " AS status",
+        "if(valid, error, reason) AS detail",
+        "if(valid AND error IS NULL, coalesce(rows, 0), NULL) AS row_count",
+    )
+    stored = warehouse.replace_all(
+        {QUERY_OUTCOMES: outcomes, STATEMENT_RESULTS: produced.where("error IS NULL").drop("error")}
+    )
+    return LogRun(stored[QUERY_OUTCOMES], stored[STATEMENT_RESULTS])
+
+
+class _Runner:
+    """Runs a table of statements, writing results and errors into folders under one path."""
+
+    def __init__(self, statements: DataFrame) -> None:
+        self._statements = statements
+        self._sandbox = statements.sparkSession
+        self._output = scratch_path(self._sandbox, "results")
+
+    def run(self) -> str:
+        """Try every shape as a whole, then what remains singly. Returns the output path."""
+        shapes = self._statements.groupBy("shape_id", "shape").agg(
+            *named(sample="min(statement)", size="count(*)")
+        )
+        done = scratch_path(self._sandbox, "shapes")
+        self._for_each(shapes.where("size > 1"), self._run_shape, done, "shape_id")
+        answered = self._sandbox.read.schema("shape_id string").parquet(f"{done}/*")
+        rest = self._statements.join(answered, "shape_id", "left_anti")
+        singles = rest.select("statement_id", "statement")
+        self._for_each(singles, self._run_single, self._output, "statement_id", "error")
+        return self._output
+
+    def _for_each(
+        self, work: DataFrame, action: Callable[[Row], dict | None], path: str, *columns: str
+    ) -> None:
+        """Apply `action` to each row of `work`, and write the notes that it returns to `path`."""
+        schema = pa.schema([(name, pa.string()) for name in columns])
+        for chunk in _chunks(work):
+            notes = [note for note in map_concurrently(self._sandbox, action, chunk) if note]
+            _write(self._sandbox.createDataFrame(pa.Table.from_pylist(notes, schema)), path)
+
+    def _run_shape(self, shape: Row) -> dict | None:
+        asked = self._statements.where(f"shape_id = {literal(shape.shape_id)}")
+        try:
+            rows = answer_together(asked, shape.shape, self._sandbox.sql(shape.sample).columns)
+            if rows is None:
+                return None
+            self._store(rows)
+        except _STATEMENT_ERRORS:
+            # Run singly, each statement gets its own result or error.
+            return None
+        return {"shape_id": shape.shape_id}
+
+    def _run_single(self, asked: Row) -> dict | None:
+        try:
+            result = self._sandbox.sql(with_nulls_highest(asked.statement))
+            self._store(
+                result.selectExpr(
+                    literal(asked.statement_id), "monotonically_increasing_id()", as_json("*")
+                )
+            )
+        except _STATEMENT_ERRORS as error:
+            cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
+            return {"statement_id": asked.statement_id, "error": str(cause).strip().split("\n")[0]}
+        return None
+
+    def _store(self, rows: DataFrame) -> None:
+        named_rows = rows.toDF("statement_id", "position", "row")
+        _write(named_rows.selectExpr("statement_id", "bigint(position)", "row"), self._output)
+
+
+def _write(rows: DataFrame, parent: str) -> None:
+    rows.write.parquet(f"{parent}/{uuid.uuid4().hex}")
+
+
+def _chunks(df: DataFrame) -> Iterator[list[Row]]:
+    """The rows in lists of `FETCH_SIZE`; the last list is shorter, and may be empty."""
+    rows = df.toLocalIterator()
+    while len(chunk := list(itertools.islice(rows, FETCH_SIZE))) == FETCH_SIZE:
+        yield chunk
+    yield chunk

@@ -1,0 +1,88 @@
+"""Answering many statements with one scan, when they differ only in the values they look up.
+
+A log holds thousands of statements such as `... WHERE po_so_number = 'PO-17'`, and run singly each
+would scan the fact table. Their common *shape* is run once instead, as a lateral subquery of the
+table of their values, which Spark turns into an ordinary join.
+"""
+
+import itertools
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from ladinglab.assistant.sandbox import FINAL_ORDER, sort_terms, with_nulls_highest
+from ladinglab.functions.expressions import literal
+
+_UP_TO_WHERE = r"(?i)\A(?:'[^']*+'|(?!\sWHERE\s)[^'])*+"
+_LOOKED_UP_VALUE = (
+    r"(?i)(?<=[\w)] = |[\w)]=)(?:'(?:[^']++|'')*+'|\d{1,9})(?=\s+(?:AND|GROUP|ORDER|LIMIT)\b|\z)"
+)
+_MARKER = re.compile(r"'\?'|\?")
+
+# Only a plain conjunction of conditions is sure to become an equi-join, and only without escapes,
+# comments and other literals can the patterns above not mistake what is a value.
+_NOT_PLAIN = r"""(?is)[?\\"`{}]|--|\A.+\bSELECT\b"""
+_NOT_A_CONJUNCTION = r"(?i)'|\b(?:OR|NOT(?!\s+NULL)|CASE|HAVING)\b"
+
+
+def as_json(columns: str) -> str:
+    """One result row as a JSON object, so that results of any schema fit one table."""
+    return f"to_json(struct({columns}), map('ignoreNullFields', 'false'))"
+
+
+def with_shapes(statements: DataFrame) -> DataFrame:
+    """Add each `statement`'s `shape`, with markers for looked-up values, and these as `args`.
+
+    A statement with nothing to share is its own shape and has no `args`.
+    """
+    value = literal(_LOOKED_UP_VALUE)
+    is_text = """startswith(v, '\\'')"""
+    marker = f"""CASE WHEN {is_text} THEN '\\'?\\'' WHEN v IS NOT NULL THEN '?' END"""
+    unquoted = f"""if({is_text}, replace(substr(v, 2, length(v) - 2), '\\'\\'', '\\''), v)"""
+    shareable = (
+        f"statement NOT RLIKE {literal(_NOT_PLAIN)}"
+        f" AND array_join(around, ' ') NOT RLIKE {literal(_NOT_A_CONJUNCTION)}"
+    )
+    marked = f"head || array_join(zip_with(around, found, (a, v) -> concat_ws('', a, {marker})), '')"
+    return (
+        statements.selectExpr("*", f"regexp_extract(statement, {literal(_UP_TO_WHERE)}, 0) AS head")
+        .selectExpr("*", "substr(statement, length(head) + 1) AS tail")
+        .selectExpr(
+            "*", f"split(tail, {value}) AS around", f"regexp_extract_all(tail, {value}, 0) AS found"
+        )
+        .selectExpr(
+            *statements.columns,
+            f"if({shareable}, {marked}, statement) AS shape",
+            f"if({shareable}, transform(found, v -> {unquoted}), array()) AS args",
+        )
+    )
+
+
+def answer_together(asked: DataFrame, shape: str, columns: Sequence[str]) -> DataFrame | None:
+    """The result rows of all `asked` statements of one shape, whose output has `columns`.
+
+    Returns None if the rows are sorted in a way that could not be restored after a join.
+    """
+    position = "monotonically_increasing_id()"
+    if re.search(r"(?i)\bORDER\s+BY\b", shape):
+        order = FINAL_ORDER.search(shape)
+        if not order or not order["limit"]:
+            return None
+        keys = ", ".join(
+            f"_answer.`{columns[int(key) - 1] if key.isdigit() else key}` {direction}"
+            for key, direction in sort_terms(order)
+        )
+        position = f"row_number() OVER (PARTITION BY _asked._statement_id ORDER BY {keys})"
+
+    arguments = (
+        f"{'int' if marker == '?' else 'string'}(args[{place}]) AS _arg{place}"
+        for place, marker in enumerate(_MARKER.findall(shape))
+    )
+    places = itertools.count()
+    subquery = _MARKER.sub(lambda _: f"_asked._arg{next(places)}", with_nulls_highest(shape))
+    return asked.sparkSession.sql(
+        f"SELECT _asked._statement_id, {position}, {as_json('_answer.*')}"
+        f" FROM {{asked}} AS _asked, LATERAL ({subquery}) AS _answer",
+        asked=asked.selectExpr("statement_id AS _statement_id", *arguments),
+    )
