@@ -45,7 +45,8 @@ def run_screened_queries(log: DataFrame, sandbox: SparkSession, warehouse: Wareh
         admit(log).selectExpr("*", "if(valid, sha2(statement, 256), NULL) AS statement_id")
     )
     distinct = queries.where("valid").select("statement_id", "statement").distinct()
-    statements = materialize(with_shapes(distinct).selectExpr("*", "sha2(shape, 256) AS shape_id"))
+    shape_id = "if(args IS NULL, NULL, sha2(shape, 256)) AS shape_id"
+    statements = materialize(with_shapes(distinct).selectExpr("*", shape_id))
     output = _Runner(bring_into(sandbox, statements)).run()
 
     produced = warehouse.spark.read.schema(_RESULT_SCHEMA).parquet(f"{output}/*")
@@ -77,11 +78,14 @@ class _Runner:
 
     def run(self) -> str:
         """Try every shape as a whole, then what remains singly. Returns the output path."""
-        shapes = self._statements.groupBy("shape_id", "shape").agg(
-            *named(sample="min(statement)", size="count(*)")
+        shapes = (
+            self._statements.where("shape_id IS NOT NULL")
+            .groupBy("shape_id", "shape")
+            .agg(*named(sample="min(statement)", size="count(*)"))
+            .where("size > 1")
         )
         done = scratch_path(self._sandbox, "shapes")
-        self._for_each(shapes.where("size > 1"), self._run_shape, done, "shape_id")
+        self._for_each(shapes, self._run_shape, done, "shape_id")
         answered = self._sandbox.read.schema("shape_id string").parquet(f"{done}/*")
         rest = self._statements.join(answered, "shape_id", "left_anti")
         singles = rest.select("statement_id", "statement")

@@ -1,29 +1,45 @@
 """Answering many statements with one scan, when they differ only in the values they look up.
 
 A log holds thousands of statements such as `... WHERE po_so_number = 'PO-17'`, and run singly each
-would scan the fact table. Their common *shape* is run once instead, as a lateral subquery of the
-table of their values, which Spark turns into an ordinary join.
+would scan the fact table. Their common *shape*, `... WHERE po_so_number = '?'`, is run once
+instead: joined to the table of their values, as a lateral subquery per statement. Spark makes an
+ordinary equi-join of that, so the number of scans follows the shapes, not the length of the log.
 """
 
 import itertools
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ladinglab.assistant.sandbox import FINAL_ORDER, sort_terms, with_nulls_highest
-from ladinglab.functions.expressions import literal
+from ladinglab.schema import TEXT_COLUMNS
 
 _UP_TO_WHERE = r"(?i)\A(?:'[^']*+'|(?!\sWHERE\s)[^'])*+"
-_LOOKED_UP_VALUE = (
-    r"(?i)(?<=[\w)] = |[\w)]=)(?:'(?:[^']++|'')*+'|\d{1,9})(?=\s+(?:AND|GROUP|ORDER|LIMIT)\b|\z)"
-)
-_MARKER = re.compile(r"'\?'|\?")
 
-# Only a plain conjunction of conditions is sure to become an equi-join, and only without escapes,
-# comments and other literals can the patterns above not mistake what is a value.
-_NOT_PLAIN = r"""(?is)[?\\"`{}]|--|\A.+\bSELECT\b"""
-_NOT_A_CONJUNCTION = r"(?i)'|\b(?:OR|NOT(?!\s+NULL)|CASE|HAVING)\b"
+# What is lifted out of a statement: a text or whole number that ends a comparison, or the list of
+# texts that a text column is looked up in.
+_TEXT = r"'((?:[^']++|'')*+)'"
+_COMPARED = rf"(?<=[\w)] ?(?:[<>]?=|[<>]) ?)(?:{_TEXT}|\d{{1,18}})"
+_LISTED = rf"(?<=\s(?:WHERE|AND) (?:{'|'.join(TEXT_COLUMNS)}) IN )\({_TEXT}(?:,\s*+{_TEXT})*+\)"
+_VALUE = rf"(?i)(?=['(\d])(?:{_COMPARED}|{_LISTED})(?=\s+(?:AND|GROUP|ORDER|LIMIT)\b|\z)"
+
+# The markers that stand for lifted values, and how each is read from its array of texts.
+_TEXT_MARKER, _NUMBER_MARKER, _LIST_MARKER = "'?'", "?", "(?)"
+_ARGUMENT_SQL = {
+    _TEXT_MARKER: "{}[0]",
+    _LIST_MARKER: "explode(array_distinct({}))",
+    _NUMBER_MARKER: "bigint({}[0])",
+}
+_MARKER = re.compile("|".join(map(re.escape, _ARGUMENT_SQL)))
+
+# Only plain statements are shared. Escapes, quoted names, comments and subqueries could mislead
+# the patterns above, and a star inside a function would take in the joined values.
+_NOT_PLAIN = r"""(?is)[?\\"`{}]|--|\A.+\bSELECT\b|(?<!COUNT)[(,]\s*\*"""
+# Their conditions must be a conjunction, and one with a list must have no other parentheses.
+_NOT_A_CONJUNCTION = r"(?is)\b(?:OR|NOT(?!\s+NULL)|CASE|HAVING)\b|\(.*\(\?\)|\(\?\).*\("
+_HAS_JOIN_KEY = r"[\w)] ?= ?'?\?|\(\?\)"
 
 
 def as_json(columns: str) -> str:
@@ -31,58 +47,87 @@ def as_json(columns: str) -> str:
     return f"to_json(struct({columns}), map('ignoreNullFields', 'false'))"
 
 
+def _marker(value: Column) -> Column:
+    return (
+        F.when(value.startswith("'"), _TEXT_MARKER)
+        .when(value.startswith("("), _LIST_MARKER)
+        .when(value.isNotNull(), _NUMBER_MARKER)
+    )
+
+
+def _texts(value: Column) -> Column:
+    quoted = F.regexp_extract_all(value, F.lit(_TEXT), 1)
+    unquoted = F.transform(quoted, lambda text: F.replace(text, F.lit("''"), F.lit("'")))
+    return F.when(value.contains("'"), unquoted).otherwise(F.array(value))
+
+
 def with_shapes(statements: DataFrame) -> DataFrame:
-    """Add each `statement`'s `shape`, with markers for looked-up values, and these as `args`.
+    """Add each `statement`'s `shape` and, as `args`, the values that its markers stand for.
 
-    A statement with nothing to share is its own shape and has no `args`.
+    A statement that cannot be shared is its own shape and has no `args`.
     """
-    value = literal(_LOOKED_UP_VALUE)
-    is_text = """startswith(v, '\\'')"""
-    marker = f"""CASE WHEN {is_text} THEN '\\'?\\'' WHEN v IS NOT NULL THEN '?' END"""
-    unquoted = f"""if({is_text}, replace(substr(v, 2, length(v) - 2), '\\'\\'', '\\''), v)"""
+    statement, head, tail = F.col("statement"), F.col("head"), F.col("tail")
+    values, conditions = F.col("values"), F.col("conditions")
+    marked = F.zip_with(F.split(tail, _VALUE), values, lambda t, v: F.concat_ws("", t, _marker(v)))
     shareable = (
-        f"statement NOT RLIKE {literal(_NOT_PLAIN)}"
-        f" AND array_join(around, ' ') NOT RLIKE {literal(_NOT_A_CONJUNCTION)}"
+        conditions.rlike(_HAS_JOIN_KEY)
+        & ~conditions.rlike(_NOT_A_CONJUNCTION)
+        & ~F.replace(conditions, F.lit(_TEXT_MARKER)).contains("'")
+        & ~statement.rlike(_NOT_PLAIN)
     )
-    marked = f"head || array_join(zip_with(around, found, (a, v) -> concat_ws('', a, {marker})), '')"
     return (
-        statements.selectExpr("*", f"regexp_extract(statement, {literal(_UP_TO_WHERE)}, 0) AS head")
-        .selectExpr("*", "substr(statement, length(head) + 1) AS tail")
-        .selectExpr(
-            "*", f"split(tail, {value}) AS around", f"regexp_extract_all(tail, {value}, 0) AS found"
-        )
-        .selectExpr(
+        statements.withColumn("head", F.regexp_extract(statement, _UP_TO_WHERE, 0))
+        .withColumn("tail", F.substr(statement, F.length(head) + 1))
+        .withColumn("values", F.regexp_extract_all(tail, F.lit(_VALUE), 0))
+        .withColumn("conditions", F.array_join(marked, ""))
+        .select(
             *statements.columns,
-            f"if({shareable}, {marked}, statement) AS shape",
-            f"if({shareable}, transform(found, v -> {unquoted}), array()) AS args",
+            F.when(shareable, F.concat(head, conditions)).otherwise(statement).alias("shape"),
+            F.when(shareable, F.transform(values, _texts)).alias("args"),
         )
     )
 
 
+def _position(shape: str, columns: Sequence[str]) -> str | None:
+    """A number that rises in each statement's row order; None if a join would lose that order."""
+    if not re.search(r"(?i)\b(?:ORDER|SORT)\s+BY\b", shape):
+        return "monotonically_increasing_id()"
+    order = FINAL_ORDER.search(shape)
+    # The limit is what bounds the window.
+    if not order or not order["limit"]:
+        return None
+    keys = ", ".join(
+        f"`{columns[int(key) - 1] if key.isdigit() else key}` {direction}"
+        for key, direction in sort_terms(order)
+    )
+    return f"row_number() OVER (PARTITION BY _asked_id ORDER BY {keys})"
+
+
 def answer_together(asked: DataFrame, shape: str, columns: Sequence[str]) -> DataFrame | None:
-    """The result rows of all `asked` statements of one shape, whose output has `columns`.
+    """The statement id, position and JSON row for all `asked` statements of one shape.
 
-    Returns None if the rows are sorted in a way that could not be restored after a join.
+    `columns` are the output columns of such a statement. None means that they must be run singly.
     """
-    position = "monotonically_increasing_id()"
-    if re.search(r"(?i)\bORDER\s+BY\b", shape):
-        order = FINAL_ORDER.search(shape)
-        if not order or not order["limit"]:
-            return None
-        keys = ", ".join(
-            f"_answer.`{columns[int(key) - 1] if key.isdigit() else key}` {direction}"
-            for key, direction in sort_terms(order)
-        )
-        position = f"row_number() OVER (PARTITION BY _asked._statement_id ORDER BY {keys})"
-
-    arguments = (
-        f"{'int' if marker == '?' else 'string'}(args[{place}]) AS _arg{place}"
-        for place, marker in enumerate(_MARKER.findall(shape))
+    position = _position(shape, columns)
+    if position is None:
+        return None
+    arguments = asked.selectExpr(
+        "statement_id AS _owner_id",
+        *(
+            _ARGUMENT_SQL[marker].format(f"args[{place}]") + f" AS _arg{place}"
+            for place, marker in enumerate(_MARKER.findall(shape))
+        ),
     )
     places = itertools.count()
-    subquery = _MARKER.sub(lambda _: f"_asked._arg{next(places)}", with_nulls_highest(shape))
-    return asked.sparkSession.sql(
-        f"SELECT _asked._statement_id, {position}, {as_json('_answer.*')}"
-        f" FROM {{asked}} AS _asked, LATERAL ({subquery}) AS _answer",
-        asked=asked.selectExpr("statement_id AS _statement_id", *arguments),
+    bound = _MARKER.sub(lambda _: f"(_arg{next(places)})", with_nulls_highest(shape))
+    head = re.match(_UP_TO_WHERE, bound, re.ASCII)[0]
+    conditions = bound[len(head) + len(" WHERE") :]
+    rows = asked.sparkSession.sql(
+        f"""SELECT * FROM {{asked}}, LATERAL (
+            {head}, {{arguments}} WHERE _owner_id = _asked_id AND {conditions})""",
+        asked=asked.selectExpr("statement_id AS _asked_id"),
+        arguments=arguments,
+    )
+    return rows.drop(*arguments.columns).selectExpr(
+        "_asked_id", position, as_json("* EXCEPT (_asked_id)")
     )

@@ -1,5 +1,6 @@
 """Small helpers for putting SQL expressions together."""
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -13,7 +14,8 @@ def named(**expressions: str) -> list[Column]:
 
 def literal(text: str) -> str:
     """A SQL string literal that stands for exactly `text`."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # The brace of `${` is escaped too, or Spark would substitute a setting for it.
+    return "'" + re.sub(r"['\\]|(?<=\$)\{", r"\\\g<0>", text) + "'"
 
 
 def full_match(text: str, regex: str) -> str:

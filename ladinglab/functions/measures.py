@@ -45,10 +45,21 @@ def exact(figure: str) -> str:
 
 
 def percent(part: str, whole: str, places: int = 2, rounding: str = HALF_AWAY) -> str:
-    """A count or decimal as a percentage of another; null if that one is 0."""
+    """One count as a percentage of another; null if that one is 0."""
     return f"double({rounding}(try_divide(({part}) * 1BD, {whole}), {places + 2}) * 100)"
 
 
+def amount_percent(part: str, whole: str, places: int = 2) -> str:
+    """One sum of money as a percentage of another, halves away from zero; null if that one is 0.
+
+    Spark would leave the quotient of such wide decimals too few places to be rounded again, so
+    half a step is added and the remainder cut off.
+    """
+    raised = f"(({part}) * {100 * 10**places} + if(({part}) < 0, -0.5, 0.5) * abs({whole}))"
+    divisor = f"nullif({whole}, 0)"
+    return f"(double(({raised} - {raised} % {divisor}) / {divisor}) / {10**places})"
+
+
 def total(amount: str) -> str:
     """The sum of an amount, in cents precision."""
     return rounded(f"sum({amount})")

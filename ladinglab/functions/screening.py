@@ -31,9 +31,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_OPENING_FENCE = r"(?<![^\n])```sql\s*+"
+_OPENING_FENCE = r"^```sql\s*+"
 # Starting only where a run of white space starts keeps the search linear in the text's length.
-_CLOSING_FENCE = r"(?:\G|(?<!\s))\s*+```(?![^\n])"
+_CLOSING_FENCE = r"(?:\s(?<!\s\s)\s*+)?+```$"
 
 
 def strip_space(text: str) -> str:
@@ -43,7 +43,7 @@ def strip_space(text: str) -> str:
 
 def drop_fences(text: str) -> str:
     """Remove Markdown SQL fences that open a line and plain fences that close one."""
-    fence = literal(f"(?U){_OPENING_FENCE}|{_CLOSING_FENCE}")
+    fence = literal(f"(?Umd){_OPENING_FENCE}|{_CLOSING_FENCE}")
     return f"if(contains({text}, '```'), regexp_replace({text}, {fence}, ''), {text})"
 
 

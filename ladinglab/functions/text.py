@@ -1,10 +1,11 @@
 """Standard spellings of descriptive texts. Trimming removes spaces (U+0020) only."""
 
-from ladinglab.functions.expressions import literal
+from ladinglab.functions.expressions import full_match, literal
 
 _LETTER_OR_DIGIT = r"\p{L}\p{N}"
 _WORD = literal(f"[{_LETTER_OR_DIGIT}]+")
 _GAP = literal(f"[^{_LETTER_OR_DIGIT}]+")
+_SPACED_ASCII_WORDS = r"(?:[A-Za-z0-9 ]++|\p{Punct}++(?![A-Za-z]))*+"
 
 
 def blank_to_null(text: str) -> str:
@@ -20,12 +21,14 @@ def upper_code(text: str) -> str:
 def title_case(text: str) -> str:
     """Trim, then capitalize every run of letters and digits. A blank stays `''`.
 
-    Spark's `initcap` starts a word only after a space, which would spoil "D'Orvane S.A.".
+    Spark's `initcap` is faster but starts a word only after a space, which would spoil
+    "D'Orvane S.A.". It gets the texts for which that makes no difference.
     """
     gaps = f"split(trim({text}), {_WORD})"
     words = f"regexp_extract_all({text}, {_WORD}, 0)"
     rejoin = "(gap, word) -> concat_ws('', gap, upper(left(word, 1)), lower(substr(word, 2)))"
-    return f"array_join(zip_with({gaps}, {words}, {rejoin}), '')"
+    by_runs = f"array_join(zip_with({gaps}, {words}, {rejoin}), '')"
+    return f"if({full_match(text, _SPACED_ASCII_WORDS)}, initcap(trim({text})), {by_runs})"
 
 
 def name_form(text: str) -> str:

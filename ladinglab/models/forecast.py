@@ -59,8 +59,8 @@ def spend_forecast(facts: DataFrame, year: int) -> DataFrame:
     trend = f"greatest(0, avg({lines}) {group} + {slope} * (t - avg({trained('t')}) {group}))"
     per_line = f"greatest(0, sum({trained('actual_spend')}) {group} / sum({lines}) {group})"
     seasonal_factor = (
-        f"(sum({lines}) {season} + {SEASON_PRIOR_LINES})"
-        f" / (sum({trained('trend')}) {season} + {SEASON_PRIOR_LINES})"
+        f"coalesce((sum({lines}) {season} + {SEASON_PRIOR_LINES})"
+        f" / (sum({trained('trend')}) {season} + {SEASON_PRIOR_LINES}), 1)"
     )
     return (
         grid.selectExpr("*", f"{trend} AS trend", f"{per_line} AS spend_per_line")

@@ -21,8 +21,8 @@ def link_by_shared_key(
 ) -> DataFrame:
     """From `(node, key)` rows to `(node, component)`, where nodes that share a key are linked.
 
-    Only linked nodes are listed, and `component` is one of their nodes. A key's nodes are tied to
-    its smallest one, never to each other, so the edges are no more than the rows.
+    Only linked nodes are listed, and a component is named after its smallest node. A key's nodes
+    are tied to one of them, never to each other, so the edges are no more than the rows.
     """
     memberships = memberships.where("node IS NOT NULL AND key IS NOT NULL")
     hubs = (
@@ -36,7 +36,7 @@ def link_by_shared_key(
 
 
 def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
-    """From undirected edges `(a, b)` to `(node, component)` for every node with a neighbour."""
+    """From undirected edges `(a, b)` to each linked `node` and the smallest one it can reach."""
     edges = _simplified(edges)
     steps = []
     while edges.count() > remainder_edges:
@@ -55,7 +55,12 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
                 "node", "coalesce(final, component) AS component"
             )
         )
-    return labels
+    return _named_after_smallest(labels) if steps else labels
+
+
+def _named_after_smallest(labels: DataFrame) -> DataFrame:
+    names = materialize(labels.groupBy("component").agg(*named(smallest="min(node)")))
+    return materialize(labels.join(names, "component").selectExpr("node", "smallest AS component"))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ _IS_LOADABLE = (
 
 _READER_OPTIONS = {
     "escape": '"',
+    # Unless this is set too, the reader takes NUL characters in quoted fields for escapes.
+    "charToEscapeQuoteEscaping": '"',
     # A text that no export holds. With the default, `""` would be null like a bare empty field.
     "nullValue": "\ufdd0no value\ufdd1",
 }

@@ -26,8 +26,10 @@ def vendor_name_clusters(facts: DataFrame) -> DataFrame:
     names = materialize(
         facts.where("vendor IS NOT NULL").groupBy("vendor").agg(*named(lines="count(*)"))
     )
+    # A name yields dozens of patterns, so the names are spread wider than their size would ask.
     patterns = (
-        names.selectExpr("vendor AS node", f"{name_form('vendor')} AS form")
+        names.repartition(facts.sparkSession.sparkContext.defaultParallelism, "vendor")
+        .selectExpr("vendor AS node", f"{name_form('vendor')} AS form")
         .where("form != ''")
         .selectExpr("node", f"explode({one_edit_patterns('form')}) AS key")
     )
@@ -51,10 +53,9 @@ def consignment_freight(facts: DataFrame) -> DataFrame:
     pools = link_by_shared_key(lines.selectExpr("po_so_number AS node", "asn_dn_number AS key"))
     return (
         _with_group(lines, "po_so_number", pools)
-        .groupBy("group_id")
+        .groupBy(*named(first_order="group_id"))
         .agg(
             *named(
-                first_order="min(po_so_number)",
                 orders="count(DISTINCT po_so_number)",
                 consignments="count(DISTINCT asn_dn_number)",
                 lines="count(*)",
@@ -63,5 +64,4 @@ def consignment_freight(facts: DataFrame) -> DataFrame:
             )
         )
         .selectExpr("*", "try_divide(100 * total_freight_cost, total_value_usd) AS freight_pct")
-        .drop("group_id")
     )

@@ -47,9 +47,13 @@ def row_count(df: DataFrame) -> DataFrame:
 
 
 def preview(df: DataFrame, n: int = 5, key: str = "id") -> DataFrame:
-    """The `n` rows with the lowest key, each with the whole table's `row_count`."""
-    first_rows = df.orderBy(F.asc_nulls_last(key)).limit(n)
-    return first_rows.withColumn("row_count", row_count(df).scalar())
+    """The `n` rows with the lowest non-null key, each with the whole table's `row_count`.
+
+    The key column alone is scanned to find them; Parquet statistics then skip most other data.
+    """
+    lowest_keys = df.select(key).orderBy(F.asc_nulls_last(key)).limit(n)
+    first_rows = df.where(F.col(key) <= lowest_keys.agg(F.max(key)).scalar())
+    return first_rows.orderBy(key).limit(n).withColumn("row_count", row_count(df).scalar())
 
 
 def _per_column(df: DataFrame, columns: Sequence[str], **statistics: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
@@ -13,8 +14,10 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: i
     most of the rows sends only `n` of them from each input partition.
     """
     columns = ", ".join(keys)
-    # The hash changes no group. Leading with it lets the sorts compare numbers, not long texts.
-    window = f"PARTITION BY xxhash64({columns}), {columns} ORDER BY {', '.join(order)}"
+    if df.schema[keys[0]].dataType == StringType():
+        # The hash changes no group. Leading with it lets the sorts compare numbers, not texts.
+        columns = f"xxhash64({columns}), {columns}"
+    window = f"PARTITION BY {columns} ORDER BY {', '.join(order)}"
     return df.selectExpr("*", f"row_number() OVER ({window}) AS rank").where(f"rank <= {n}")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladinglab.functions.expressions import named
-from ladinglab.functions.measures import exact, percent
+from ladinglab.functions.measures import amount_percent, exact
 from ladinglab.operators.kpis import TIERS
 from ladinglab.operators.ranking import rank_short_list, top
 from ladinglab.operators.reshaping import side_by_side, union_all
@@ -87,7 +87,7 @@ def spend_share(spend_by_product_country: DataFrame) -> DataFrame:
         .selectExpr(
             "product_group",
             "double(spend) AS total_spend",
-            f"{percent('spend', 'sum(spend) OVER ()', 1)} AS spend_share_pct",
+            f"{amount_percent('spend', 'sum(spend) OVER ()', 1)} AS spend_share_pct",
         )
     )
 

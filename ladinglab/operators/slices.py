@@ -27,6 +27,7 @@ def year_over_year(facts: DataFrame, dimensions: Sequence[str] = DIMENSIONS) ->
         return f"if(lag(order_year) {years} = order_year - 1, lag({figure}) {years}, NULL)"
 
     now, before = m.exact("total_value_usd"), m.exact("prior_value_usd")
+    change = m.amount_percent(f"{now} - {before}", f"abs({before})")
     return (
         by_member(lines, dimensions, carry)
         .groupBy("dimension", "member", "order_year")
@@ -43,7 +44,7 @@ def year_over_year(facts: DataFrame, dimensions: Sequence[str] = DIMENSIONS) ->
             f"{prior('total_value_usd')} AS prior_value_usd",
             f"{prior('on_time_delivery_rate_pct')} AS prior_rate_pct",
         )
-        .selectExpr("*", m.percent(f"{now} - {before}", f"abs({before})") + " AS value_change_pct")
+        .selectExpr("*", f"{change} AS value_change_pct")
     )
 
 

@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from ladinglab.errors import DataQualityError
 from ladinglab.operators.csv_records import loadable_rows, rejected_records
@@ -21,6 +21,7 @@ class Load(NamedTuple):
     raw: DataFrame
     rejects: DataFrame
     row_count: int
+    preview: list[Row]
 
 
 def load_raw(records: DataFrame, warehouse: Warehouse, strict: bool = False) -> Load:
@@ -33,9 +34,9 @@ def load_raw(records: DataFrame, warehouse: Warehouse, strict: bool = False) ->
         raise DataQualityError(
             f"Record {broken.record_no} of {broken.file_name} cannot be loaded: {broken.reason}."
         )
-    stored = warehouse.replace_all({tables.RAW: loadable_rows(records), tables.CSV_REJECTS: rejects})
-    load = Load(stored[tables.RAW], stored[tables.CSV_REJECTS], stored[tables.RAW].count())
-    if log.isEnabledFor(logging.INFO):
-        preview = "\n".join(map(str, load.raw.take(PREVIEW_ROWS)))
-        log.info("Stored %d raw rows, such as:\n%s", load.row_count, preview)
+    raw, quarantined = warehouse.replace_all(
+        {tables.RAW: loadable_rows(records), tables.CSV_REJECTS: rejects}
+    ).values()
+    load = Load(raw, quarantined, raw.count(), raw.take(PREVIEW_ROWS))
+    log.info("Stored %d raw rows, such as:\n%s", load.row_count, "\n".join(map(str, load.preview)))
     return load

@@ -27,13 +27,12 @@ def _with_earlier(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFram
     return warehouse.read(table).unionByName(rows) if warehouse.exists(table) else rows
 
 
-def upsert_revisions(revisions: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge re-exported and new lines into the stored fact table, and return the new table.
+def upsert_revisions(facts: DataFrame, revisions: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Merge re-exported and new lines into `facts`; store and return the result as the fact table.
 
     Revisions without an id are added to a quarantine table. The merged table is published only
     if its ids are unique.
     """
-    facts = warehouse.read(tables.FACTS)
     rejects = _with_earlier(warehouse, tables.REVISION_REJECTS, revisions.where("id IS NULL"))
     warehouse.replace(tables.REVISION_REJECTS, rejects.distinct())
     # With their size known, few changes are broadcast and the wide fact rows are not shuffled.
@@ -41,13 +40,12 @@ def upsert_revisions(revisions: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(tables.FACTS, updates.replace_lines(facts, changes), _require_key)
 
 
-def merge_delivery_records(records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Enter delivery records into the stored fact table, and return the new table.
+def merge_delivery_records(facts: DataFrame, records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Enter delivery records into `facts`, and store and return the result as the fact table.
 
     Records without an id or date are added to a quarantine table. Records of lines that the table
     does not have yet wait in `pending_deliveries` and are tried again by every later run.
     """
-    facts = warehouse.read(tables.FACTS)
     usable = _with_earlier(warehouse, PENDING_DELIVERIES, records.where(updates.IS_USABLE_DELIVERY))
     unusable = records.where(f"NOT ({updates.IS_USABLE_DELIVERY})")
     latest = materialize(updates.latest_deliveries(usable))

@@ -23,6 +23,9 @@ VIEWS = {
     "vw_quantity_vs_price": kpis.quantity_vs_price,
 }
 
+# A second name of the fact table, under which existing SQL scripts know it.
+FACTS_ALIAS = "clean_shipment_pricing"
+
 _KEY_COLUMNS = ("key1", "key2", "key3")
 
 
@@ -38,10 +41,12 @@ def create_views(spark: SparkSession, table: str = FACTS, temporary: bool = True
         spark.sql(f"CREATE OR REPLACE {kind} {name} COMMENT {comment} AS {kpi.sql(table)}")
 
 
-def publish_views(facts: DataFrame, table: str = FACTS) -> None:
-    """Make `facts` readable as `table` in its session, with the KPI views on top."""
-    facts.createOrReplaceTempView(table)
-    create_views(facts.sparkSession, table)
+def publish_views(facts: DataFrame) -> None:
+    """Make `facts` readable as `shipment_facts` in its session, with the KPI views on top."""
+    spark = facts.sparkSession
+    facts.createOrReplaceTempView(FACTS)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {FACTS_ALIAS} AS TABLE {FACTS}")
+    create_views(spark)
 
 
 def report_headline(spark: SparkSession, table: str = FACTS) -> dict[str, float | None]:

@@ -9,21 +9,15 @@ from ladinglab.queries.inputs import open_warehouse, read_facts
 from ladinglab.queries.kpis import monthly_trend_sql
 from ladinglab.schema import DIMENSIONS, FACT_COLUMNS
 from ladinglab.sources.tables import scan_table
-from ladinglab.sources.warehouse import Warehouse
 
 
-def _warehouse_with_facts(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
-    """The warehouse to merge in, given its own copy of the fact table if it has none yet."""
+def upsert_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge re-exported and new lines into a stored copy of the fact table, without a rebuild."""
     warehouse = open_warehouse(spark, output_dir)
     if not warehouse.exists(tables.FACTS):
         warehouse.replace(tables.FACTS, read_facts(spark, data_dir))
-    return warehouse
-
-
-def upsert_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge re-exported and new lines into the stored fact table, without a rebuild."""
-    warehouse = _warehouse_with_facts(spark, data_dir, output_dir)
-    merged = merging.upsert_revisions(scan_table(spark, data_dir, "shipment_revisions"), warehouse)
+    revisions = scan_table(spark, data_dir, "shipment_revisions")
+    merged = merging.upsert_revisions(warehouse.read(tables.FACTS), revisions, warehouse)
     return merged.selectExpr(*FACT_COLUMNS, "revision_change AS change")
 
 
@@ -46,9 +40,11 @@ def merge_delivery_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Enter late delivery records and corrections into the fact table; judge the lines anew."""
-    warehouse = _warehouse_with_facts(spark, data_dir, output_dir)
+    warehouse = open_warehouse(spark, output_dir)
+    has_facts = warehouse.exists(tables.FACTS)
+    facts = warehouse.read(tables.FACTS) if has_facts else read_facts(spark, data_dir)
     records = scan_table(spark, data_dir, "delivery_records")
-    return merging.merge_delivery_records(records, warehouse).selectExpr(
+    return merging.merge_delivery_records(facts, records, warehouse).selectExpr(
         "id",
         "delivered_to_client_date",
         "delivery_recorded_date",

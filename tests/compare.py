@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's, or with each other, in any row order."""
 
+import contextlib
 import datetime
+import io
 import math
 from pathlib import Path
 
@@ -53,3 +55,21 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+
+
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as plain tuples, in the order in which they come."""
+    return [tuple(row) for row in (df.selectExpr(*columns) if columns else df).collect()]
+
+
+def applied(spark, rule, texts) -> dict:
+    """What a SQL expression builder makes of each text."""
+    table = pa.table({"given": pa.array(list(texts), pa.string())})
+    return dict(rows_of(spark.createDataFrame(table).repartition(2), "given", rule("given")))
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text; after an action on `df`, the plan that really ran."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
