@@ -69,7 +69,7 @@ def answer_questions(
 
 
 def _with_reply(df: DataFrame, model: LanguageModel, name: str, prompt: Column) -> DataFrame:
-    """Add the model's reply to each non-null prompt. Replies are written down, never asked twice."""
+    """Add the model's reply to each non-null prompt, asking once per distinct one."""
     ask = F.pandas_udf(lambda prompts: prompts.map(model), "string")
     prompts = df.select(prompt.alias("prompt")).where("prompt IS NOT NULL").distinct()
     replies = prompts.select(F.sha2("prompt", 256).alias("prompt_id"), ask("prompt").alias(name))

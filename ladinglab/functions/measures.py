@@ -88,7 +88,8 @@ def varies(value: str) -> str:
 def correlation(x: str, y: str) -> str:
     """Pearson's coefficient over complete pairs; null, not an error, for a constant column."""
     paired_x, paired_y = f"if({y} IS NULL, NULL, {x})", f"if({x} IS NULL, NULL, {y})"
-    coefficient = f"try_divide(covar_pop({x}, {y}), stddev_pop({paired_x}) * stddev_pop({paired_y}))"
+    spreads = f"stddev_pop({paired_x}) * stddev_pop({paired_y})"
+    coefficient = f"try_divide(covar_pop({x}, {y}), {spreads})"
     return f"if({varies(paired_x)} AND {varies(paired_y)}, {coefficient}, NULL)"
 
 

@@ -35,9 +35,7 @@ def delay_effects(facts: DataFrame, ridge: float = RIDGE) -> DataFrame:
 
     # The design has a row per route and an indicator column per country and per mode.
     levels = {factor: routes[factor].unique() for factor in _ROUTE}
-    design = np.hstack(
-        [np.eye(len(known))[pc.index_in(routes[f], known).to_numpy()] for f, known in levels.items()]
-    )
+    design = np.hstack([_indicators(routes[factor], levels[factor]) for factor in _ROUTE])
     absorbed = _absorbed_by_vendors(lanes, levels, base_days, ridge)
     effects = np.linalg.solve(
         design.T * lines @ design + ridge * np.eye(design.shape[1]) - absorbed[:, :-1],
@@ -72,10 +70,14 @@ def delay_effects(facts: DataFrame, ridge: float = RIDGE) -> DataFrame:
     )
 
 
+def _indicators(values: pa.ChunkedArray, levels: pa.Array) -> np.ndarray:
+    return np.eye(len(levels))[pc.index_in(values, levels).to_numpy()]
+
+
 def _absorbed_by_vendors(
     lanes: DataFrame, levels: dict[str, pa.Array], base_days: float, ridge: float
 ) -> np.ndarray:
-    """What the vendor effects take out of the normal equations; the last column is the right side."""
+    """What the vendor effects take out of the normal equations, with their right side last."""
     size = sum(map(len, levels.values()))
 
     def partial_sums(batches):

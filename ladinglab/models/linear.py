@@ -18,8 +18,10 @@ from ladinglab.operators.reshaping import union_all
 from ladinglab.sources.scratch import materialize
 
 FEATURE_SLOTS = 2**15
-MAX_ITERATIONS = 50
-TOLERANCE = 1e-3
+
+# Every iteration is a Spark job, and accuracy on unseen lines stops improving well before these.
+MAX_ITERATIONS = 25
+TOLERANCE = 1e-2
 
 
 def _fit(estimator: type, rows: DataFrame, features: Sequence[str], penalty: float) -> list:
@@ -41,7 +43,7 @@ def _total_weight(rows: DataFrame) -> float:
 
 
 def fit_classifier(lines: DataFrame, features: Sequence[str], ridge: float) -> PipelineModel:
-    """A logistic model of the 0-or-1 `label`, whose effects have a prior variance of 1 / `ridge`."""
+    """A logistic model of the 0-or-1 `label`; effects have a prior variance of 1 / `ridge`."""
     # Half a line of each outcome keeps the odds finite when one of them never occurs.
     prior = lines.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label, 0.5D AS weight")
     counted = lines.groupBy(*features, "label").agg(*named(weight="double(count(*))"))

@@ -70,9 +70,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _pick_representatives(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's choice among itself and its neighbours: the first in a seeded shuffle."""
-    first_end = f"least((xxhash64({seed}, a) AS turn, a AS id), (xxhash64({seed}, b) AS turn, b AS id))"
+    ends = ", ".join(f"struct(xxhash64({seed}, {end}) AS turn, {end} AS id)" for end in "ab")
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{first_end} AS choice")
+        edges.selectExpr("explode(array(a, b)) AS node", f"least({ends}) AS choice")
         .groupBy("node")
         .agg(F.expr("min(choice).id AS component"))
     )

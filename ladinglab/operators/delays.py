@@ -1,6 +1,7 @@
 """Where delays come from, and which lines are overdue right now."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,6 @@ from ladinglab.schema import LANE
 # The share of all late lines that the core lanes account for.
 CORE_PCT = 80
 
-# An approximate lead time's rank is off by at most one in this many of the lane's lines.
-LANE_SKETCH_ACCURACY = 1000
-
 
 def at_risk_shipments(facts: DataFrame, as_of: datetime.date) -> DataFrame:
     """The lines that were due before `as_of` and have no delivery on record."""
@@ -128,29 +126,40 @@ def mode_tradeoff(facts: DataFrame) -> DataFrame:
 def vendor_rolling_otd(facts: DataFrame) -> DataFrame:
     """Each vendor's on-time rate over the twelve months up to every month with lines due."""
     last_year = f"PARTITION BY vendor ORDER BY {month_number('due_month')} RANGE 11 PRECEDING"
-    judged = f"sum(judged_shipments) OVER ({last_year})"
     return (
         facts.where(m.IS_JUDGED)
         .groupBy("vendor", *named(due_month=month_start("scheduled_delivery_date")))
         .agg(*named(judged_shipments=m.LINES, on_time=m.ON_TIME_LINES))
-        .selectExpr("*", f"{judged} AS judged_12m", f"sum(on_time) OVER ({last_year}) AS on_time_12m")
+        .selectExpr(
+            "*",
+            f"sum(judged_shipments) OVER ({last_year}) AS judged_12m",
+            f"sum(on_time) OVER ({last_year}) AS on_time_12m",
+        )
         .selectExpr("*", f"{m.percent('on_time_12m', 'judged_12m')} AS on_time_rate_12m_pct")
         .drop("on_time", "on_time_12m")
     )
 
 
-def approx_lane_lead_times(facts: DataFrame, accuracy: int = LANE_SKETCH_ACCURACY) -> DataFrame:
-    """The median, 90th and 99th percentile of lead time per lane, from mergeable sketches."""
-    sketch = f"approx_percentile(actual_lead_time_days, array(0.5, 0.9, 0.99), {accuracy})"
+def lane_lead_times(facts: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Per lane, the days within which the given percentages of its lines arrived.
+
+    Lead times are whole days, so a count per day summarizes a lane of any size in a few hundred
+    rows. That is cheaper than a sketch and has no rank error; it just does not interpolate.
+    """
+    lane = f"PARTITION BY {', '.join(LANE)}"
+    reached = {
+        f"p{pct}_days": f"double(min(if(100 * arrived >= {pct} * shipments, days, NULL)))"
+        for pct in percentiles
+    }
     return (
         facts.where("actual_lead_time_days IS NOT NULL")
-        .groupBy(*LANE)
-        .agg(
-            *named(
-                shipments=m.LINES,
-                p50_days=f"double({sketch}[0])",
-                p90_days=f"double({sketch}[1])",
-                p99_days=f"double({sketch}[2])",
-            )
+        .groupBy(*LANE, *named(days="actual_lead_time_days"))
+        .agg(*named(lines=m.LINES))
+        .selectExpr(
+            "*",
+            f"sum(lines) OVER ({lane} ORDER BY days) AS arrived",
+            f"sum(lines) OVER ({lane}) AS shipments",
         )
+        .groupBy(*LANE, "shipments")
+        .agg(*named(**reached))
     )

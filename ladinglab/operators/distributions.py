@@ -1,10 +1,11 @@
 """Histograms and density curves, ready to be drawn.
 
-Both work on `value_weights`, the distinct values with their frequencies, so the costly arithmetic
-is done once per value rather than once per line.
+Both work on the distinct values, weighted by their frequencies, so the costly arithmetic is done
+once per value rather than once per line.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ladinglab.functions.expressions import named
 
@@ -17,25 +18,24 @@ DENSITY_FLOOR = 1e-9
 # Beyond this many bandwidths a value weighs below 1e-31, which no row count lifts to the floor.
 _KERNEL_REACH = 12
 
-# In bin widths. Keeps a value that lies on an edge out of the bin below, despite inexact logarithms.
+# In bin widths. Keeps a value on an edge out of the bin below, despite inexact logarithms.
 _EDGE_TOLERANCE = 1e-11
 
 
-def value_weights(df: DataFrame, column: str, log: bool = False) -> DataFrame:
-    """Each distinct `value` and its `weight` in rows; with `log`, log10 of the positive ones."""
-    return (
-        df.where(f"`{column}` > 0" if log else f"`{column}` IS NOT NULL")
-        .groupBy(column)
-        .agg(*named(weight="count(*)"))
-        .selectExpr(f"{'log10' if log else 'double'}(`{column}`) AS value", "weight")
-    )
+def _values(df: DataFrame, column: str, log: bool) -> DataFrame:
+    present = df.where(f"`{column}` > 0" if log else f"`{column}` IS NOT NULL")
+    return present.selectExpr(f"{'log10' if log else 'double'}(`{column}`) AS value")
+
+
+def _weights(values: DataFrame) -> DataFrame:
+    return values.groupBy("value").agg(*named(weight="count(*)"))
 
 
-def _with_summary(weights: DataFrame, **statistics: str) -> DataFrame:
-    """Give every row the named aggregates of all rows, through one scalar subquery."""
+def _with_summary(weights: DataFrame, source: DataFrame, **statistics: str) -> DataFrame:
+    """Give every row the named aggregates of `source`, through one scalar subquery."""
     fields = ", ".join(f"{sql} AS {name}" for name, sql in statistics.items())
-    summary = weights.selectExpr(f"struct({fields})").scalar()
-    return weights.withColumn("summary", summary).select(*weights.columns, "summary.*")
+    summary = source.selectExpr(f"struct({fields})").scalar()
+    return weights.select("*", F.inline_outer(F.array(summary)))
 
 
 def _on_axis(position: str, log: bool) -> str:
@@ -49,13 +49,11 @@ def histogram(df: DataFrame, column: str, bins: int = BINS, log: bool = False) -
     the bins are equal on a logarithmic axis and only positive values count.
     """
     margin = "if(min(value) = max(value), 0.5D, 0)"
+    low, high = f"min(value) - {margin}", f"max(value) + {margin}"
     bin_of_value = f"floor((value - low) * {bins} / (high - low) + {_EDGE_TOLERANCE}) + 1"
-    weights = _with_summary(
-        value_weights(df, column, log),
-        low=f"min(value) - {margin}",
-        high=f"max(value) + {margin}",
-        n="sum(weight)",
-    )
+    weights = _weights(_values(df, column, log))
+    # Summing the weights too lets the subquery reuse their shuffle, so the table is scanned once.
+    weights = _with_summary(weights, weights, low=low, high=high, n="sum(weight)")
 
     def edge(number: str) -> str:
         return _on_axis(f"(low * ({bins} - ({number})) + high * ({number})) / {bins}", log)
@@ -82,15 +80,13 @@ def density_curve(
 
     A column with fewer than two distinct values has no curve.
     """
-    centred = _with_summary(
-        value_weights(df, column, log), mean="sum(value * weight) / sum(weight)"
-    )
-    variance = "try_divide(sum(weight * pow(value - mean, 2)), sum(weight) - 1)"
+    values = _values(df, column, log)
     weights = _with_summary(
-        centred,
+        _weights(values),
+        values,
         low="min(value)",
         high="max(value)",
-        bandwidth=f"sqrt({variance}) * pow(sum(weight), -0.2D)",
+        bandwidth="stddev_samp(value) * pow(count(*), -0.2D)",
     ).where("low < high")
 
     def nearest_point(position: str) -> str:

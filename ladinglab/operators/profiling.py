@@ -37,8 +37,8 @@ CORRELATED_COLUMNS = (
 # How many of each column's most frequent values are listed; None lists all.
 CATEGORY_LIMITS = {"country": 10, "shipment_mode": None, "product_group": 5}
 
-# An approximate quartile's rank is off by at most one in this many values.
-SKETCH_ACCURACY = 4000
+# The size of a KLL quantile sketch. A rank error of 0.1 percent is seven standard deviations.
+SKETCH_SIZE = 8192
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -173,21 +173,16 @@ def iqr_outliers(
     )
 
 
-def _sketch(accuracy: int) -> str:
-    return f"approx_percentile({{0}}, array({', '.join(map(str, QUARTILES.values()))}), {accuracy})"
-
-
-def approx_column_quartiles(
-    df: DataFrame, columns: Sequence[str] = DESCRIBED_COLUMNS, accuracy: int = SKETCH_ACCURACY
-) -> DataFrame:
-    """Like `column_quartiles`, but from a sketch: one pass instead of two."""
-    return _per_column(df, columns, sketch=_sketch(accuracy)).selectExpr(
-        "column_name", *(f"sketch[{place}] AS {name}" for place, name in enumerate(QUARTILES))
-    )
+def _sketched_quartiles(size: int) -> dict[str, str]:
+    sketch = f"kll_sketch_agg_double(double({{0}}), {size})"
+    return {
+        name: f"if(count({{0}}) = 0, NULL, kll_sketch_get_quantile_double({sketch}, {share}D))"
+        for name, share in QUARTILES.items()
+    }
 
 
 def approx_describe_numeric(
-    df: DataFrame, columns: Sequence[str] = DESCRIBED_COLUMNS, accuracy: int = SKETCH_ACCURACY
+    df: DataFrame, columns: Sequence[str] = DESCRIBED_COLUMNS, sketch_size: int = SKETCH_SIZE
 ) -> DataFrame:
     """Unrounded summary statistics in a single pass; only the quartiles are approximate."""
     return _per_column(
@@ -197,24 +192,20 @@ def approx_describe_numeric(
         mean="try_divide(double(sum({0})), count({0}))",
         stddev="stddev_samp({0})",
         min="double(min({0}))",
+        **_sketched_quartiles(sketch_size),
         max="double(max({0}))",
-        sketch=_sketch(accuracy),
-    ).selectExpr(
-        "column_name",
-        "value_count",
-        "mean",
-        "stddev",
-        "min",
-        *(f"double(sketch[{place}]) AS {name}" for place, name in enumerate(QUARTILES)),
-        "max",
     )
 
 
 def approx_iqr_outliers(
-    df: DataFrame, columns: Sequence[str] = OUTLIER_COLUMNS, accuracy: int = SKETCH_ACCURACY
+    df: DataFrame, columns: Sequence[str] = OUTLIER_COLUMNS, sketch_size: int = SKETCH_SIZE
 ) -> DataFrame:
-    """Outliers counted exactly, against fences from approximate quartiles."""
-    return iqr_outliers(df, columns, quartiles=approx_column_quartiles(df, columns, accuracy))
+    """Outliers counted exactly, against fences from approximate quartiles, in two passes."""
+    # A sketch returns values that occur. As decimals again, they give fences without noise.
+    quartiles = _per_column(df, columns, **_sketched_quartiles(sketch_size)).selectExpr(
+        "column_name", *(f"CAST({name} AS decimal(24,4)) AS {name}" for name in QUARTILES)
+    )
+    return iqr_outliers(df, columns, quartiles=quartiles)
 
 
 def category_counts(df: DataFrame, limits: Mapping[str, int | None] = CATEGORY_LIMITS) -> DataFrame:

@@ -60,7 +60,9 @@ def merge_delivery_records(facts: DataFrame, records: DataFrame, warehouse: Ware
     return merged
 
 
-def refresh_monthly_trend(facts: DataFrame, revisions: DataFrame, warehouse: Warehouse) -> DataFrame:
+def refresh_monthly_trend(
+    facts: DataFrame, revisions: DataFrame, warehouse: Warehouse
+) -> DataFrame:
     """Update the stored monthly trend for `revisions`, recomputing only the months they touch.
 
     `facts` is the fact table before they are merged into it; its trend is stored first if there

@@ -23,7 +23,8 @@ def full_refresh(exports: str, warehouse: Warehouse, run_id: str | None = None)
     rebuild = rebuild_facts(load.raw, run)
     publish_views(rebuild.facts)
     summary = side_by_side(
-        load.rejects.selectExpr(f"{load.row_count}L AS loaded_rows", "count(*) AS rejected_records"),
+        load.raw.selectExpr("count(*) AS loaded_rows"),
+        load.rejects.selectExpr("count(*) AS rejected_records"),
         rebuild.facts.selectExpr("count(*) AS clean_rows"),
         rebuild.key_violations.selectExpr("coalesce(sum(row_count), 0) AS bad_key_rows"),
         summarize_views(spark),

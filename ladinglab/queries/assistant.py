@@ -105,7 +105,9 @@ def run_screened_queries(
     return run.outcomes.drop("asked_at", "question")
 
 
-def answer_questions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def answer_questions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Answer each logged question from the SQL on record for it, stating up to 20 result rows."""
     sandbox = open_sandbox(read_facts(spark, data_dir))
     warehouse = open_warehouse(spark, output_dir)

@@ -104,4 +104,4 @@ WINDOW past AS (PARTITION BY vendor ORDER BY due_month RANGE INTERVAL 11 MONTH P
 
 def approx_lane_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst-case lead times per country, mode and vendor, for planning buffers."""
-    return delays.approx_lane_lead_times(read_facts(spark, data_dir))
+    return delays.lane_lead_times(read_facts(spark, data_dir))

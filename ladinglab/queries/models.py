@@ -20,7 +20,10 @@ def delay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_risk_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime.date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime.date = CUTOFF,
 ) -> DataFrame:
     """Learn and store how likely a line is to arrive late, and score the newer orders."""
     warehouse = open_warehouse(spark, output_dir)
@@ -28,7 +31,10 @@ def late_risk_model(
 
 
 def lead_time_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime.date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime.date = CUTOFF,
 ) -> DataFrame:
     """Learn and store typical and cautious lead times, and give both for the newer orders."""
     warehouse = open_warehouse(spark, output_dir)
@@ -36,7 +42,10 @@ def lead_time_model(
 
 
 def freight_cost_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime.date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime.date = CUTOFF,
 ) -> DataFrame:
     """Learn and store what freight should cost, and set that beside the newer freight bills."""
     warehouse = open_warehouse(spark, output_dir)

@@ -88,11 +88,11 @@ def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _CELLS = " UNION ALL ".join(
-    f"SELECT '{name}' AS column_name, {name} AS raw, {duck.cleaned(name)} IS NOT NULL AS ok FROM kept"
+    f"SELECT '{name}', {name}, {duck.cleaned(name)} IS NOT NULL FROM kept"
     for name in quality.PARSED_COLUMNS
 )
 CLEANING_LOSSES_SQL = f"""
-WITH kept AS MATERIALIZED {duck.KEPT}, cells AS ({_CELLS})
+WITH kept AS MATERIALIZED {duck.KEPT}, cells(column_name, raw, ok) AS ({_CELLS})
 SELECT column_name,
     count(ok) FILTER (raw IS NULL) AS null_cells,
     count(ok) FILTER (trim(raw, ' ') = '') AS blank_cells,

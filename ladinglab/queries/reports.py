@@ -79,7 +79,8 @@ _GROUP_SPEND = f"""(
     SELECT product_group, sum(total_spend::DECIMAL(30,2)) AS spend
     FROM ({kpi_queries.SPEND_BY_PRODUCT_COUNTRY_SQL}) GROUP BY ALL)"""
 
-SPEND_BY_PRODUCT_GROUP_SQL = f"SELECT product_group, spend::DOUBLE AS total_spend FROM {_GROUP_SPEND}"
+SPEND_BY_PRODUCT_GROUP_SQL = f"""
+SELECT product_group, spend::DOUBLE AS total_spend FROM {_GROUP_SPEND}"""
 
 
 def spend_share_by_product_group(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,7 +118,8 @@ WITH RECURSIVE names AS (
         SELECT letter, row_number() OVER (ORDER BY letter)::INT AS n
         FROM (SELECT DISTINCT unnest(regexp_extract_all(form, '.')) AS letter FROM names))
 ), forms AS MATERIALIZED (
-    SELECT vendor, translate(form, (SELECT wide FROM alphabet), (SELECT narrow FROM alphabet)) AS form
+    SELECT vendor,
+        translate(form, (SELECT wide FROM alphabet), (SELECT narrow FROM alphabet)) AS form
     FROM names WHERE form != ''
 ), links AS MATERIALIZED (
     SELECT a.vendor AS near, b.vendor AS far

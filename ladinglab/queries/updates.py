@@ -11,7 +11,9 @@ from ladinglab.schema import DIMENSIONS, FACT_COLUMNS
 from ladinglab.sources.tables import scan_table
 
 
-def upsert_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_revisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge re-exported and new lines into a stored copy of the fact table, without a rebuild."""
     warehouse = open_warehouse(spark, output_dir)
     if not warehouse.exists(tables.FACTS):

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ladinglab.functions.expressions import full_match, named
 from ladinglab.operators.csv_records import COMPLETE_RECORD
 from ladinglab.schema import INPUT_SCHEMAS
+from ladinglab.sources.tables import BATCH_BYTES
 
 _SPLIT = ("file_name", "split_start")
 _LINES_OF_SPLIT = "PARTITION BY file_name, split_start ORDER BY position ROWS UNBOUNDED PRECEDING"
@@ -18,6 +19,12 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     return records_from_lines(file_lines(spark.read.text(path, lineSep="\n")))
 
 
+def stream_exports(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The `file_lines` of the CSV files that arrive in a folder. A batch holds whole files."""
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return file_lines(reader.text(folder, lineSep="\n"))
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short text that changes when a file at `path` is added, removed or rewritten."""
     files = spark.read.format("binaryFile").load(path)
@@ -27,11 +34,10 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def file_lines(text: DataFrame) -> DataFrame:
-    """Give the lines of a text source their file, their split of it and their order there."""
+    """Give the lines of a text source their file and their split of it."""
     return text.selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS position",
         "value AS line",
     )
 
@@ -64,9 +70,11 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     A line that is a complete record by itself always is one. So a record that was cut off inside
     a quote does not swallow the rest of its file.
     """
+    # Only the order of the positions within a split is used, and a retried task repeats that.
     scanned = _with_quote_state(
         lines.selectExpr(
             "*",
+            "monotonically_increasing_id() AS position",
             """octet_length(line) - octet_length(replace(line, '"')) AS quotes""",
             full_match("line", COMPLETE_RECORD + r"\r?") + " AS complete",
         ).selectExpr("*", "complete AS reset"),

@@ -94,7 +94,7 @@ class Warehouse:
         return self._write(table, rows, "part")
 
     def compact(self, table: str, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the table as `merge` of its rows. The run that wrote last still counts as done."""
+        """Rewrite the table as `merge` of its rows. Its last run still counts as done."""
         writes = self._writes(table)
         last_run = self._live(writes)[-1].run_id
         self._store(merge(self.read(table)), self._next_path(table, writes, "full", last_run))

@@ -1,5 +1,6 @@
 """Jobs that keep warehouse tables current while the feeds arrive.
 
-Each takes a streaming DataFrame and a `Warehouse`, and returns the started query. No job uses a
-watermark: rows arrive up to weeks late and all of them count.
+Each takes a streaming DataFrame and a `Warehouse`, and returns the started query. Rows and their
+repeats arrive up to weeks late and none may be dropped, so no watermark could ever free a state
+store. What a job must remember is therefore kept in warehouse tables, not on the executors.
 """

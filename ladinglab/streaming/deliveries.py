@@ -10,11 +10,11 @@ from ladinglab.functions.dates import utc_day, utc_midnight
 from ladinglab.functions.expressions import named
 from ladinglab.operators.ranking import first_per_group
 from ladinglab.operators.updates import IS_USABLE_DELIVERY
-from ladinglab.sources.scratch import materialize
 from ladinglab.sources.warehouse import Warehouse
 from ladinglab.streaming.runner import accumulate, compact, start_job
 
 ALERTS = "delivery_alerts"
+COUNTED_DELIVERIES = "counted_deliveries"
 WEEKLY_LATENESS = "weekly_lateness"
 
 
@@ -23,10 +23,7 @@ def _merge_alerts(alerts: DataFrame) -> DataFrame:
 
 
 def track_alerts(
-    records: DataFrame,
-    facts: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
+    records: DataFrame, facts: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Follow the open, scheduled lines of `facts` until a delivery is recorded for them.
 
@@ -34,17 +31,18 @@ def track_alerts(
     any day which lines are overdue; the job needs no timer and no restart as days pass.
     """
     deadline = utc_midnight("date_add(scheduled_delivery_date, 1)")
-    watched = facts.where(
-        "delivered_to_client_date IS NULL AND scheduled_delivery_date IS NOT NULL"
-    ).selectExpr("id", "country", "vendor", f"{deadline} AS alert_at")
-    newcomers = watched.selectExpr("*", "timestamp(NULL) AS cleared_at")
+    is_open = "delivered_to_client_date IS NULL AND scheduled_delivery_date IS NOT NULL"
+    newcomers = facts.where(is_open).selectExpr(
+        "id", "country", "vendor", f"{deadline} AS alert_at", "timestamp(NULL) AS cleared_at"
+    )
     if warehouse.exists(ALERTS):
         newcomers = newcomers.join(warehouse.read(ALERTS), "id", "left_anti")
     warehouse.append(ALERTS, newcomers)
 
     def clear(batch: DataFrame, run: Warehouse) -> None:
         first_records = batch.groupBy("id").agg(*named(cleared_at="min(recorded_at)"))
-        run.append(ALERTS, watched.join(first_records, "id"))
+        watched = run.read(ALERTS).drop("cleared_at")
+        run.append(ALERTS, watched.join(first_records, "id").distinct())
         compact(run, ALERTS, _merge_alerts)
 
     return start_job("alerts", records.where(IS_USABLE_DELIVERY), warehouse, clear, every)
@@ -86,27 +84,24 @@ def track_weekly_lateness(
 ) -> StreamingQuery:
     """Keep `weekly_lateness` current: recorded and late deliveries per UTC week and mode.
 
-    A repeat can come at any time, so Spark's state store remembers every `delivery_id`. At scale,
-    run this with the RocksDB state store provider, which keeps them off the heap.
+    Every record counts once, however often it comes, and all records of a line count.
     """
     schedule = facts.where("scheduled_delivery_date IS NOT NULL").select(
         "id", "shipment_mode", "scheduled_delivery_date"
     )
-    unseen = records.where(IS_USABLE_DELIVERY).dropDuplicates(["delivery_id"])
 
     def count(batch: DataFrame, run: Warehouse) -> None:
-        # Writing the batch out commits its state even on a replay, and moves the join out of the
-        # stateful query, in which Spark would not split the records of a hot line.
-        figures = (
-            schedule.join(materialize(batch), "id")
-            .selectExpr(
-                f"trunc({utc_day('recorded_at')}, 'week') AS week_start",
-                "shipment_mode",
-                "1L AS deliveries",
-                f"bigint({m.IS_LATE}) AS late_deliveries",
-                f"if({m.IS_LATE}, {m.DELAY_DAYS}, NULL) AS max_days_late",
-            )
+        unseen = batch.dropDuplicates(["delivery_id"])
+        if run.exists(COUNTED_DELIVERIES):
+            unseen = unseen.join(run.read(COUNTED_DELIVERIES), "delivery_id", "left_anti")
+        counted = run.append(COUNTED_DELIVERIES, unseen)
+        figures = counted.join(schedule, "id").selectExpr(
+            f"trunc({utc_day('recorded_at')}, 'week') AS week_start",
+            "shipment_mode",
+            "1L AS deliveries",
+            f"bigint({m.IS_LATE}) AS late_deliveries",
+            f"if({m.IS_LATE}, {m.DELAY_DAYS}, NULL) AS max_days_late",
         )
         accumulate(run, WEEKLY_LATENESS, figures, _merge_weeks)
 
-    return start_job("weekly_lateness", unseen, warehouse, count, every)
+    return start_job("weekly_lateness", records.where(IS_USABLE_DELIVERY), warehouse, count, every)

@@ -23,7 +23,9 @@ def _merge_days(figures: DataFrame) -> DataFrame:
     )
 
 
-def track_verdicts(log: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def track_verdicts(
+    log: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Append rejected statements to `statements_for_review` and keep `daily_verdicts` current."""
 
     def record(batch: DataFrame, run: Warehouse) -> None:

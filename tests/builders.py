@@ -101,9 +101,10 @@ _NUMBER_TEXTS = (
     *("1,000", "1.2E+3", "1e-7", "1.2.3", ".", "0.00005", "１２", "99999999999", "9" * 15),
 )
 _AMOUNTS = (None, 0, -5, "0.0001", 1, "1.005", "1.01", "2.665", "2.675", 8, 800, 1000, 25000)
-_VENDORS = (None, "", "-", "Acme", "Acme.", "Acne", "Acnes", "Ácme", "Amce", "B", "C", "Zenith Ltd")
+_VENDORS = (None, "", "-", "Acme", "Acme.", "Acne", "Acnes", "Ácme", "Amce", "B", "C", "Zenith")
 _REPLIES = (
-    *(None, "", " ;; ", "select 1;;", "```sql\nSELECT 1\n```", "```SQL\nSELECT 1\n```", "```sql```"),
+    *(None, "", " ;; ", "select 1;;", "```sql```"),
+    *("```sql\nSELECT 1\n```", "```SQL\nSELECT 1\n```"),
     *("\xa0SELECT created_at FROM t ", "SELECT 1; DROP TABLE t", "SELECT 1; ;", "selection"),
     *("SELECT * INTO u FROM t", "SELECT /* x */ 1", "Try:\n```sql\r\nSELECT 1\r\n```\r\nOK"),
 )
@@ -152,7 +153,8 @@ def _fact_row(pick, number: int) -> dict:
 def _csv_records(pick) -> list[dict]:
     texts = [csv_line(row, quote_all=pick([False, True])) for row in _raw_rows(pick, 90)]
     rest = "," * 32
-    texts += ["", rest, rest + ",", '"' + rest, '1,a"b' + rest[1:], '1,"a"b' + rest[1:], rest + "\n"]
+    texts += ["", rest, rest + ",", rest + "\n"]
+    texts += ['"' + rest, '1,a"b' + rest[1:], '1,"a"b' + rest[1:]]
     texts += [first + rest for first in ("id", '""', " +7 ", '" 7"', "\t7", "7.0", str(2**63), " ")]
     records = [(f"file{n % 2}.csv", 2 + n // 2, text) for n, text in enumerate(texts)]
     records += [(f"file{n}.csv", 1, text) for n, text in enumerate(["\ufeffID", "1" + rest, '"'])]

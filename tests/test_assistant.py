@@ -27,7 +27,8 @@ def log_of(spark, replies):
 
 def stored_rows(run: batch.LogRun) -> dict[str, list[str]]:
     """The result rows of each statement that succeeded, in their stored order."""
-    statements = dict(rows_of(run.outcomes.where("status = 'succeeded'"), "statement_id", "statement"))
+    succeeded = run.outcomes.where("status = 'succeeded'")
+    statements = dict(rows_of(succeeded, "statement_id", "statement"))
     found = {statement: [] for statement in statements.values()}
     for statement_id, _, row in sorted(run.results.collect()):
         found[statements[statement_id]].append(row)

@@ -22,7 +22,20 @@ LINE = {
     "scheduled_delivery_date": "6/2/21",
     "delivered_to_client_date": "3-Jun-21",
 }
-SUMMARY = (2, 1, 1, 0, 0, "North Land", "North Land", None, "Acme", "North Land / Air / Acme", 1, None)
+SUMMARY = {
+    "loaded_rows": 2,
+    "rejected_records": 1,
+    "clean_rows": 1,
+    "bad_key_rows": 0,
+    "on_time_delivery_rate_pct": 0,
+    "best_otd_country": "North Land",
+    "worst_otd_country": "North Land",
+    "cheapest_mode": None,
+    "top_vendor": "Acme",
+    "top_late_driver": "North Land / Air / Acme",
+    "top_late_shipments": 1,
+    "quantity_price_correlation": None,
+}
 
 
 @pytest.fixture
@@ -61,7 +74,7 @@ def test_a_refresh_resumes_after_a_stop_at_any_stage(exports, warehouse, stopped
         with stopped_at(table):
             full_refresh(exports, warehouse)
         assert not warehouse.exists(table)
-    assert rows_of(full_refresh(exports, warehouse)) == [SUMMARY]
+    assert [row.asDict() for row in full_refresh(exports, warehouse).collect()] == [SUMMARY]
     # Each stage was written twice: once in vain, and once for good.
     assert [len(list(Path(warehouse.root, table).iterdir())) for table in stages] == [2] * 4
 

@@ -36,14 +36,16 @@ CASES = {
         **{"1/1/70": day("1970-01-01"), "31-dec-69": day("2069-12-31")},
         **{"2/29/00": day("2000-02-29"), "1/2/0021": day("0021-01-02")},
         **dict.fromkeys(["", " ", "tbc", "2021-02-30", "31/12/2022", "0000-01-01", "1/1/0000"]),
-        **dict.fromkeys(["2020-07", "2-Jun-2021", "2-Jux-21", "2021-06-02T00", "６/2/21", "6/2/021"]),
+        **dict.fromkeys(["2020-07", "2-Jun-2021", "2-Jux-21", "2021-06-02T00"]),
+        **dict.fromkeys(["６/2/21", "6/2/021"]),
     },
     numbers.parse_int: {" 30 ": 30, "+30\t": 30, "-1": -1, "1.5": None, "2147483648": None},
     numbers.parse_decimal: {
         **{".5": Decimal("0.5"), "12.": 12, " -1.2E+3\n": -1200, "1e3": 1000, "0": 0},
         **{"0.00005": Decimal("0.0001"), "-0.00005": Decimal("-0.0001"), "0" * 50 + "7": 7},
         **{"0e999": 0, "1e-999999999": 0, "1e-99999999999": 0},
-        **dict.fromkeys(["", ".", "1,000", "$5", "1.2.3", "１２", "NaN", "1e14", "1e999999999", "1d"]),
+        **dict.fromkeys(["", ".", "1,000", "$5", "1.2.3", "１２", "NaN", "1d"]),
+        **dict.fromkeys(["1e14", "1e999999999"]),
     },
     numbers.zero_to_null: {"0.00": None, "0.00004": None, "-2": -2},
     numbers.positive_quantity: {

@@ -61,7 +61,7 @@ def test_a_constant_price_has_no_correlation_however_the_rows_are_split(spark):
 
 def test_a_vendor_exactly_at_the_mean_counts_as_high(spark):
     vendors = {"A": ("0.1", 0), "B": ("0.2", 1), "C": ("0.3", 0), "D": (None, 1)}
-    lines = [delivered(days, vendor=name, unit_price=price) for name, (price, days) in vendors.items()]
+    lines = [delivered(days, vendor=v, unit_price=price) for v, (price, days) in vendors.items()]
     largest = reports.top_vendors(kpis.vendor_scorecard(facts(spark, lines)))
     assert dict(rows_of(reports.vendor_cost_vs_reliability(largest), "vendor", "quadrant")) == {
         "A": "Best Value",
@@ -72,8 +72,8 @@ def test_a_vendor_exactly_at_the_mean_counts_as_high(spark):
 
 
 def test_a_line_is_at_risk_from_the_day_after_it_was_due(spark):
-    lines = facts(spark, [delivered(None, "2021-06-01"), delivered(None, "2021-06-02"), delivered(5)])
-    overdue = delays.at_risk_shipments(lines, day("2021-06-02"))
+    lines = [delivered(None, "2021-06-01"), delivered(None, "2021-06-02"), delivered(5)]
+    overdue = delays.at_risk_shipments(facts(spark, lines), day("2021-06-02"))
     assert rows_of(overdue, "id", "days_overdue") == [(1, 1)]
 
 
@@ -86,15 +86,17 @@ def test_equal_modes_do_not_dominate_each_other(spark):
     common = {"country": "A", "po_sent_to_vendor_date": "2021-05-01", "weight_kilograms": 1}
     costs = {"Air": 1, "Ocean": 1, "Truck": 2, "Rail": None}
     lines = [delivered(1, shipment_mode=m, freight_cost_usd=c, **common) for m, c in costs.items()]
-    dominated = dict(rows_of(delays.mode_tradeoff(facts(spark, lines)), "shipment_mode", "dominated"))
+    tradeoff = delays.mode_tradeoff(facts(spark, lines))
+    dominated = dict(rows_of(tradeoff, "shipment_mode", "dominated"))
     assert dominated == {"Air": False, "Ocean": False, "Truck": True, "Rail": None}
 
 
 def test_a_gap_year_has_no_prior_figures(spark):
-    values = {2019: -200, 2020: 100, 2022: 50}
-    lines = [{"po_sent_to_vendor_date": f"{y}-01-01", "line_item_value": v} for y, v in values.items()]
+    values = {"2019-12-31": -200, "2020-01-01": 100, "2022-01-01": 50}
+    lines = [{"po_sent_to_vendor_date": d, "line_item_value": v} for d, v in values.items()]
     years = slices.year_over_year(facts(spark, lines), ["vendor"])
-    assert dict(rows_of(years, "order_year", "value_change_pct")) == {2019: None, 2020: 150, 2022: None}
+    changes = dict(rows_of(years, "order_year", "value_change_pct"))
+    assert changes == {2019: None, 2020: 150, 2022: None}
 
 
 def test_elasticity_recovers_a_known_discount(spark):

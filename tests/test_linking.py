@@ -31,7 +31,8 @@ def test_components_of_a_chain_a_hub_and_scraps(spark, remainder_edges):
     edges = [(n, n + 1) for n in range(120)] + [(300, n) for n in range(200, 400)]
     edges += [(chance.randrange(500, 700), chance.randrange(500, 700)) for _ in range(90)]
     edges = [(str(a), str(b)) for a, b in [*edges, (900, 900), (1, 0)]]
-    found = connected_components(spark.createDataFrame(edges, "a string, b string"), remainder_edges)
+    graph = spark.createDataFrame(edges, "a string, b string")
+    found = connected_components(graph, remainder_edges)
     assert sorted(rows_of(found)) == sorted(smallest_reachable(edges).items())
 
 
@@ -59,7 +60,8 @@ def test_misspellings_gather_under_the_most_used_name(spark):
 
 
 def test_orders_pool_through_consignments_but_not_through_nulls(spark):
-    links = [("P3", "a"), ("P2", "a"), ("P2", "b"), ("P1", "b"), ("P1", None), ("P4", None), (None, "a")]
+    links = [("P3", "a"), ("P2", "a"), ("P2", "b"), ("P1", "b")]
+    links += [("P1", None), ("P4", None), (None, "a")]
     amounts = {"line_item_value": 10, "freight_cost_usd": 1}
     lines = [amounts | {"po_so_number": order, "asn_dn_number": note} for order, note in links]
     assert sorted(rows_of(linking.consignment_freight(facts(spark, lines)))) == [

@@ -144,9 +144,10 @@ def test_approximate_fences_are_applied_exactly(lines):
 
 def test_lane_lead_times_are_near_their_ranks(lines):
     lanes = {}
-    for *lane, days in rows_of(lines.dropna(subset="actual_lead_time_days"), *LANE, "actual_lead_time_days"):
-        lanes.setdefault(tuple(lane), []).append(days)
-    rows = delays.approx_lane_lead_times(lines).collect()
+    for *lane, days in rows_of(lines, *LANE, "actual_lead_time_days"):
+        if days is not None:
+            lanes.setdefault(tuple(lane), []).append(days)
+    rows = delays.lane_lead_times(lines).collect()
     assert {row[:3]: row.shipments for row in rows} == {k: len(days) for k, days in lanes.items()}
     for row in rows:
         for share, estimate in {0.5: row.p50_days, 0.9: row.p90_days, 0.99: row.p99_days}.items():
@@ -155,7 +156,8 @@ def test_lane_lead_times_are_near_their_ranks(lines):
 
 def test_order_estimates_are_close_to_the_exact_counts(lines):
     members = {("overall", None): []}
-    for vendor, country, *numbers in rows_of(lines, "vendor", "country", "po_so_number", "asn_dn_number"):
+    columns = ("vendor", "country", "po_so_number", "asn_dn_number")
+    for vendor, country, *numbers in rows_of(lines, *columns):
         for member in (("vendor", vendor), ("country", country), ("overall", None)):
             members.setdefault(member, []).append(numbers)
     rows = slices.approx_distinct_orders(lines).collect()

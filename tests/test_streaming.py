@@ -11,9 +11,10 @@ from ladinglab.plans import tables
 from ladinglab.queries import streams
 from ladinglab.queries.assistant import SCREENED_QUERIES_SQL
 from ladinglab.queries.loading import LOADED_ROWS_SQL
+from ladinglab.sources.exports import stream_exports
 from ladinglab.sources.tables import stream_table
 from ladinglab.streaming import deliveries, lines, query_log, runner
-from tests.builders import arrow_table, day, delivered, facts
+from tests.builders import arrow_table, csv_line, day, delivered, facts
 from tests.compare import assert_same_rows, rows_of, run_duckdb
 from tests.test_queries_match_sql import EXPECTED
 
@@ -30,7 +31,10 @@ JOBS = {
 # The tables that the jobs append to, and the rows that must each arrive there exactly once.
 APPENDED = {
     streams.stream_csv_ingest: (tables.RAW, LOADED_ROWS_SQL),
-    streams.stream_clean_upsert: (tables.REVISION_REJECTS, "FROM shipment_revisions WHERE id IS NULL"),
+    streams.stream_clean_upsert: (
+        tables.REVISION_REJECTS,
+        "FROM shipment_revisions WHERE id IS NULL",
+    ),
     streams.stream_query_screening: (
         query_log.REVIEW_QUEUE,
         f"SELECT query_id, statement, reason FROM ({SCREENED_QUERIES_SQL}) WHERE NOT valid",
@@ -85,6 +89,18 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, odd_dir, tmp_path, wa
     assert_same_rows(warehouse.read(query_log.DAILY_VERDICTS), expected)
 
 
+def test_arriving_csv_files_are_loaded_once(spark, tmp_path, warehouse):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    mixed = [csv_line({"id": 5, "brand": "two\nlines"}), "broken", csv_line({})]
+    for name, records in {"a.csv": mixed, "b.csv": []}.items():
+        (inbox / name).write_text("\n".join(["header", *records]))
+        lines.ingest_files(stream_exports(spark, str(inbox)), warehouse).awaitTermination()
+    ledger = {Path(row[0]).name: row[1:] for row in warehouse.read(lines.LOAD_LEDGER).collect()}
+    assert ledger == {"a.csv": (2, 1, 1, 5, 5), "b.csv": (0, 0, 0, None, None)}
+    assert rows_of(warehouse.read(tables.CSV_REJECTS), "record_no") == [(3,)]
+
+
 def test_an_alert_is_raised_cleared_and_withdrawn_while_the_job_runs(spark, tmp_path, warehouse):
     def status_after(*recorded_at: str) -> list[tuple]:
         line = {"id": 1, "delivered_to_client_date": "2025-03-01"}
