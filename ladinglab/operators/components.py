@@ -6,6 +6,7 @@ one long chain takes a logarithmic number of passes. Passes consist of aggregati
 a hub, and joins with written tables, whose hot keys adaptive execution splits.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,8 +83,6 @@ def _label_remainder(edges: DataFrame) -> DataFrame:
     """Union-find over a graph of checked size, which saves the many passes of the long tail."""
 
     def label(batches):
-        import pyarrow as pa
-
         parent = {}
 
         def root(node):
@@ -93,13 +92,13 @@ def _label_remainder(edges: DataFrame) -> DataFrame:
             return node
 
         for batch in batches:
-            kind = batch.schema.field("a").type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            node_type = batch.schema.field("a").type
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
         if parent:
-            columns = pa.array(list(parent), kind), pa.array(map(root, list(parent)), kind)
-            yield pa.record_batch(list(columns), ["node", "component"])
+            labels = {"node": list(parent), "component": [root(node) for node in parent]}
+            yield pa.record_batch(labels, schema=pa.schema(dict.fromkeys(labels, node_type)))
 
     kind = dict(edges.dtypes)["a"]
     return edges.coalesce(1).mapInArrow(label, f"node {kind}, component {kind}")

@@ -14,6 +14,13 @@ from ladinglab.schema import LANE
 # The share of all late lines that the core lanes account for.
 CORE_PCT = 80
 
+# The stages of a line's life, each from one milestone date to another.
+STAGES = {
+    "approval": ("pq_first_sent_to_client_date", "po_sent_to_vendor_date"),
+    "delivery": ("po_sent_to_vendor_date", "delivered_to_client_date"),
+    "recording": ("delivered_to_client_date", "delivery_recorded_date"),
+}
+
 
 def at_risk_shipments(facts: DataFrame, as_of: datetime.date) -> DataFrame:
     """The lines that were due before `as_of` and have no delivery on record."""
@@ -140,26 +147,43 @@ def vendor_rolling_otd(facts: DataFrame) -> DataFrame:
     )
 
 
-def lane_lead_times(facts: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Per lane, the days within which the given percentages of its lines arrived.
+def lead_time_percentiles(
+    facts: DataFrame, keys: Sequence[str] = LANE, percentiles: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
+    """Per group, the days within which the given percentages of its lines arrived.
 
-    Lead times are whole days, so a count per day summarizes a lane of any size in a few hundred
+    Lead times are whole days, so a count per day summarizes a group of any size in a few hundred
     rows. That is cheaper than a sketch and has no rank error; it just does not interpolate.
     """
-    lane = f"PARTITION BY {', '.join(LANE)}"
+    group = f"PARTITION BY {', '.join(keys)}"
     reached = {
         f"p{pct}_days": f"double(min(if(100 * arrived >= {pct} * shipments, days, NULL)))"
         for pct in percentiles
     }
     return (
         facts.where("actual_lead_time_days IS NOT NULL")
-        .groupBy(*LANE, *named(days="actual_lead_time_days"))
+        .groupBy(*keys, *named(days="actual_lead_time_days"))
         .agg(*named(lines=m.LINES))
         .selectExpr(
             "*",
-            f"sum(lines) OVER ({lane} ORDER BY days) AS arrived",
-            f"sum(lines) OVER ({lane}) AS shipments",
+            f"sum(lines) OVER ({group} ORDER BY days) AS arrived",
+            f"sum(lines) OVER ({group}) AS shipments",
         )
-        .groupBy(*LANE, "shipments")
+        .groupBy(*keys, "shipments")
         .agg(*named(**reached))
     )
+
+
+def milestone_durations(facts: DataFrame, by: str = "managed_by") -> DataFrame:
+    """The mean days of each stage of a line's life; lead time covers only the middle one.
+
+    A stage counts for a line that has both of its dates, in the right order.
+    """
+    days = (f"datediff({end}, {start}) AS {stage}" for stage, (start, end) in STAGES.items())
+    return (
+        facts.selectExpr(by, *days)
+        .unpivot(by, None, "stage", "days")
+        .where("days >= 0")
+        .groupBy(by, "stage")
+        .agg(*named(lines=m.LINES, avg_days=m.mean("days", 1), max_days="max(days)"))
+    )

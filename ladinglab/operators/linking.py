@@ -44,6 +44,18 @@ def vendor_name_clusters(facts: DataFrame) -> DataFrame:
     return members.join(materialize(clusters), "group_id").drop("group_id")
 
 
+def with_canonical_vendors(facts: DataFrame) -> DataFrame:
+    """`facts` with each vendor under its cluster's name, and the stored name as `spelling`."""
+    # Only names that change are looked up, which keeps the lookup small enough to broadcast longer.
+    corrections = vendor_name_clusters(facts).where("vendor != canonical_vendor")
+    return (
+        facts.join(materialize(corrections.select("vendor", "canonical_vendor")), "vendor", "left")
+        .withColumnRenamed("vendor", "spelling")
+        .selectExpr("*", "coalesce(canonical_vendor, spelling) AS vendor")
+        .drop("canonical_vendor")
+    )
+
+
 def consignment_freight(facts: DataFrame) -> DataFrame:
     """Value and freight per pool of orders that shared consignments, directly or through others.
 

@@ -1,9 +1,11 @@
-"""Procurement's view of prices and spend: dependence on vendors, discounts and odd prices."""
+"""Procurement's view of prices and spend: vendors, discounts, odd prices and savings."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ladinglab.functions import measures as m
 from ladinglab.functions.expressions import named
+from ladinglab.operators.delays import lead_time_percentiles
 from ladinglab.operators.quantiles import (
     FENCE_FACTOR,
     OUTER_QUARTILES,
@@ -14,6 +16,9 @@ from ladinglab.operators.ranking import top_per_group
 from ladinglab.operators.reshaping import union_all
 from ladinglab.sources.scratch import materialize
 
+AIR_MODES = ("Air", "Air Charter")
+SURFACE_MODES = ("Ocean", "Truck")
+
 _HAS_VENDOR = "vendor != ''"
 
 
@@ -90,3 +95,39 @@ def price_outlier_lines(facts: DataFrame, factor: float = FENCE_FACTOR) -> DataF
             "if(unit_price < low_fence, 'low', 'high') AS side",
         )
     )
+
+
+def mode_switch_savings(facts: DataFrame, min_lines: int = 10) -> DataFrame:
+    """What flown lines that were in no hurry would have cost by each surface mode into a country.
+
+    A line was in no hurry if the time planned for it is enough for nine in ten deliveries of that
+    mode. Modes need `min_lines` deliveries there, and are priced at their freight per kilogram.
+    A line can qualify for both alternatives, so their savings do not add up.
+    """
+    route = ("country", "shipment_mode")
+    billed = facts.where("weight_kilograms > 0 AND freight_cost_usd > 0 AND country != ''")
+    surface = billed.where(F.col("shipment_mode").isin(*SURFACE_MODES))
+    rates = surface.groupBy(*route).agg(
+        *named(rate="double(sum(freight_cost_usd)) / double(sum(weight_kilograms))")
+    )
+    options = (
+        lead_time_percentiles(surface, route, [90])
+        .where(f"shipments >= {min_lines}")
+        .join(rates, list(route))
+        .selectExpr("country", "shipment_mode AS alternative", "p90_days", "rate")
+    )
+    # There are at most two options per country.
+    return (
+        billed.where(F.col("shipment_mode").isin(*AIR_MODES))
+        .join(F.broadcast(options), "country")
+        .where("planned_lead_time_days >= p90_days")
+        .groupBy(*route, "alternative")
+        .agg(
+            *named(
+                lines=m.LINES,
+                freight_paid_usd="double(sum(freight_cost_usd))",
+                alternative_freight_usd="double(sum(weight_kilograms)) * first(rate)",
+            )
+        )
+        .selectExpr("*", "freight_paid_usd - alternative_freight_usd AS savings_usd")
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from ladinglab.errors import DataQualityError
 from ladinglab.operators import kpis, updates
 from ladinglab.operators.quality import primary_key_violations
+from ladinglab.operators.reshaping import union_all
 from ladinglab.plans import tables
 from ladinglab.sources.scratch import materialize
 from ladinglab.sources.warehouse import Warehouse
@@ -16,6 +17,9 @@ from ladinglab.sources.warehouse import Warehouse
 DELIVERY_REJECTS = "delivery_rejects"
 PENDING_DELIVERIES = "pending_deliveries"
 MONTHLY_TREND = "monthly_trend"
+TREND_REVISIONS = "monthly_trend_revisions"
+
+_TREND_COLUMNS = ("id", "po_sent_to_vendor_date", "line_item_value", "actual_lead_time_days")
 
 
 def _require_key(facts: DataFrame) -> None:
@@ -24,7 +28,7 @@ def _require_key(facts: DataFrame) -> None:
 
 
 def _with_earlier(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    return warehouse.read(table).unionByName(rows) if warehouse.exists(table) else rows
+    return union_all([rows, warehouse.read(table)]) if warehouse.exists(table) else rows
 
 
 def upsert_revisions(facts: DataFrame, revisions: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -65,16 +69,23 @@ def refresh_monthly_trend(
 ) -> DataFrame:
     """Update the stored monthly trend for `revisions`, recomputing only the months they touch.
 
-    `facts` is the fact table before they are merged into it; its trend is stored first if there
-    is none yet. The `refreshed` column marks the months that this run recomputed.
+    `facts` is the unrevised table, whose trend is stored first if there is none yet. The revisions
+    of earlier runs are remembered, so `revisions` may be the whole feed or only its new rows. The
+    `refreshed` column marks the months that this run recomputed.
     """
     if warehouse.exists(MONTHLY_TREND):
         trend = warehouse.read(MONTHLY_TREND)
     else:
         trend = warehouse.replace(MONTHLY_TREND, kpis.monthly_trend(facts))
-    needed = ("id", "po_sent_to_vendor_date", "line_item_value", "actual_lead_time_days")
-    changes = updates.effective_revisions(facts, updates.revised_lines(revisions))
-    changes = materialize(changes.select(*needed))
-    merged = updates.replace_lines(facts.select(*needed), changes)
-    months = updates.touched_months(facts, changes)
-    return warehouse.replace(MONTHLY_TREND, updates.refresh_months(trend, merged, months))
+    lines = facts.select(*_TREND_COLUMNS)
+    revised = materialize(
+        updates.revised_lines(revisions).select(*_TREND_COLUMNS, "exported_at", "revision_id")
+    )
+    winners = updates.latest_revisions(_with_earlier(warehouse, TREND_REVISIONS, revised))
+    months = updates.touched_months(_with_earlier(warehouse, TREND_REVISIONS, lines), revised)
+    refreshed = warehouse.replace(
+        MONTHLY_TREND, updates.refresh_months(trend, updates.replace_lines(lines, winners), months)
+    )
+    # Written last: until the trend is stored, a rerun must still see where lines were counted.
+    warehouse.replace(TREND_REVISIONS, winners)
+    return refreshed

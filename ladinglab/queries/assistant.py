@@ -55,7 +55,7 @@ FROM (
 
 
 def screen_queries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge each logged reply by the read-only rules; store accepted and rejected ones apart."""
+    """Screen each logged reply by the read-only rules; store accepted and rejected ones apart."""
     screened = screening.screen_queries(_read_log(spark, data_dir)).drop("sql_text")
     stored = open_warehouse(spark, output_dir).replace_all(
         {

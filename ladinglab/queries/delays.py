@@ -104,4 +104,21 @@ WINDOW past AS (PARTITION BY vendor ORDER BY due_month RANGE INTERVAL 11 MONTH P
 
 def approx_lane_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst-case lead times per country, mode and vendor, for planning buffers."""
-    return delays.lane_lead_times(read_facts(spark, data_dir))
+    return delays.lead_time_percentiles(read_facts(spark, data_dir))
+
+
+def milestone_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buying office, the days from quote to order, to delivery, and to its being recorded."""
+    return delays.milestone_durations(read_facts(spark, data_dir))
+
+
+MILESTONE_DURATIONS_SQL = f"""
+SELECT managed_by, stage, count(*) AS lines, {duck.mean("days", 1)} AS avg_days,
+    max(days)::INT AS max_days
+FROM (
+    SELECT managed_by, po_sent_to_vendor_date - pq_first_sent_to_client_date AS approval,
+        delivered_to_client_date - po_sent_to_vendor_date AS delivery,
+        delivery_recorded_date - delivered_to_client_date AS recording
+    FROM shipment_facts
+) UNPIVOT (days FOR stage IN (approval, delivery, recording))
+WHERE days >= 0 GROUP BY ALL"""

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladinglab.operators import kpis
+from ladinglab.operators import kpis, linking
 from ladinglab.plans import views
 from ladinglab.queries import duckdb_sql as duck
 from ladinglab.queries.inputs import read_facts, read_raw
+from ladinglab.queries.spend import VENDOR_NAME_CLUSTERS_SQL
 
 
 def otd_overall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +95,20 @@ SELECT {_SCORES}, count(DISTINCT spelling) AS raw_spellings
 FROM {duck.typed(f"(SELECT *, vendor AS spelling FROM {duck.KEPT})")} GROUP BY ALL"""
 
 
+def merged_vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard with misspelled vendors counted under their most used name."""
+    scorecard = kpis.vendor_scorecard.with_measures(spellings="count(DISTINCT spelling)")
+    return scorecard(linking.with_canonical_vendors(read_facts(spark, data_dir)))
+
+
+MERGED_VENDOR_SCORECARD_SQL = f"""
+SELECT {_SCORES}, count(DISTINCT spelling) AS spellings
+FROM (
+    SELECT * EXCLUDE vendor, canonical_vendor AS vendor, line.vendor AS spelling
+    FROM {duck.FACTS} line LEFT JOIN ({VENDOR_NAME_CLUSTERS_SQL}) USING (vendor))
+GROUP BY ALL"""
+
+
 def spend_by_product_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per product group and country, largest first."""
     return kpis.spend_by_product_country(read_facts(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ladinglab.operators import cleaning, quality
 from ladinglab.plans.rebuild import rebuild_facts_strictly
 from ladinglab.queries import duckdb_sql as duck
-from ladinglab.queries.inputs import open_warehouse, read_raw
+from ladinglab.queries.inputs import open_warehouse, read_facts, read_raw
 from ladinglab.schema import DUPLICATE_KEY, LINE_COLUMNS
 
 
@@ -126,3 +126,26 @@ SURVIVING_DUPLICATES_SQL = f"""
 SELECT {duck.KEY}, count(*) AS lines, min(id) AS first_id,
     (sum(line_item_value) - line_item_value)::DOUBLE AS double_counted_usd
 FROM {duck.CLEAN} GROUP BY {duck.KEY} HAVING count(*) > 1"""
+
+
+def implausible_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact lines whose dates are out of order or whose amounts do not add up, with the rule."""
+    return quality.implausible_lines(read_facts(spark, data_dir))
+
+
+IMPLAUSIBLE_LINES_SQL = """
+SELECT id, vendor, po_so_number, rule
+FROM (
+    SELECT id, vendor, po_so_number,
+        po_sent_to_vendor_date < pq_first_sent_to_client_date AS ordered_before_quoted,
+        scheduled_delivery_date < po_sent_to_vendor_date AS due_before_ordered,
+        delivered_to_client_date < po_sent_to_vendor_date AS delivered_before_ordered,
+        delivery_recorded_date < delivered_to_client_date AS recorded_before_delivered,
+        abs(line_item_value - worth) > 0.01 * abs(worth) + 0.01 AS value_mismatch,
+        abs(unit_price - per_unit) > 0.01 * abs(per_unit) + 0.01 AS unit_price_mismatch
+    FROM (
+        SELECT *, pack_price::DOUBLE * line_item_quantity AS worth,
+            pack_price::DOUBLE / nullif(unit_of_measure_per_pack, 0) AS per_unit
+        FROM shipment_facts)
+) UNPIVOT (broken FOR rule IN (COLUMNS('_before_|_mismatch')))
+WHERE broken"""

@@ -102,6 +102,28 @@ FROM shipment_facts JOIN (
 WHERE unit_price NOT BETWEEN low - 1.5 * (high - low) AND high + 1.5 * (high - low)"""
 
 
+def mode_switch_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The freight that unhurried air shipments could have saved by Ocean or Truck, per country."""
+    return pricing.mode_switch_savings(read_facts(spark, data_dir))
+
+
+MODE_SWITCH_SAVINGS_SQL = f"""
+WITH billed AS (
+    FROM {duck.FACTS} WHERE weight_kilograms > 0 AND freight_cost_usd > 0 AND country != ''
+), options AS (
+    SELECT country, shipment_mode AS alternative,
+        sum(freight_cost_usd) / sum(weight_kilograms) AS rate, count(actual_lead_time_days) AS n,
+        list_sort(list(actual_lead_time_days))[(9 * n + 9) // 10] AS days
+    FROM billed WHERE shipment_mode IN ('Ocean', 'Truck') GROUP BY 1, 2 HAVING n >= 10)
+SELECT country, shipment_mode, alternative, count(*) AS lines,
+    sum(freight_cost_usd)::DOUBLE AS freight_paid_usd,
+    sum(weight_kilograms) * rate AS alternative_freight_usd,
+    freight_paid_usd - alternative_freight_usd AS savings_usd
+FROM billed JOIN options USING (country)
+WHERE shipment_mode IN ('Air', 'Air Charter') AND planned_lead_time_days >= days
+GROUP BY country, shipment_mode, alternative, rate"""
+
+
 def vendor_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor name with the canonical name of its cluster of misspellings."""
     return linking.vendor_name_clusters(read_facts(spark, data_dir))

@@ -41,7 +41,7 @@ UNION ALL SELECT *, 'untouched' FROM {duck.FACTS} ANTI JOIN shipment_revisions U
 def merge_delivery_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Enter late delivery records and corrections into the fact table; judge the lines anew."""
+    """Enter late delivery records and corrections into the fact table, with new outcomes."""
     warehouse = open_warehouse(spark, output_dir)
     has_facts = warehouse.exists(tables.FACTS)
     facts = warehouse.read(tables.FACTS) if has_facts else read_facts(spark, data_dir)

@@ -106,6 +106,17 @@ def test_elasticity_recovers_a_known_discount(spark):
     assert found.elasticity == pytest.approx(-0.5)
 
 
+def test_only_unhurried_flights_count_towards_savings(spark):
+    def line(mode: str, ordered: str, freight: int) -> dict:
+        bill = {"weight_kilograms": 10, "freight_cost_usd": freight}
+        return delivered(0, country="A", shipment_mode=mode, po_sent_to_vendor_date=ordered, **bill)
+
+    lines = [line("Ocean", "2021-04-01", 20)] * 2 + [line("Truck", "2021-05-30", 1)]
+    lines += [line("Air", "2021-04-01", 90), line("Air", "2021-04-02", 500)]
+    savings = pricing.mode_switch_savings(facts(spark, lines), min_lines=2)
+    assert rows_of(savings) == [("A", "Air", "Ocean", 1, 90, 20, 70)]
+
+
 def test_views_follow_a_replaced_fact_table(spark):
     session = spark.newSession()
     for _ in range(2):

@@ -147,7 +147,7 @@ def test_lane_lead_times_are_near_their_ranks(lines):
     for *lane, days in rows_of(lines, *LANE, "actual_lead_time_days"):
         if days is not None:
             lanes.setdefault(tuple(lane), []).append(days)
-    rows = delays.lane_lead_times(lines).collect()
+    rows = delays.lead_time_percentiles(lines).collect()
     assert {row[:3]: row.shipments for row in rows} == {k: len(days) for k, days in lanes.items()}
     for row in rows:
         for share, estimate in {0.5: row.p50_days, 0.9: row.p90_days, 0.99: row.p99_days}.items():
