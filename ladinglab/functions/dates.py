@@ -1,27 +1,25 @@
 """Reading dates in mixed formats, and calendar arithmetic that ignores the session time zone."""
 
-from ladinglab.functions.expressions import full_match
+from ladinglab.functions.expressions import full_match, literal
 
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 # Two-digit years from this one on belong to the 1900s, earlier ones to the 2000s.
 CENTURY_PIVOT = 70
 
-_YEAR = r"(?!0000)\d{4}"
-_YEAR_FIRST = rf"\s*{_YEAR}-\d\d?-\d\d?\s*"
-_MONTH_FIRST = rf"\s*\d\d?/\d\d?/{_YEAR}\s*"
-_MONTH_FIRST_SHORT = r"\s*\d\d?/\d\d?/\d\d\s*"
-_DAY_FIRST = r"\s*\d\d?-[A-Za-z]{3}-\d\d\s*"
+_ASCII_SPACE = literal(" \t\n\x0b\f\r")
+_YEAR = "(?!0000)[0-9]{4}"
+_SHORT_YEAR = "[0-9]{2}"
+_DAY_OR_MONTH = "[0-9]{1,2}+"
+_YEAR_FIRST = f"{_YEAR}-{_DAY_OR_MONTH}-{_DAY_OR_MONTH}"
+_MONTH_FIRST = f"{_DAY_OR_MONTH}/{_DAY_OR_MONTH}/(?:{_YEAR}|{_SHORT_YEAR})"
+_DAY_FIRST = f"{_DAY_OR_MONTH}-[A-Za-z]{{3}}-{_SHORT_YEAR}"
 _SECONDS_PER_DAY = 86400
 
 
-def _outer_number(text: str, separator: str, side: int) -> str:
-    """The number before the first separator (side 1) or after the last (-1), without padding."""
-    return f"try_cast(substring_index({text}, '{separator}', {side}) AS int)"
-
-
-def _with_century(year: str) -> str:
-    return f"(({year} + {100 - CENTURY_PIVOT}) % 100 + {1900 + CENTURY_PIVOT})"
+def _final_year(text: str, separator: str) -> str:
+    digits = f"substring_index({text}, '{separator}', -1)"
+    return f"lpad({digits}, 4, if({digits} >= '{CENTURY_PIVOT}', '19', '20'))"
 
 
 def parse_date(text: str) -> str:
@@ -30,22 +28,16 @@ def parse_date(text: str) -> str:
     The text is rearranged to year-month-day and cast once. Trying one format after another with
     `try_to_date` would throw and catch an exception for every miss.
     """
-    slash_year = _outer_number(text, "/", -1)
-    slash_rest = (
-        f"{_outer_number(text, '/', 1)}, substring_index(substring_index({text}, '/', 2), '/', -1)"
-    )
-    named_year = _with_century(_outer_number(text, "-", -1))
-    month_name = f"lower(left(substring_index({text}, '-', -2), 3))"
-    named_rest = f"find_in_set({month_name}, '{','.join(MONTHS)}'), {_outer_number(text, '-', 1)}"
+    text = f"btrim({text}, {_ASCII_SPACE})"
+    month_and_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
+    month = f"find_in_set(lower(substr({text}, -6, 3)), '{','.join(MONTHS)}')"
+    day = f"substring_index({text}, '-', 1)"
     return f"""try_cast(CASE
-        WHEN contains({text}, '/') THEN CASE
-            WHEN {full_match(text, _MONTH_FIRST)}
-                THEN concat_ws('-', lpad({slash_year}, 4, '0'), {slash_rest})
-            WHEN {full_match(text, _MONTH_FIRST_SHORT)}
-                THEN concat_ws('-', {_with_century(slash_year)}, {slash_rest})
-        END
         WHEN {full_match(text, _YEAR_FIRST)} THEN {text}
-        WHEN {full_match(text, _DAY_FIRST)} THEN concat_ws('-', {named_year}, {named_rest})
+        WHEN {full_match(text, _MONTH_FIRST)}
+            THEN concat_ws('-', {_final_year(text, "/")}, {month_and_day})
+        WHEN {full_match(text, _DAY_FIRST)}
+            THEN concat_ws('-', {_final_year(text, "-")}, {month}, {day})
     END AS date)"""
 
 

@@ -31,9 +31,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_OPENING_FENCE = r"^```sql\s*+"
-# Starting only where a run of white space starts keeps the search linear in the text's length.
-_CLOSING_FENCE = r"(?:\s(?<!\s\s)\s*+)?+```$"
+# A Markdown SQL fence that opens a line, or a plain fence that closes one, with the white space on
+# its inner side. Entering white space only at its start keeps the search linear in the length.
+FENCE = r"(?Umd)^```sql\s*+|(?:\s(?<!\s\s)\s*+)?+```$"
 
 
 def strip_space(text: str) -> str:
@@ -42,9 +42,8 @@ def strip_space(text: str) -> str:
 
 
 def drop_fences(text: str) -> str:
-    """Remove Markdown SQL fences that open a line and plain fences that close one."""
-    fence = literal(f"(?Umd){_OPENING_FENCE}|{_CLOSING_FENCE}")
-    return f"if(contains({text}, '```'), regexp_replace({text}, {fence}, ''), {text})"
+    """Remove every `FENCE`, in one pass from left to right."""
+    return f"if(contains({text}, '```'), regexp_replace({text}, {literal(FENCE)}, ''), {text})"
 
 
 def verdict(upper_statement: str) -> str:

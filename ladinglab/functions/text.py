@@ -10,7 +10,7 @@ _SPACED_ASCII_WORDS = r"(?:[A-Za-z0-9 ]++|\p{Punct}++(?![A-Za-z]))*+"
 
 def blank_to_null(text: str) -> str:
     """Trim; nothing left means unknown."""
-    return f"nullif(trim({text}), '')"
+    return f"if(trim({text}) = '', NULL, trim({text}))"
 
 
 def upper_code(text: str) -> str:
@@ -36,11 +36,16 @@ def name_form(text: str) -> str:
     return f"lower(regexp_replace({text}, {_GAP}, ''))"
 
 
-def one_edit_patterns(form: str) -> str:
-    """An array of `form` with a wildcard in place of each character and in each gap.
+def edit_places(form: str) -> str:
+    """An array that numbers the gaps (even) and the characters (odd) of a name form."""
+    return f"sequence(0, 2 * length({form}))"
 
-    Two name forms share a pattern exactly if they are equal or one edit apart, so similar names
-    meet in an equi-join and are never compared in pairs.
+
+def one_edit_pattern(form: str, place: str) -> str:
+    """A name form with a wildcard at one of its `edit_places`.
+
+    Two forms have a pattern in common exactly if they are equal or one edit apart, so similar
+    names meet in an equi-join and are never compared in pairs.
     """
-    pattern = f"concat(left({form}, int(i div 2)), '*', substr({form}, int((i + 1) div 2) + 1))"
-    return f"transform(sequence(0, 2 * length({form})), i -> {pattern})"
+    before, skipped = f"int({place} div 2)", f"int(({place} + 1) div 2)"
+    return f"concat(left({form}, {before}), '*', substr({form}, {skipped} + 1))"

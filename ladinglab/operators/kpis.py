@@ -27,18 +27,26 @@ _DAYS_OVER_PLAN = "actual_lead_time_days - planned_lead_time_days"
 
 @dataclass(frozen=True)
 class Kpi:
-    """Measures of the fact lines that meet `where`, per value of `keys`."""
+    """Measures of the fact lines that meet `where`, per value of `keys`.
+
+    Rows come by the measure `highest_first`, unknown figures before all others, or else by key.
+    """
 
     purpose: str
     measures: Mapping[str, str]
     keys: Mapping[str, str] = field(default_factory=dict)
     where: str = "true"
-    order: str = ""
+    highest_first: str | None = None
 
     def sql(self, table: str) -> str:
         """The KPI as a SELECT over the named fact table."""
         columns = ", ".join(f"{sql} AS {name}" for name, sql in (self.keys | self.measures).items())
-        order_by = f" ORDER BY {self.order}" if self.order else ""
+        # Breaking ties by the keys fixes the order, and lets the sort spread over many tasks even
+        # when most groups have the same figure.
+        order = [f"{name} NULLS LAST" for name in self.keys]
+        if self.highest_first:
+            order.insert(0, f"{self.highest_first} DESC NULLS FIRST")
+        order_by = f" ORDER BY {', '.join(order)}" if order else ""
         return f"SELECT {columns} FROM {table} WHERE {self.where} GROUP BY ALL{order_by}"
 
     def __call__(self, facts: DataFrame) -> DataFrame:
@@ -80,7 +88,7 @@ otd_by_country = Kpi(
         "on_time_shipments": m.ON_TIME_LINES,
         "on_time_delivery_rate_pct": m.ON_TIME_RATE,
     },
-    order="on_time_delivery_rate_pct DESC NULLS FIRST",
+    highest_first="on_time_delivery_rate_pct",
 )
 
 otd_by_shipment_mode = Kpi(
@@ -91,7 +99,7 @@ otd_by_shipment_mode = Kpi(
         "on_time_delivery_rate_pct": m.ON_TIME_RATE,
         "avg_lead_time_days": m.MEAN_LEAD_TIME,
     },
-    order="on_time_delivery_rate_pct DESC NULLS FIRST",
+    highest_first="on_time_delivery_rate_pct",
 )
 
 lead_time_summary = Kpi(
@@ -114,7 +122,7 @@ freight_efficiency_by_mode = Kpi(
         "total_freight_cost": m.FREIGHT,
     },
     where="freight_pct_of_value IS NOT NULL",
-    order="avg_freight_pct_of_value DESC",
+    highest_first="avg_freight_pct_of_value",
 )
 
 vendor_scorecard = Kpi(
@@ -127,14 +135,14 @@ vendor_scorecard = Kpi(
         "avg_unit_price": m.MEAN_PRICE,
         "unit_price_volatility": m.PRICE_DEVIATION,
     },
-    order="total_order_value_usd DESC NULLS FIRST",
+    highest_first="total_order_value_usd",
 )
 
 spend_by_product_country = Kpi(
     purpose="Spend per product group and country",
     keys=_columns("product_group", "country"),
     measures={"total_shipments": m.LINES, "total_spend": m.SPEND, "avg_unit_price": m.MEAN_PRICE},
-    order="total_spend DESC NULLS FIRST",
+    highest_first="total_spend",
 )
 
 monthly_trend = Kpi(
@@ -146,7 +154,6 @@ monthly_trend = Kpi(
         "avg_lead_time_days": m.MEAN_LEAD_TIME,
     },
     where="po_sent_to_vendor_date IS NOT NULL",
-    order="order_month",
 )
 
 late_shipment_drivers = Kpi(
@@ -154,7 +161,7 @@ late_shipment_drivers = Kpi(
     keys=_columns(*LANE),
     measures={"late_shipments": m.LINES, "avg_days_late": m.mean(_DAYS_OVER_PLAN, 1)},
     where=m.IS_LATE,
-    order="late_shipments DESC",
+    highest_first="late_shipments",
 )
 
 quantity_vs_price = Kpi(
@@ -166,7 +173,6 @@ quantity_vs_price = Kpi(
         "unit_price_stddev": m.PRICE_DEVIATION,
     },
     where="line_item_quantity IS NOT NULL AND unit_price IS NOT NULL",
-    order="quantity_tier",
 )
 
 

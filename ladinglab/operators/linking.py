@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ladinglab.functions.expressions import named
-from ladinglab.functions.text import name_form, one_edit_patterns
+from ladinglab.functions.text import edit_places, name_form, one_edit_pattern
 from ladinglab.operators.components import link_by_shared_key
 from ladinglab.sources.scratch import materialize
 
@@ -31,7 +31,8 @@ def vendor_name_clusters(facts: DataFrame) -> DataFrame:
         names.repartition(facts.sparkSession.sparkContext.defaultParallelism, "vendor")
         .selectExpr("vendor AS node", f"{name_form('vendor')} AS form")
         .where("form != ''")
-        .selectExpr("node", f"explode({one_edit_patterns('form')}) AS key")
+        .selectExpr("*", f"explode({edit_places('form')}) AS place")
+        .selectExpr("node", f"{one_edit_pattern('form', 'place')} AS key")
     )
     members = _with_group(names, "vendor", link_by_shared_key(patterns))
     clusters = members.groupBy("group_id").agg(

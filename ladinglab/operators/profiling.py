@@ -98,7 +98,7 @@ def missing_summary(profile: DataFrame) -> DataFrame:
             f"{missing} AS missing_count",
             f"{m.percent(missing, 'row_count', rounding=m.HALF_EVEN)} AS missing_pct",
         )
-        .orderBy(F.desc("missing_pct"))
+        .orderBy(F.desc("missing_pct"), "column_name")
     )
 
 

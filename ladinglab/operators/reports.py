@@ -75,7 +75,7 @@ def spend_by_product_group(spend_by_product_country: DataFrame) -> DataFrame:
     return (
         spend_by_product_country.groupBy("product_group")
         .agg(*named(total_spend=f"double(sum({exact('total_spend')}))"))
-        .orderBy(F.desc_nulls_first("total_spend"))
+        .orderBy(F.desc_nulls_first("total_spend"), F.asc_nulls_last("product_group"))
     )
 
 
@@ -114,7 +114,7 @@ def late_combinations_by_vendor(late_shipment_drivers: DataFrame) -> DataFrame:
     return (
         late_shipment_drivers.groupBy("vendor")
         .agg(*named(late_combinations="count(*)"))
-        .orderBy(F.desc("late_combinations"))
+        .orderBy(F.desc("late_combinations"), F.asc_nulls_last("vendor"))
     )
 
 
@@ -156,7 +156,7 @@ def kpi_summary(
     country_rates: DataFrame,
     freight_by_mode: DataFrame,
     largest_vendors: DataFrame,
-    latest_lanes: DataFrame,
+    worst_lanes: DataFrame,
 ) -> DataFrame:
     """The executive summary: always one row, with null for a part that has no data.
 
@@ -176,7 +176,7 @@ def kpi_summary(
             f"{lowest('shipment_mode', 'avg_freight_pct_of_value')} AS cheapest_mode"
         ),
         largest_vendors.where("rank = 1").selectExpr("vendor", "true AS has_vendors"),
-        latest_lanes.where("rank = 1").select("combo_label", "late_shipments"),
+        worst_lanes.where("rank = 1").select("combo_label", "late_shipments"),
     ).selectExpr(
         RATE,
         "best_otd_country",

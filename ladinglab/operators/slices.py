@@ -56,8 +56,8 @@ def _distinct_orders_per_slice(lines: DataFrame) -> DataFrame:
     each footprint adds its count once to every slice that it reaches.
     """
     last = len(CUBE_COLUMNS) - 1
-    kept = ", ".join(
-        f"if(getbit(mask, {last - place}) = 0, cell.{name}, NULL) AS {name}"
+    slice_columns = (
+        f"if(getbit(rolled_up, {last - place}) = 0, {name}, NULL) AS {name}"
         for place, name in enumerate(CUBE_COLUMNS)
     )
     return (
@@ -65,13 +65,12 @@ def _distinct_orders_per_slice(lines: DataFrame) -> DataFrame:
         .groupBy("po_so_number")
         .agg(*named(footprint=f"sort_array(collect_set(struct({', '.join(CUBE_COLUMNS)})))"))
         .groupBy("footprint")
-        .agg(*named(orders="count(*)"))
-        .selectExpr("*", f"explode(sequence(0, {2 ** len(CUBE_COLUMNS) - 1})) AS mask")
-        .selectExpr(
-            "mask AS rolled_up",
-            f"inline(array_distinct(transform(footprint, cell -> struct({kept}))))",
-            "orders",
-        )
+        .agg(*named(orders="count(*)", footprint_id="sha2(to_json(footprint), 256)"))
+        .selectExpr("footprint_id", "orders", "inline(footprint)")
+        .selectExpr("*", f"explode(sequence(0, {2 ** len(CUBE_COLUMNS) - 1})) AS rolled_up")
+        .selectExpr("footprint_id", "orders", "rolled_up", *slice_columns)
+        .distinct()
+        .drop("footprint_id")
     )
 
 

@@ -30,9 +30,12 @@ SELECT *,
 FROM split"""
 
 
-def load_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the raw table with the well-formed CSV records, and quarantine the others."""
-    load = load_raw(scan_table(spark, data_dir, "csv_records"), open_warehouse(spark, output_dir))
+def load_raw_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Replace the raw table with the well-formed CSV records; quarantine the others, or fail."""
+    records = scan_table(spark, data_dir, "csv_records")
+    load = load_raw(records, open_warehouse(spark, output_dir), strict)
     return load.raw.drop("file_name", "record_no")
 
 

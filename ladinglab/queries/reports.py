@@ -112,7 +112,7 @@ def top_late_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_late_drivers(kpis.late_shipment_drivers(read_facts(spark, data_dir)))
 
 
-def _latest_lanes_sql(facts: str, n: int) -> str:
+def _worst_lanes_sql(facts: str, n: int) -> str:
     return f"""
     SELECT row_number() OVER (ORDER BY count(*) DESC, country, shipment_mode, vendor)::INT AS rank,
         country, shipment_mode, vendor,
@@ -122,7 +122,7 @@ def _latest_lanes_sql(facts: str, n: int) -> str:
     GROUP BY 2, 3, 4 QUALIFY rank <= {n}"""
 
 
-TOP_LATE_DRIVERS_SQL = _latest_lanes_sql("shipment_facts", 15)
+TOP_LATE_DRIVERS_SQL = _worst_lanes_sql("shipment_facts", 15)
 
 
 def late_combinations_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +150,7 @@ FROM ({kpi_queries.QUANTITY_VS_PRICE_SQL})"""
 
 
 def kpi_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vendors with 10 lines or more, countries with 50 or more, and the 20 latest lanes."""
+    """Vendors with 10 lines or more, countries with 50 or more, and the 20 worst lanes."""
     facts = read_facts(spark, data_dir)
     return reports.kpi_thresholds(
         kpis.vendor_scorecard(facts), kpis.otd_by_country(facts), kpis.late_shipment_drivers(facts)
@@ -160,7 +160,7 @@ def kpi_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 KPI_THRESHOLDS_SQL = f"""
 SELECT 'late_drivers' AS list_name, country, shipment_mode, vendor, late_shipments AS shipments,
     NULL::DOUBLE AS on_time_delivery_rate_pct
-FROM ({_latest_lanes_sql("shipment_facts", 20)})
+FROM ({_worst_lanes_sql("shipment_facts", 20)})
 UNION ALL
 SELECT 'vendors', NULL, NULL, vendor, count(*), {duck.RATE}
 FROM {duck.FACTS} GROUP BY vendor HAVING count(*) >= 10
@@ -183,15 +183,15 @@ def summary_sql(facts: str) -> str:
 
     largest_vendor = first("vendor", duck.total("line_item_value") + " DESC NULLS FIRST")
     return f"""
-    WITH lines AS MATERIALIZED (FROM {facts}), latest AS ({_latest_lanes_sql("lines", 1)})
+    WITH lines AS MATERIALIZED (FROM {facts}), worst AS ({_worst_lanes_sql("lines", 1)})
     SELECT (SELECT {duck.RATE} FROM lines) AS on_time_delivery_rate_pct,
         {first("country", duck.RATE + " DESC")} AS best_otd_country,
         {first("country", duck.RATE)} AS worst_otd_country,
         (SELECT shipment_mode FROM lines WHERE freight_pct_of_value IS NOT NULL GROUP BY 1
          ORDER BY {duck.mean("freight_pct_of_value")}, 1 LIMIT 1) AS cheapest_mode,
         if(EXISTS (FROM lines), {largest_vendor}, 'N/A') AS top_vendor,
-        (SELECT combo_label FROM latest) AS top_late_driver,
-        (SELECT late_shipments FROM latest) AS top_late_shipments,
+        (SELECT combo_label FROM worst) AS top_late_driver,
+        (SELECT late_shipments FROM worst) AS top_late_shipments,
         ({kpi_queries.quantity_price_correlation_sql("lines")}) AS quantity_price_correlation"""
 
 

@@ -13,6 +13,7 @@ from ladinglab.operators.updates import IS_USABLE_DELIVERY
 from ladinglab.sources.warehouse import Warehouse
 from ladinglab.streaming.runner import accumulate, compact, start_job
 
+WATCHED_LINES = "watched_lines"
 ALERTS = "delivery_alerts"
 COUNTED_DELIVERIES = "counted_deliveries"
 WEEKLY_LATENESS = "weekly_lateness"
@@ -35,15 +36,15 @@ def track_alerts(
     newcomers = facts.where(is_open).selectExpr(
         "id", "country", "vendor", f"{deadline} AS alert_at", "timestamp(NULL) AS cleared_at"
     )
-    if warehouse.exists(ALERTS):
-        newcomers = newcomers.join(warehouse.read(ALERTS), "id", "left_anti")
-    warehouse.append(ALERTS, newcomers)
+    if warehouse.exists(WATCHED_LINES):
+        newcomers = newcomers.join(warehouse.read(WATCHED_LINES), "id", "left_anti")
+    warehouse.append(WATCHED_LINES, newcomers)
 
     def clear(batch: DataFrame, run: Warehouse) -> None:
         first_records = batch.groupBy("id").agg(*named(cleared_at="min(recorded_at)"))
-        watched = run.read(ALERTS).drop("cleared_at")
-        run.append(ALERTS, watched.join(first_records, "id").distinct())
-        compact(run, ALERTS, _merge_alerts)
+        watched = run.read(WATCHED_LINES).drop("cleared_at")
+        run.append(WATCHED_LINES, watched.join(first_records, "id").distinct())
+        compact(run, WATCHED_LINES, _merge_alerts)
 
     return start_job("alerts", records.where(IS_USABLE_DELIVERY), warehouse, clear, every)
 
@@ -56,7 +57,7 @@ def current_alerts(warehouse: Warehouse, closing_day: datetime.date) -> DataFram
     """
     closing = utc_midnight(f"DATE '{closing_day.isoformat()}'")
     return (
-        _merge_alerts(warehouse.read(ALERTS))
+        _merge_alerts(warehouse.read(WATCHED_LINES))
         .where(f"alert_at <= {closing} AND (cleared_at IS NULL OR cleared_at >= alert_at)")
         .selectExpr(
             "id",

@@ -68,8 +68,8 @@ def applied(spark, rule, texts) -> dict:
     return dict(rows_of(spark.createDataFrame(table).repartition(2), "given", rule("given")))
 
 
-def plan_of(df: DataFrame) -> str:
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     """The physical plan as text; after an action on `df`, the plan that really ran."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
+        df.explain(mode)
     return printed.getvalue()

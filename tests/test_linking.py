@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from ladinglab.functions.text import one_edit_patterns
+from ladinglab.functions.text import edit_places, one_edit_pattern
 from ladinglab.operators import linking
 from ladinglab.operators.components import REMAINDER_EDGES, connected_components
 from tests.builders import facts
@@ -18,6 +18,10 @@ def smallest_reachable(edges) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
+def one_edit_patterns(form: str) -> str:
+    return f"transform({edit_places(form)}, place -> {one_edit_pattern(form, 'place')})"
+
+
 def within_one_edit(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b, strict=True)) <= 1

@@ -56,6 +56,14 @@ def test_no_cross_join_and_no_python(spark, small_dir, query):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", found)
 
 
+@pytest.mark.parametrize(
+    "query", [cleaning.parse_dates, cleaning.parse_numbers, cleaning.freight_ratios]
+)
+def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, small_dir, query):
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query(spark, small_dir), "codegen"))
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 def test_a_kpi_reads_only_its_columns_and_pushes_its_filter(spark, small_dir):
     plan = plan_of(kpis.monthly_trend(spark, small_dir))
     columns = re.findall(r"(\w+):", re.search(r"ReadSchema: (.*)", plan)[1])

@@ -23,7 +23,7 @@ JOBS = {
     streams.stream_csv_ingest: ("csv_records", lines.LOAD_LEDGER),
     streams.stream_clean_upsert: ("shipment_revisions", lines.CURRENT_LINES),
     streams.stream_otd_by_country: ("raw_shipments", lines.COUNTRY_RATES),
-    streams.stream_at_risk_alerts: ("delivery_records", deliveries.ALERTS),
+    streams.stream_at_risk_alerts: ("delivery_records", deliveries.WATCHED_LINES),
     streams.stream_weekly_lateness: ("delivery_records", deliveries.WEEKLY_LATENESS),
     streams.stream_query_screening: ("assistant_log", query_log.DAILY_VERDICTS),
 }
