@@ -14,8 +14,9 @@ from ladinglab.assistant.sandbox import adhoc_query, open_sandbox
 from ladinglab.errors import DataQualityError, RejectedStatementError
 from ladinglab.plans import loading, rebuild, refresh, reporting, tables, views
 from ladinglab.session import build_session
-from ladinglab.sources.exports import read_exports
+from ladinglab.sources.exports import read_exports, stream_exports
 from ladinglab.sources.warehouse import Warehouse
+from ladinglab.streaming.lines import LOAD_LEDGER, ingest_files
 
 
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -47,6 +48,13 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load.rejects.drop("record_text")
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append the CSV exports that are new in a folder to the raw table, and show the ledger."""
+    warehouse = Warehouse(spark, args.warehouse)
+    ingest_files(stream_exports(spark, args.inbox), warehouse, args.every).awaitTermination()
+    return warehouse.read(LOAD_LEDGER)
+
+
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the fact table from the raw one, and show the quality report."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -107,6 +115,9 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, "exports", "warehouse").add_argument(
         "--strict", action="store_true", help="store nothing if any record is broken"
     )
+    command("ingest", _ingest, "inbox", "warehouse").add_argument(
+        "--every", help="keep running and look for files at this interval, such as '5 minutes'"
+    )
     command("clean", _clean, "warehouse").add_argument(
         "--strict", action="store_true", help="publish nothing if any value or id is bad"
     )

@@ -8,26 +8,12 @@ decides what is well-formed and the reader sees only that.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladinglab.functions.expressions import full_match, literal
+from ladinglab.functions import csv_grammar as grammar
 from ladinglab.schema import LINE_COLUMNS, RAW_SCHEMA
 
-# Possessive throughout, so that matching takes linear time and no stack, however long the text.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?>{_QUOTED}|[^",\r\n]*+)'
-_ANY_FIELDS = rf"{_FIELD}(?:,{_FIELD})*+"
-_OTHER_FIELDS = rf"(?:,{_FIELD}){{{len(LINE_COLUMNS) - 1}}}+"
-_INTEGER = r" *+[+-]?\d++ *+"
-
-COMPLETE_RECORD = _FIELD + _OTHER_FIELDS
-_RECORD_WITH_ID = rf'(?:{_INTEGER}|"{_INTEGER}")?{_OTHER_FIELDS}'
-
-_ID = """try_cast(replace(substring_index(record_text, ',', 1), '"') AS bigint)"""
-_IS_HEADER = "(record_no = 1)"
-_IS_LOADABLE = (
-    f"({full_match('record_text', _RECORD_WITH_ID)}"
-    f" AND (startswith(record_text, ',') OR {_ID} IS NOT NULL))"
-)
+IS_HEADER = "(record_no = 1)"
 
+_IS_LOADABLE = grammar.is_loadable("record_text")
 _READER_OPTIONS = {
     "escape": '"',
     # Unless this is set too, the reader takes NUL characters in quoted fields for escapes.
@@ -46,25 +32,25 @@ def loadable_rows(records: DataFrame) -> DataFrame:
     # The id is read apart, since the reader takes no padding around a number.
     all_text = RAW_SCHEMA.replace("id bigint", "id string", 1)
     return (
-        records.where(f"NOT {_IS_HEADER} AND {_IS_LOADABLE}")
+        records.where(f"NOT {IS_HEADER} AND {_IS_LOADABLE}")
         .withColumn("fields", F.from_csv("record_text", all_text, _READER_OPTIONS))
         .selectExpr(
-            *_place(records), f"{_ID} AS id", *(f"fields.{name}" for name in LINE_COLUMNS[1:])
+            *_place(records),
+            f"{grammar.line_id('record_text')} AS id",
+            *(f"fields.{name}" for name in LINE_COLUMNS[1:]),
         )
     )
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records that cannot be loaded, with their `reason` and, if countable, `field_count`."""
-    separators = f"regexp_count(regexp_replace(record_text, {literal(_QUOTED)}, ''), ',')"
-    field_count = f"if({full_match('record_text', _ANY_FIELDS)}, {separators} + 1, NULL)"
     reason = f"""CASE
         WHEN field_count IS NULL THEN 'bad_quoting'
         WHEN field_count != {len(LINE_COLUMNS)} THEN 'field_count'
         ELSE 'bad_id'
     END"""
     return (
-        records.where(f"NOT {_IS_HEADER} AND NOT {_IS_LOADABLE}")
-        .selectExpr("*", f"{field_count} AS field_count")
+        records.where(f"NOT {IS_HEADER} AND NOT {_IS_LOADABLE}")
+        .selectExpr("*", f"{grammar.field_count('record_text')} AS field_count")
         .selectExpr(*_place(records), f"{reason} AS reason", "field_count", "record_text")
     )

@@ -116,10 +116,9 @@ def mode_switch_savings(facts: DataFrame, min_lines: int = 10) -> DataFrame:
         .join(rates, list(route))
         .selectExpr("country", "shipment_mode AS alternative", "p90_days", "rate")
     )
-    # There are at most two options per country.
     return (
         billed.where(F.col("shipment_mode").isin(*AIR_MODES))
-        .join(F.broadcast(options), "country")
+        .join(materialize(options), "country")
         .where("planned_lead_time_days >= p90_days")
         .groupBy(*route, "alternative")
         .agg(

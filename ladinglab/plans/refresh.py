@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ladinglab.operators.reshaping import side_by_side
+from ladinglab.plans import tables
 from ladinglab.plans.loading import load_raw
 from ladinglab.plans.rebuild import rebuild_facts
 from ladinglab.plans.reporting import summarize_views
@@ -19,12 +20,15 @@ def full_refresh(exports: str, warehouse: Warehouse, run_id: str | None = None)
     """
     spark = warehouse.spark
     run = warehouse.for_run(run_id or fingerprint(spark, exports))
-    load = load_raw(read_exports(spark, exports), run)
-    rebuild = rebuild_facts(load.raw, run)
+    if run.has_written(tables.RAW) and run.has_written(tables.CSV_REJECTS):
+        raw, rejects = run.read(tables.RAW), run.read(tables.CSV_REJECTS)
+    else:
+        raw, rejects, *_ = load_raw(read_exports(spark, exports), run)
+    rebuild = rebuild_facts(raw, run)
     publish_views(rebuild.facts)
     summary = side_by_side(
-        load.raw.selectExpr("count(*) AS loaded_rows"),
-        load.rejects.selectExpr("count(*) AS rejected_records"),
+        raw.selectExpr("count(*) AS loaded_rows"),
+        rejects.selectExpr("count(*) AS rejected_records"),
         rebuild.facts.selectExpr("count(*) AS clean_rows"),
         rebuild.key_violations.selectExpr("coalesce(sum(row_count), 0) AS bad_key_rows"),
         summarize_views(spark),

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladinglab.functions.expressions import full_match, named
-from ladinglab.operators.csv_records import COMPLETE_RECORD
+from ladinglab.functions.csv_grammar import is_complete_line
+from ladinglab.functions.expressions import named
 from ladinglab.schema import INPUT_SCHEMAS
-from ladinglab.sources.tables import BATCH_BYTES
+from ladinglab.sources.scratch import materialize
+from ladinglab.sources.tables import file_stream
 
 _SPLIT = ("file_name", "split_start")
-_LINES_OF_SPLIT = "PARTITION BY file_name, split_start ORDER BY position ROWS UNBOUNDED PRECEDING"
+_LINES_OF_SPLIT = "PARTITION BY file_name, split_start ORDER BY position"
 _SPLITS_OF_FILE = "PARTITION BY file_name ORDER BY split_start"
 
 
@@ -19,10 +20,9 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     return records_from_lines(file_lines(spark.read.text(path, lineSep="\n")))
 
 
-def stream_exports(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def stream_exports(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """The `file_lines` of the CSV files that arrive in a folder. A batch holds whole files."""
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    return file_lines(reader.text(folder, lineSep="\n"))
+    return file_lines(file_stream(spark, batch_bytes).text(folder, lineSep="\n"))
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -42,71 +42,19 @@ def file_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def _with_quote_state(rows: DataFrame, window: str) -> DataFrame:
-    """Whether a quote is `open` after each row, counting `quotes` since the last `reset`.
-
-    `anchored` says that there was a reset, so that the state does not depend on what came before
-    the window. A reset row's own `quotes` are those after the reset.
-    """
-    at_last_reset = f"max(if(reset, seen - quotes, NULL)) OVER ({window})"
-    return (
-        rows.selectExpr("*", f"sum(quotes) OVER ({window}) AS seen")
-        .selectExpr(
-            "*",
-            f"(seen - coalesce({at_last_reset}, 0)) % 2 = 1 AS open",
-            f"{at_last_reset} IS NOT NULL AS anchored",
-        )
-        .drop("seen", "quotes", "reset")
-    )
-
-
 def records_from_lines(lines: DataFrame) -> DataFrame:
     """Join `file_lines` into records: a record goes on while a quoted field is open.
 
     Spark's `multiLine` option reads each file in one task. Here files stay splittable: every split
-    is scanned on its own, and one summary row per split settles whether it began inside a quote
+    is scanned once, alone, and one summary row per split settles whether it began inside a quote
     and how many records lie before it.
 
     A line that is a complete record by itself always is one. So a record that was cut off inside
     a quote does not swallow the rest of its file.
     """
-    # Only the order of the positions within a split is used, and a retried task repeats that.
-    scanned = _with_quote_state(
-        lines.selectExpr(
-            "*",
-            "monotonically_increasing_id() AS position",
-            """octet_length(line) - octet_length(replace(line, '"')) AS quotes""",
-            full_match("line", COMPLETE_RECORD + r"\r?") + " AS complete",
-        ).selectExpr("*", "complete AS reset"),
-        _LINES_OF_SPLIT,
-    )
-    previous = "OVER (PARTITION BY file_name, split_start ORDER BY position)"
-    scanned = scanned.selectExpr(
-        "*",
-        f"complete OR NOT lag(open, 1, false) {previous} AS starts_if_closed",
-    ).selectExpr("*", "starts_if_closed = anchored AS starts_if_open")
-
-    splits = _with_quote_state(
-        scanned.groupBy(*_SPLIT).agg(
-            *named(
-                quotes="int(max_by(open, position))",
-                reset="bool_or(anchored)",
-                if_closed="count_if(starts_if_closed)",
-                if_open="count_if(starts_if_open)",
-            )
-        ),
-        _SPLITS_OF_FILE,
-    )
-    offsets = (
-        splits.selectExpr("*", f"lag(open, 1, false) OVER ({_SPLITS_OF_FILE}) AS begins_open")
-        .selectExpr("*", "if(begins_open, if_open, if_closed) AS records")
-        .selectExpr(
-            *_SPLIT, "begins_open", f"sum(records) OVER ({_SPLITS_OF_FILE}) - records AS earlier"
-        )
-    )
-    starts = "if(begins_open, starts_if_open, starts_if_closed)"
-    numbered = scanned.join(offsets, list(_SPLIT)).selectExpr(
-        "*", f"int(earlier + count_if({starts}) OVER ({_LINES_OF_SPLIT})) AS record_no"
+    scanned = materialize(_scan_splits(lines))
+    numbered = scanned.join(materialize(_split_offsets(scanned)), list(_SPLIT)).selectExpr(
+        "*", "int(earlier_records + if(begins_open, no_if_open, no_if_closed)) AS record_no"
     )
 
     whole = numbered.where("complete").selectExpr("file_name", "record_no", "line AS text")
@@ -120,3 +68,61 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     return whole.union(joined).selectExpr(
         "file_name", "record_no", f"{without_line_end} AS record_text"
     )
+
+
+def _scan_splits(lines: DataFrame) -> DataFrame:
+    """Each line's record number within its split, if that began inside a quote and if not."""
+    # Only the order of the positions within a split is used, and a retried task repeats that.
+    counted = lines.selectExpr(
+        "*",
+        "monotonically_increasing_id() AS position",
+        """octet_length(line) - octet_length(replace(line, '"')) AS quotes""",
+        f"{is_complete_line('line')} AS complete",
+    )
+    was_open = f"lag(open, 1, false) OVER ({_LINES_OF_SPLIT})"
+    # Up to its first complete line, a split that began inside a quote has the opposite states.
+    return (
+        _with_quote_state(counted, "complete", _LINES_OF_SPLIT)
+        .selectExpr("*", f"complete OR NOT {was_open} AS starts")
+        .selectExpr(
+            "* EXCEPT (quotes, seen, anchored, starts)",
+            f"count_if(starts) OVER ({_LINES_OF_SPLIT}) AS no_if_closed",
+            f"count_if(if(anchored, starts, NOT starts)) OVER ({_LINES_OF_SPLIT}) AS no_if_open",
+        )
+    )
+
+
+def _split_offsets(scanned: DataFrame) -> DataFrame:
+    """Per split, whether it `begins_open` and the number of `earlier_records` in its file."""
+    splits = scanned.groupBy(*_SPLIT).agg(
+        *named(
+            quotes="int(max_by(open, position))",
+            has_complete_line="bool_or(complete)",
+            if_closed="max(no_if_closed)",
+            if_open="max(no_if_open)",
+        )
+    )
+    return (
+        _with_quote_state(splits, "has_complete_line", _SPLITS_OF_FILE)
+        .selectExpr("*", f"lag(open, 1, false) OVER ({_SPLITS_OF_FILE}) AS begins_open")
+        .selectExpr("*", "if(begins_open, if_open, if_closed) AS records")
+        .selectExpr(
+            *_SPLIT,
+            "begins_open",
+            f"sum(records) OVER ({_SPLITS_OF_FILE}) - records AS earlier_records",
+        )
+    )
+
+
+def _with_quote_state(rows: DataFrame, reset: str, window: str) -> DataFrame:
+    """Whether a quote is `open` after each row, counting `quotes` from the last `reset` row on.
+
+    `anchored` says that there was a reset, so that the state does not depend on what came before
+    the window.
+    """
+    before_reset = f"max(if({reset}, seen - quotes, NULL)) OVER ({window})"
+    return rows.selectExpr("*", f"sum(quotes) OVER ({window}) AS seen").selectExpr(
+        "*",
+        f"(seen - coalesce({before_reset}, 0)) % 2 = 1 AS open",
+        f"{before_reset} IS NOT NULL AS anchored",
+    )

@@ -1,14 +1,10 @@
 """The input tables, each a Parquet file or folder named `<table>.parquet` in one data folder."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from ladinglab.schema import INPUT_SCHEMAS
 
-# How much input a micro-batch takes at most, so that a backlog is worked off in even steps.
-BATCH_BYTES = 64 * 2**30
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the input table `name` lies."""
@@ -20,14 +16,19 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader whose micro-batches take `batch_bytes` of files, or else all that have arrived.
+
+    Jobs that look back at stored rows do so once per batch, so a backlog is cheapest in one.
+    """
+    reader = spark.readStream
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+
+
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
 ) -> DataFrame:
     """Read an input table as a stream of its files, oldest first, with its declared schema."""
     # The file source takes a folder or a glob, never a plain file; a glob covers both layouts.
-    glob = re.sub(r"[^/]+\Z", r"{\g<0>}", table_path(data_dir, name))
-    return (
-        spark.readStream.schema(INPUT_SCHEMAS[name])
-        .option("maxBytesPerTrigger", batch_bytes)
-        .parquet(glob)
-    )
+    glob = table_path(data_dir, "{" + name + "}")
+    return file_stream(spark, batch_bytes).schema(INPUT_SCHEMAS[name]).parquet(glob)

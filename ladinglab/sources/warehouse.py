@@ -63,7 +63,11 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether any write of the table was finished."""
-        return bool(self._live(self._writes(table)))
+        return any(map(self._is_finished, reversed(self._writes(table))))
+
+    def has_written(self, table: str) -> bool:
+        """Whether the table's last finished write belongs to this run."""
+        return self._own_write(self._writes(table)) is not None
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold the table's current rows, for tools that read Parquet."""
@@ -123,11 +127,14 @@ class Warehouse:
         self, table: str, rows: DataFrame, kind: str, check: Check | None = None
     ) -> DataFrame:
         writes = self._writes(table)
-        latest = next(filter(self._is_finished, reversed(writes)), None)
-        if self.run_id and latest and latest.run_id == self.run_id:
-            return self.spark.read.schema(rows.schema).parquet(latest.path)
+        if done := self._own_write(writes):
+            return self.spark.read.schema(rows.schema).parquet(done.path)
         return self._store(rows, self._next_path(table, writes, kind, self.run_id), check)
 
+    def _own_write(self, writes: list[_Write]) -> _Write | None:
+        latest = next(filter(self._is_finished, reversed(writes)), None)
+        return latest if latest and self.run_id and latest.run_id == self.run_id else None
+
     def _next_path(self, table: str, writes: list[_Write], kind: str, run_id: str) -> str:
         number = writes[-1].number + 1 if writes else 1
         return f"{self.root}/{table}/{number:06}-{kind}-{run_id}"

@@ -104,5 +104,6 @@ def track_weekly_lateness(
             f"if({m.IS_LATE}, {m.DELAY_DAYS}, NULL) AS max_days_late",
         )
         accumulate(run, WEEKLY_LATENESS, figures, _merge_weeks)
+        compact(run, COUNTED_DELIVERIES)
 
     return start_job("weekly_lateness", records.where(IS_USABLE_DELIVERY), warehouse, count, every)
