@@ -17,6 +17,11 @@ ANSWERS = "answers"
 # An answer rests on this many leading rows; the whole result stays in `statement_results`.
 SUMMARY_ROWS = 20
 NO_RESULTS = "No results found for that question."
+_LEAD_IN = f"""CASE
+    WHEN row_count = 1 THEN ''
+    WHEN row_count <= {SUMMARY_ROWS} THEN row_count || ' rows: '
+    ELSE 'The first {SUMMARY_ROWS} of ' || row_count || ' rows: '
+END"""
 
 SQL_PROMPT = (
     "These tables describe shipments:\n%s\n\n"
@@ -46,18 +51,19 @@ def answer_questions(
         questions = _with_reply(questions.drop("sql_text"), model, "sql_text", sql_prompt)
 
     run = run_screened_queries(questions, sandbox, warehouse)
-    leading_rows = (
+    leading_rows = materialize(
         top_per_group(run.results, ["statement_id"], ["position"], SUMMARY_ROWS)
         .groupBy("statement_id")
         .agg(*named(first_rows="sort_array(collect_list((rank, row))).row"))
+        .selectExpr("*", f"{_in_words('first_rows')} AS rows_in_words")
     )
-    answered = run.outcomes.join(materialize(leading_rows), "statement_id", "left")
+    answered = run.outcomes.join(leading_rows, "statement_id", "left")
 
     if model:
         prompt = F.format_string(SUMMARY_PROMPT, F.array_join("first_rows", "\n"), "question")
         answered = _with_reply(answered, model, "summary", F.when(F.col("row_count") > 0, prompt))
     else:
-        answered = answered.selectExpr("*", f"{_plain_summary()} AS summary")
+        answered = answered.selectExpr("*", f"{_LEAD_IN} || rows_in_words AS summary")
     answer = f"""CASE
         WHEN status != 'succeeded' THEN detail
         WHEN row_count = 0 THEN {literal(NO_RESULTS)}
@@ -77,13 +83,8 @@ def _with_reply(df: DataFrame, model: LanguageModel, name: str, prompt: Column)
     return keyed.join(materialize(replies), "prompt_id", "left").drop("prompt_id")
 
 
-def _plain_summary() -> str:
+def _in_words(json_rows: str) -> str:
     cells = "map_entries(from_json(row, 'map<string, string>'))"
     cell = "cell.key || ' = ' || coalesce(cell.value, 'unknown')"
-    rows = f"transform(first_rows, row -> array_join(transform({cells}, cell -> {cell}), ', '))"
-    lead_in = f"""CASE
-        WHEN row_count = 1 THEN ''
-        WHEN row_count <= {SUMMARY_ROWS} THEN row_count || ' rows: '
-        ELSE 'The first {SUMMARY_ROWS} of ' || row_count || ' rows: '
-    END"""
-    return f"{lead_in} || array_join({rows}, '; ')"
+    row = f"array_join(transform({cells}, cell -> {cell}), ', ')"
+    return f"array_join(transform({json_rows}, row -> {row}), '; ')"

@@ -10,7 +10,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from ladinglab.assistant.sandbox import admit, bring_into, with_nulls_highest
+from ladinglab.assistant.dialect import to_spark_sql
+from ladinglab.assistant.sandbox import admit, bring_into
 from ladinglab.assistant.shapes import answer_together, as_json, with_shapes
 from ladinglab.concurrency import map_concurrently
 from ladinglab.functions.expressions import literal, named
@@ -104,7 +105,8 @@ class _Runner:
     def _run_shape(self, shape: Row) -> dict | None:
         asked = self._statements.where(f"shape_id = {literal(shape.shape_id)}")
         try:
-            rows = answer_together(asked, shape.shape, self._sandbox.sql(shape.sample).columns)
+            columns = self._sandbox.sql(to_spark_sql(shape.sample)).columns
+            rows = answer_together(asked, shape.shape, columns)
             if rows is None:
                 return None
             self._store(rows)
@@ -115,7 +117,7 @@ class _Runner:
 
     def _run_single(self, asked: Row) -> dict | None:
         try:
-            result = self._sandbox.sql(with_nulls_highest(asked.statement))
+            result = self._sandbox.sql(to_spark_sql(asked.statement))
             self._store(
                 result.selectExpr(
                     literal(asked.statement_id), "monotonically_increasing_id()", as_json("*")

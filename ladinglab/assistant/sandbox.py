@@ -1,14 +1,14 @@
 """A Spark session for untrusted SELECT statements, and running a single one in it."""
 
-import re
 import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ladinglab.assistant.dialect import to_spark_sql
 from ladinglab.errors import RejectedStatementError
 from ladinglab.functions.expressions import literal
-from ladinglab.functions.screening import strip_space
+from ladinglab.functions.screening import could_run_code, strip_space
 from ladinglab.operators.screening import screen_queries
 from ladinglab.plans.tables import FACTS
 from ladinglab.plans.views import VIEWS, publish_views
@@ -25,17 +25,6 @@ SETTINGS = {
 
 RUNS_CODE = "Rejected: query could run code outside SQL."
 
-# In Spark a SELECT can call Java methods, also under a computed name, and pipe rows through a
-# shell command (`USING 'script'`). The read-only rules know nothing of either.
-_CODE_CALL = r"(?i)\b(?:(?:try_)?reflect|java_method|identifier)\b|(?<![a-z_])using\b(?!\s*+\()"
-
-# A last ORDER BY clause whose terms are column names or numbers.
-FINAL_ORDER = re.compile(
-    r"\bORDER\s+BY\s+(?P<terms>\w+(?:\s+(?:ASC|DESC))?(?:\s*,\s*\w+(?:\s+(?:ASC|DESC))?)*)"
-    r"(?P<limit>\s+LIMIT\s+\d+)?\Z",
-    re.IGNORECASE,
-)
-
 
 def open_sandbox(facts: DataFrame) -> SparkSession:
     """A session on the same cluster whose only views are the fact table and the KPI views.
@@ -73,7 +62,7 @@ def describe_schema(sandbox: SparkSession) -> str:
 
 def admit(log: DataFrame) -> DataFrame:
     """`screen_queries`, tightened for running on Spark, with final semicolons removed."""
-    runs_code = f"(valid AND statement RLIKE {literal(_CODE_CALL)})"
+    runs_code = f"(valid AND {could_run_code('upper(statement)')})"
     bare_statement = strip_space("trim(TRAILING ';' FROM statement)")
     return screen_queries(log).selectExpr(
         *log.columns,
@@ -83,27 +72,6 @@ def admit(log: DataFrame) -> DataFrame:
     )
 
 
-def sort_terms(order: re.Match) -> list[tuple[str, str]]:
-    """The keys of a `FINAL_ORDER` match, each with a direction that treats null as highest."""
-    terms = (term.split() for term in order["terms"].split(","))
-    return [
-        (key, "DESC NULLS FIRST" if "DESC" in map(str.upper, rest) else "ASC NULLS LAST")
-        for key, *rest in terms
-    ]
-
-
-def with_nulls_highest(statement: str) -> str:
-    """Make a final ORDER BY sort nulls as PostgreSQL does, which is the opposite of Spark.
-
-    Otherwise a question for the lowest rate would be answered with a vendor that has none.
-    """
-
-    def explicit(order: re.Match) -> str:
-        return f"ORDER BY {', '.join(map(' '.join, sort_terms(order)))}{order['limit'] or ''}"
-
-    return FINAL_ORDER.sub(explicit, statement)
-
-
 def adhoc_query(
     sandbox: SparkSession, sql: str, args: Mapping[str, object] | None = None
 ) -> DataFrame:
@@ -111,4 +79,4 @@ def adhoc_query(
     verdict = admit(sandbox.sql(f"VALUES ({literal(sql)}) AS asked(sql_text)")).first()
     if not verdict.valid:
         raise RejectedStatementError(verdict.reason)
-    return sandbox.sql(with_nulls_highest(verdict.statement), args)
+    return sandbox.sql(to_spark_sql(verdict.statement), args)

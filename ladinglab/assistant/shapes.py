@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladinglab.assistant.sandbox import FINAL_ORDER, sort_terms, with_nulls_highest
+from ladinglab.assistant.dialect import FINAL_ORDER, sort_terms, to_spark_sql
 from ladinglab.schema import TEXT_COLUMNS
 
 _UP_TO_WHERE = r"(?i)\A(?:'[^']*+'|(?!\sWHERE\s)[^'])*+"
@@ -119,7 +119,7 @@ def answer_together(asked: DataFrame, shape: str, columns: Sequence[str]) -> Dat
         ),
     )
     places = itertools.count()
-    bound = _MARKER.sub(lambda _: f"(_arg{next(places)})", with_nulls_highest(shape))
+    bound = _MARKER.sub(lambda _: f"(_arg{next(places)})", to_spark_sql(shape))
     head = re.match(_UP_TO_WHERE, bound, re.ASCII)[0]
     conditions = bound[len(head) + len(" WHERE") :]
     rows = asked.sparkSession.sql(

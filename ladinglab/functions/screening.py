@@ -19,6 +19,9 @@ BLOCKED = (
     "/*",
 )
 
+# Spark functions through which a statement can reach arbitrary code.
+CODE_FUNCTIONS = ("REFLECT", "TRY_REFLECT", "JAVA_METHOD", "IDENTIFIER")
+
 # The verdicts as users see them.
 ACCEPTED = "OK"
 NOT_A_SELECT = "Rejected: query does not start with SELECT."
@@ -57,6 +60,23 @@ def verdict(upper_statement: str) -> str:
     return f"CASE {cases} ELSE {literal(ACCEPTED)} END"
 
 
+def _occurs(text: str, word: str, context: str) -> str:
+    # The plain search spares most texts the far slower pattern.
+    return f"(contains({text}, '{word}') AND {text} RLIKE {literal(context % word)})"
+
+
 def has_word(upper_statement: str, word: str) -> str:
     """Whether `word` stands alone somewhere, rather than inside a name like `CREATED_AT`."""
-    return f"({upper_statement} RLIKE '(?<![A-Za-z0-9_]){word}(?![A-Za-z0-9_])')"
+    return _occurs(upper_statement, word, r"(?<!\w)%s(?!\w)")
+
+
+def could_run_code(upper_statement: str) -> str:
+    """Whether a SELECT might do what Spark allows and the read-only rules know nothing of.
+
+    That is to call a Java method, also under a computed name, or to pipe rows through a shell
+    command with `USING 'script'`. The `USING (...)` of a join is harmless.
+    """
+    calls = [has_word(upper_statement, function) for function in CODE_FUNCTIONS]
+    # A keyword needs no space after a number, not even after one with a suffix such as `1L`.
+    script = _occurs(upper_statement, "USING", r"(?:\W|[\d.][A-Z]{0,2})%s(?!\w|\s*+\()")
+    return f"({' OR '.join([*calls, script])})"

@@ -69,6 +69,7 @@ def test_the_first_broken_rule_is_the_reason(spark):
         "SELECT `java_method`('java.lang.Math', 'abs', -1)",
         "SELECT IDENTIFIER('ref' || 'lect')('java.lang.Math', 'abs', -1)",
         "SELECT TRANSFORM(id) USING -- (\n 'cat' FROM shipment_facts",
+        "SELECT * FROM (FROM shipment_facts MAP 1Lusing 'cat')",
     ],
 )
 def test_a_select_that_could_run_code_is_refused(sandbox, statement):
@@ -90,6 +91,13 @@ def test_names_and_nulls_follow_the_dialect_that_models_write(sandbox):
     assert rows_of(adhoc_query(sandbox, statement + " desc LIMIT 2")) == [(None,), (2,)]
 
 
+def test_casts_follow_the_dialect_that_models_write(sandbox):
+    statement = """
+        SELECT round(0.126::NUMERIC, 2)::float, CAST(id AS TEXT), 1.5::numeric(2, 0), 'a::text'
+        FROM clean_shipment_pricing JOIN shipment_facts USING (id) WHERE id = 7"""
+    assert rows_of(adhoc_query(sandbox, statement)) == [(0.13, "7", 2, "a::text")]
+
+
 def test_only_plain_lookups_share_a_shape(spark):
     shared = {
         "SELECT 'a = 1' FROM t WHERE a = 'it''s' AND b>=2 LIMIT 5": (
