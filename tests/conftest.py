@@ -8,16 +8,20 @@ from ladinglab.session import build_session
 from ladinglab.sources.warehouse import Warehouse
 from tests import builders
 
+# The tests spend their time planning and compiling, not on rows. These settings cut that down.
+FOR_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
+            **FOR_TINY_JOBS,
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Hundreds of tiny jobs finish sooner without the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that every test also shows that the time zone does not matter.
             "spark.sql.session.timeZone": "Pacific/Auckland",

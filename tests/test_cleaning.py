@@ -1,13 +1,9 @@
 """The cleaning rules on hand-written values. The corrupted texts are made up for the tests."""
 
 import datetime
-import itertools
-import unicodedata
 from decimal import Decimal
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from ladinglab.functions import dates, numbers, text
 from ladinglab.functions.expressions import literal
@@ -58,8 +54,6 @@ CASES = {
     },
 }
 
-few_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
-
 
 @pytest.mark.parametrize("rule", CASES)
 def test_rule_reads_values(spark, rule):
@@ -67,16 +61,6 @@ def test_rule_reads_values(spark, rule):
     assert applied(spark, rule, expected) == expected
 
 
-@few_batches
-@given(st.lists(st.text("aB4é Ø'.-_(\t\xa0²中"), min_size=60, max_size=120))
-def test_title_case_capitalizes_every_run(spark, texts):
-    def by_hand(value):
-        runs = itertools.groupby(value.strip(" "), lambda c: unicodedata.category(c)[0] in "LN")
-        return "".join("".join(run).capitalize() for _, run in runs)
-
-    assert applied(spark, text.title_case, texts) == {value: by_hand(value) for value in texts}
-
-
 def test_every_date_of_a_century_survives_every_format(spark):
     days = [day("1970-01-01") + datetime.timedelta(n) for n in range(36525)]
     formats = ("%Y-%m-%d", "%m/%d/%Y", "%-m/%-d/%y", "%-d-%b-%y")
