@@ -62,9 +62,8 @@ def kept_lines(raw: DataFrame) -> DataFrame:
 
 def standardize(raw: DataFrame) -> DataFrame:
     """Apply the cleaning rule of each line column in `raw`; unreadable values become null."""
-    return raw.selectExpr(
-        *(f"{RULES[name](name)} AS {name}" if name in RULES else name for name in raw.columns)
-    )
+    cleaned = {name: f"{rule(name)} AS {name}" for name, rule in RULES.items()}
+    return raw.selectExpr(*(cleaned.get(name, f"`{name}`") for name in raw.columns))
 
 
 def with_derived(lines: DataFrame) -> DataFrame:

@@ -26,8 +26,9 @@ def vendor_name_clusters(facts: DataFrame) -> DataFrame:
     names = materialize(
         facts.where("vendor IS NOT NULL").groupBy("vendor").agg(*named(lines="count(*)"))
     )
-    # A name yields dozens of patterns, so the names are spread wider than their size would ask.
-    patterns = (
+    # A name yields dozens of patterns, which Spark's size estimates do not foresee. So the names
+    # are spread by hand, and the patterns are written lest they be taken for small and broadcast.
+    patterns = materialize(
         names.repartition(facts.sparkSession.sparkContext.defaultParallelism, "vendor")
         .selectExpr("vendor AS node", f"{name_form('vendor')} AS form")
         .where("form != ''")
@@ -46,14 +47,14 @@ def vendor_name_clusters(facts: DataFrame) -> DataFrame:
 
 
 def with_canonical_vendors(facts: DataFrame) -> DataFrame:
-    """`facts` with each vendor under its cluster's name, and the stored name as `spelling`."""
-    # Only names that change are looked up, which keeps the lookup small enough to broadcast longer.
-    corrections = vendor_name_clusters(facts).where("vendor != canonical_vendor")
-    return (
-        facts.join(materialize(corrections.select("vendor", "canonical_vendor")), "vendor", "left")
-        .withColumnRenamed("vendor", "spelling")
-        .selectExpr("*", "coalesce(canonical_vendor, spelling) AS vendor")
-        .drop("canonical_vendor")
+    """`facts` with each vendor under its cluster's name, and that one's number of `spellings`."""
+    # Names without a look-alike are left out, which keeps the lookup small.
+    clustered = vendor_name_clusters(facts).where("cluster_names > 1")
+    lookup = materialize(clustered.select("vendor", "canonical_vendor", "cluster_names"))
+    return facts.join(lookup, "vendor", "left").selectExpr(
+        "* EXCEPT (vendor, canonical_vendor, cluster_names)",
+        "coalesce(canonical_vendor, vendor) AS vendor",
+        "coalesce(cluster_names, int(vendor IS NOT NULL)) AS spellings",
     )
 
 

@@ -88,4 +88,4 @@ def refresh_monthly_trend(
     )
     # Written last: until the trend is stored, a rerun must still see where lines were counted.
     warehouse.replace(TREND_REVISIONS, winners)
-    return refreshed
+    return refreshed.orderBy("order_month")

@@ -97,7 +97,7 @@ FROM {duck.typed(f"(SELECT *, vendor AS spelling FROM {duck.KEPT})")} GROUP BY A
 
 def merged_vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard with misspelled vendors counted under their most used name."""
-    scorecard = kpis.vendor_scorecard.with_measures(spellings="count(DISTINCT spelling)")
+    scorecard = kpis.vendor_scorecard.with_measures(spellings="max(spellings)")
     return scorecard(linking.with_canonical_vendors(read_facts(spark, data_dir)))
 
 

@@ -5,12 +5,17 @@ import re
 import pytest
 
 from ladinglab.operators import linking, pricing, quality
+from ladinglab.operators.kpis import vendor_scorecard
 from ladinglab.queries import cleaning, delays, kpis, loading, profiling, reports, spend, updates
 from ladinglab.queries.inputs import read_facts, read_raw
 from ladinglab.schema import DUPLICATE_KEY
 from tests.compare import plan_of
 
 
+def merged_scorecard(facts):
+    return vendor_scorecard(linking.with_canonical_vendors(facts))
+
+
 def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -86,6 +91,7 @@ def test_a_top_list_is_not_a_global_sort(spark, small_dir):
         (quality.duplicate_audit, read_raw, DUPLICATE_KEY),
         (pricing.price_outlier_lines, read_facts, ["item_description"]),
         (linking.consignment_freight, read_facts, ["po_so_number"]),
+        (merged_scorecard, read_facts, ["vendor"]),
     ],
 )
 def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(
