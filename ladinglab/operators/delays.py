@@ -10,6 +10,7 @@ from ladinglab.functions import measures as m
 from ladinglab.functions.dates import month_number, month_start
 from ladinglab.functions.expressions import named
 from ladinglab.schema import LANE
+from ladinglab.sources.scratch import materialize
 
 # The share of all late lines that the core lanes account for.
 CORE_PCT = 80
@@ -51,7 +52,7 @@ def late_concentration(facts: DataFrame, core_pct: int = CORE_PCT) -> DataFrame:
     instead of the lanes. N late lines have at most sqrt(2N) distinct counts, 1.5 million for a
     trillion lines, which bounds both the window and the broadcast.
     """
-    lanes = lane_outcomes(facts).where("late_shipments > 0")
+    lanes = materialize(lane_outcomes(facts).where("late_shipments > 0"))
     reached = "sum(lines) OVER (ORDER BY late_shipments DESC)"
     places = (
         lanes.groupBy("late_shipments")

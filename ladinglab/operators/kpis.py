@@ -38,19 +38,22 @@ class Kpi:
     where: str = "true"
     highest_first: str | None = None
 
-    def sql(self, table: str) -> str:
+    def sql(self, table: str, ordered: bool = True) -> str:
         """The KPI as a SELECT over the named fact table."""
         columns = ", ".join(f"{sql} AS {name}" for name, sql in (self.keys | self.measures).items())
+        select = f"SELECT {columns} FROM {table} WHERE {self.where} GROUP BY ALL"
+        if not (ordered and self.keys):
+            return select
         # Breaking ties by the keys fixes the order, and lets the sort spread over many tasks even
         # when most groups have the same figure.
         order = [f"{name} NULLS LAST" for name in self.keys]
         if self.highest_first:
             order.insert(0, f"{self.highest_first} DESC NULLS FIRST")
-        order_by = f" ORDER BY {', '.join(order)}" if order else ""
-        return f"SELECT {columns} FROM {table} WHERE {self.where} GROUP BY ALL{order_by}"
+        return f"{select} ORDER BY {', '.join(order)}"
 
-    def __call__(self, facts: DataFrame) -> DataFrame:
-        return facts.sparkSession.sql(self.sql("{facts}"), facts=facts)
+    def __call__(self, facts: DataFrame, ordered: bool = True) -> DataFrame:
+        """The KPI of `facts`. A caller that ranks the rows itself can do without the sort."""
+        return facts.sparkSession.sql(self.sql("{facts}", ordered), facts=facts)
 
     def with_measures(self, **measures: str) -> "Kpi":
         """The same KPI with further measures, computed in the same pass."""

@@ -12,7 +12,8 @@ from ladinglab.queries.inputs import open_warehouse, read_facts
 
 def country_otd_vs_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries ranked by on-time rate, against the average country."""
-    return reports.country_otd_vs_average(kpis.otd_by_country(read_facts(spark, data_dir)))
+    rates = kpis.otd_by_country(read_facts(spark, data_dir), ordered=False)
+    return reports.country_otd_vs_average(rates)
 
 
 COUNTRY_OTD_VS_AVERAGE_SQL = f"""
@@ -26,7 +27,8 @@ def mode_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipment modes ranked by punctuality, by lead time and by freight share."""
     facts = read_facts(spark, data_dir)
     return reports.mode_rankings(
-        kpis.otd_by_shipment_mode(facts), kpis.freight_efficiency_by_mode(facts)
+        kpis.otd_by_shipment_mode(facts, ordered=False),
+        kpis.freight_efficiency_by_mode(facts, ordered=False),
     )
 
 
@@ -97,7 +99,7 @@ FROM {_GROUP_SPEND}"""
 
 def spend_by_country_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of country and product group, ranked by spend."""
-    spend = kpis.spend_by_product_country(read_facts(spark, data_dir))
+    spend = kpis.spend_by_product_country(read_facts(spark, data_dir), ordered=False)
     return reports.spend_by_country_product(spend)
 
 
@@ -153,7 +155,9 @@ def kpi_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors with 10 lines or more, countries with 50 or more, and the 20 worst lanes."""
     facts = read_facts(spark, data_dir)
     return reports.kpi_thresholds(
-        kpis.vendor_scorecard(facts), kpis.otd_by_country(facts), kpis.late_shipment_drivers(facts)
+        kpis.vendor_scorecard(facts, ordered=False),
+        kpis.otd_by_country(facts, ordered=False),
+        kpis.late_shipment_drivers(facts, ordered=False),
     )
 
 

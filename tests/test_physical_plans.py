@@ -81,6 +81,19 @@ def test_copies_are_dropped_before_the_shuffle(spark, small_dir):
     assert found.index("WindowGroupLimit") < found.index("Exchange")
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.country_otd_vs_average,
+        reports.mode_rankings,
+        reports.spend_by_country_product,
+        reports.kpi_thresholds,
+    ],
+)
+def test_a_report_does_not_pay_for_the_order_of_the_kpis_it_reads(spark, small_dir, query):
+    assert "rangepartitioning" not in plan_of(query(spark, small_dir))
+
+
 def test_a_top_list_is_not_a_global_sort(spark, small_dir):
     assert "TakeOrderedAndProject" in operators(plan_of(reports.top_late_drivers(spark, small_dir)))
 
