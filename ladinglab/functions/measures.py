@@ -61,7 +61,7 @@ def amount_percent(part: str, whole: str, places: int = 2) -> str:
 
 
 def total(amount: str) -> str:
-    """The sum of an amount, in cents precision."""
+    """The sum of an amount, rounded to cents."""
     return rounded(f"sum({amount})")
 
 

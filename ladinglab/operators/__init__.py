@@ -1,5 +1,8 @@
 """Transformations from DataFrames to DataFrames. Storing their results is the job of `plans`.
 
+Most are lazy. Those that join with a lookup of unknown size, or iterate, write intermediate
+results to the shared folder as soon as they are called (`sources.scratch.materialize`).
+
 `raw` stands for lines as loaded, all text. `facts` stands for typed lines with the five derived
 columns, as `cleaning.clean_shipments` and `cleaning.with_derived` return them.
 """
