@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,5 +20,8 @@ def map_concurrently(
     """Apply `action` to each item. The jobs keep the caller's job group, tags and pool."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Wrapped once per item, since each job needs its own copy of the local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

@@ -1,13 +1,21 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import atexit
+import functools
 import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ladinglab.sources import files
+
+_open_steps: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("open_steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -20,10 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    own_folder = tempfile.mkdtemp(prefix="ladinglab-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return _process_folder()
+
+
+@functools.cache
+def _process_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="ladinglab-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -40,5 +52,31 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, "step")
-    df.write.parquet(path)
+    _open_steps.get([]).append((spark, path))
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def releasing_steps() -> Iterator[None]:
+    """Delete the tables that `materialize` makes inside this block or decorated job, at its end."""
+    steps = []
+    outer = _open_steps.set(steps)
+    try:
+        yield
+    finally:
+        _open_steps.reset(outer)
+        for spark, path in steps:
+            files.remove_own_folder(spark, path)
+
+
+def materialized(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator of many steps compute its result at once, and keep nothing but that."""
+
+    @functools.wraps(operator)
+    def run(*args, **kwargs) -> DataFrame:
+        caller = copy_context()
+        with releasing_steps():
+            return caller.run(materialize, operator(*args, **kwargs))
+
+    return run
