@@ -1,30 +1,43 @@
 """Connected components, for gathering whatever is linked by chains of any length.
 
-The graph is shrunk by randomized contraction (Boegeholz, Brand and Todor, "In-database connected
-component analysis", 2020). Each pass removes a constant share of the nodes on average, so even
-one long chain takes a logarithmic number of passes. Passes consist of aggregations, which absorb
-a hub, and joins with written tables, whose hot keys adaptive execution splits.
+The graph is contracted until no edge is left (Boegeholz, Brand and Todor, "In-database connected
+component analysis", 2020). In each pass a node merges into the first, in a seeded shuffle, of all
+nodes that union-find ties it to within any block of edges. That includes its neighbours, so a
+constant share of the nodes goes on average and even one long chain takes a logarithmic number of
+passes. Aggregations absorb a hub, and adaptive execution splits it in the joins.
 """
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ladinglab.functions.expressions import named
-from ladinglab.sources.scratch import materialize
+from ladinglab.sources.scratch import materialize, materialized
+from ladinglab.sources.shipping import ship_library
 
-# A graph that is counted at no more than this many edges is finished in a single task.
-REMAINDER_EDGES = 500_000
+_BLOCK_BYTES = 16 << 20
 
 
-def link_by_shared_key(
-    memberships: DataFrame, remainder_edges: int = REMAINDER_EDGES
-) -> DataFrame:
+@materialized
+def link_by_shared_key(memberships: DataFrame) -> DataFrame:
     """From `(node, key)` rows to `(node, component)`, where nodes that share a key are linked.
 
-    Only linked nodes are listed, and a component is named after its smallest node. A key's nodes
-    are tied to one of them, never to each other, so the edges are no more than the rows.
+    Only linked nodes are listed, and a component is named after its smallest node.
     """
+    return _contract(star_edges(memberships))
+
+
+@materialized
+def connected_components(edges: DataFrame) -> DataFrame:
+    """From undirected edges `(a, b)` to each linked `node` and the smallest one it can reach."""
+    return _contract(edges)
+
+
+def star_edges(memberships: DataFrame) -> DataFrame:
+    """Edges `(a, b)` from the smallest `node` of each `key` to its others: never all pairs."""
     memberships = memberships.where("node IS NOT NULL AND key IS NOT NULL")
     hubs = (
         memberships.groupBy("key")
@@ -32,36 +45,56 @@ def link_by_shared_key(
         .where("hub < last")
         .drop("last")
     )
-    edges = memberships.join(materialize(hubs), "key").selectExpr("hub AS a", "node AS b")
-    return connected_components(edges, remainder_edges)
-
-
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
-    """From undirected edges `(a, b)` to each linked `node` and the smallest one it can reach."""
+    joined = memberships.join(materialize(hubs), "key")
+    return joined.where("hub != node").selectExpr("hub AS a", "node AS b")
+
+
+def union_find(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For the nodes `0 .. size - 1` and edges `a[i] - b[i]`, the smallest node that each reaches."""
+    parent = np.arange(size)
+    while len(a):
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        apart = parent[a] != parent[b]
+        a, b = parent[a[apart]], parent[b[apart]]
+    return parent
+
+
+def in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join successive batches until they hold `block_bytes`."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= block_bytes:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    ship_library(edges.sparkSession)
     edges = _simplified(edges)
-    steps = []
-    while edges.count() > remainder_edges:
-        merged_into = materialize(_pick_representatives(edges, seed=len(steps)))
-        steps.append(merged_into)
+    passes = []
+    while not passes or not edges.isEmpty():
+        merged_into = materialize(_pick_representatives(edges, seed=len(passes)))
+        passes.append(merged_into)
         for end in ("a", "b"):
             edges = edges.join(merged_into.withColumnRenamed("node", end), end)
             edges = edges.drop(end).withColumnRenamed("component", end)
         edges = _simplified(edges)
 
-    labels = materialize(_label_remainder(edges))
-    for merged_into in reversed(steps):
+    labels = passes.pop()
+    for merged_into in reversed(passes):
         later = labels.selectExpr("node AS component", "component AS final")
         labels = materialize(
             merged_into.join(later, "component", "left").selectExpr(
                 "node", "coalesce(final, component) AS component"
             )
         )
-    return _named_after_smallest(labels) if steps else labels
-
-
-def _named_after_smallest(labels: DataFrame) -> DataFrame:
     names = materialize(labels.groupBy("component").agg(*named(smallest="min(node)")))
-    return materialize(labels.join(names, "component").selectExpr("node", "smallest AS component"))
+    return labels.join(names, "component").selectExpr("node", "smallest AS component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -70,35 +103,25 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _pick_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's choice among itself and its neighbours: the first in a seeded shuffle."""
-    ends = ", ".join(f"struct(xxhash64({seed}, {end}) AS turn, {end} AS id)" for end in "ab")
+    # The first pass keeps the nodes in order, which dissolves stars around their smallest node.
+    turns = [f"{f'xxhash64({seed}, {end})' if seed else '0L'} AS {end}_turn" for end in "ab"]
+    kind = dict(edges.dtypes)["a"]
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"least({ends}) AS choice")
+        edges.selectExpr("a", "b", *turns)
+        .mapInArrow(_block_roots, f"node {kind}, turn bigint, root {kind}")
         .groupBy("node")
-        .agg(F.expr("min(choice).id AS component"))
+        .agg(*named(component="min(struct(turn, root)).root"))
     )
 
 
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find over a graph of checked size, which saves the many passes of the long tail."""
-
-    def label(batches):
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            node_type = batch.schema.field("a").type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        if parent:
-            labels = {"node": list(parent), "component": [root(node) for node in parent]}
-            yield pa.record_batch(labels, schema=pa.schema(dict.fromkeys(labels, node_type)))
-
-    kind = dict(edges.dtypes)["a"]
-    return edges.coalesce(1).mapInArrow(label, f"node {kind}, component {kind}")
+def _block_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in in_blocks(batches, _BLOCK_BYTES):
+        ends = pa.concat_tables(
+            pa.table({"turn": block[f"{end}_turn"], "node": block[end]}) for end in "ab"
+        )
+        distinct = ends.group_by(["turn", "node"], use_threads=False).aggregate([])
+        in_turn = distinct.sort_by([("turn", "ascending"), ("node", "ascending")])
+        turns, nodes = (in_turn[name].combine_chunks() for name in ("turn", "node"))
+        a, b = (pc.index_in(block[end], nodes).to_numpy().astype(np.int64) for end in "ab")
+        roots = union_find(a, b, len(nodes))
+        yield pa.record_batch({"node": nodes, "turn": turns.take(roots), "root": nodes.take(roots)})

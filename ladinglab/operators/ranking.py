@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ladinglab.functions.expressions import named
+
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
     """The first `n` rows per key by the SQL sort terms `order`, with their `rank`.
@@ -38,3 +40,29 @@ def rank_short_list(df: DataFrame, *order: Column) -> DataFrame:
 def top(df: DataFrame, n: int, *order: Column) -> DataFrame:
     """The first `n` rows of a table of any size, led by their `rank`."""
     return rank_short_list(df.orderBy(*order).limit(n), *order).select("rank", *df.columns)
+
+
+def with_preceding_sums(
+    df: DataFrame, block: str, order: Sequence[str], keys: Sequence[str] = (), **amounts: str
+) -> DataFrame:
+    """Add, for each `name="sql"`, the sum over all earlier rows with the same non-null `keys`.
+
+    Rows are ordered by the non-null column `block`, and within it by the SQL terms `order`. Blocks
+    are summed side by side, and only their totals meet in one task. `df` is read twice.
+    """
+
+    def before(amount: str, partition: Sequence[str], by: Sequence[str]) -> str:
+        split = f"PARTITION BY {', '.join(partition)}" if partition else ""
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"coalesce(sum({amount}) OVER ({split} ORDER BY {', '.join(by)} {frame}), 0)"
+
+    blocks = [*keys, block]
+    bases = (
+        df.groupBy(*blocks)
+        .agg(*named(**{name: f"sum({sql})" for name, sql in amounts.items()}))
+        .select(*blocks, *named(**{name: before(name, keys, [block]) for name in amounts}))
+    )
+    return df.join(bases, blocks).select(
+        *df.columns,
+        *named(**{name: f"{name} + {before(sql, blocks, order)}" for name, sql in amounts.items()}),
+    )
