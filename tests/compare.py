@@ -10,17 +10,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ladinglab.schema import INPUT_SCHEMAS
-
 
 def run_duckdb(sql: str, data_dir) -> pa.Table:
     """Run `sql` over the input tables in `data_dir`."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
@@ -57,6 +53,11 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir) -> None:
+    """Assert that `actual` is what `sql` gives over the input tables in `data_dir`."""
+    assert_same_rows(actual, run_duckdb(sql, data_dir))
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, in the order in which they come."""
     return [tuple(row) for row in (df.selectExpr(*columns) if columns else df).collect()]
