@@ -24,8 +24,10 @@ from ladinglab.operators.ranking import first_per_group
 from ladinglab.sources.scratch import materialize, releasing_steps
 
 _STEM_LETTERS = (4, 5, 6, 7, 8)
-# A term is tried if the texts that hold it lie so many standard errors above the mean grade.
-_MIN_EVIDENCE = 2
+# A term is tried if texts with it are above the lowest grade more often than chance explains, by
+# so many standard errors. A few imaginary ordinary texts keep rare terms from passing by luck.
+_MIN_EVIDENCE = 3
+_IMAGINARY_TEXTS = 5
 _SCHEMA = "severity double, grade int, probabilities array<double>"
 
 
@@ -55,12 +57,12 @@ def fit_severity_model(
     rows_per_grade: int = 10_000,
     max_terms: int = 20_000,
     max_occurrences: int = 1_000_000,
-    penalty: float = 0.3,
+    penalty: float = 0.5,
 ) -> SeverityModel:
     """Train on the texts of `docs` that `labels (doc_id, label)` gives an integer grade.
 
     The sample holds at most `rows_per_grade` whole, different texts of each grade. Spark counts
-    all their terms, and those that go most clearly with high grades are fitted: at most
+    all their terms, and those that most clearly mark a raised grade are fitted: at most
     `max_terms`, with `max_occurrences` in all, which bounds what leaves the cluster. `penalty`
     weighs the sum of the weights. Null labels and empty texts teach nothing; with fewer than two
     grades to learn from, every text gets the one grade, or 0.
@@ -152,26 +154,30 @@ def _term_lists(terms: pa.Array, texts: pa.Array) -> tuple[pa.Array]:
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "text"):
         terms, found = _find_terms(batch["text"])
-        grades = batch["label"].to_numpy()[found.owners]
+        is_raised = batch["raised"].to_numpy()[found.owners] == 1
         yield pa.record_batch(
             {
                 "term": terms,
                 "texts": np.bincount(found.values, minlength=len(terms)),
-                "grades": np.bincount(found.values, grades, len(terms)).astype(np.int64),
+                "raised": np.bincount(found.values[is_raised], minlength=len(terms)),
             }
         )
 
 
 def _telling_terms(sample: DataFrame, max_terms: int, max_occurrences: int) -> pa.Array:
-    rows, mean, variance = sample.selectExpr("count(*)", "avg(label)", "var_pop(label)").first()
-    if not variance:
+    per_grade = dict(sample.groupBy("label").count().collect())
+    if len(per_grade) < 2:
         return pa.array([], pa.string())
-    spread = f"sqrt({variance:.9g}D * texts * (1 - texts / {rows}))"
+    lowest, rows = min(per_grade), sum(per_grade.values())
+    share = F.lit(1 - per_grade[lowest] / rows)
+    texts = F.col("texts")
+    variance = share * (1 - share) * (texts + _IMAGINARY_TEXTS) * (1 - texts / rows)
+    marked = sample.selectExpr("text", f"int(label > {lowest}) AS raised")
     best = (
-        map_batches(sample, _count_terms, "term string, texts bigint, grades bigint")
+        map_batches(marked, _count_terms, "term string, texts bigint, raised bigint")
         .groupBy("term")
-        .agg(*named(texts="sum(texts)", grades="sum(grades)"))
-        .selectExpr("*", f"try_divide(grades - texts * {mean}D, {spread}) AS evidence")
+        .agg(*named(texts="sum(texts)", raised="sum(raised)"))
+        .withColumn("evidence", F.try_divide(F.col("raised") - texts * share, F.sqrt(variance)))
         .where(f"texts > 1 AND evidence >= {_MIN_EVIDENCE}")
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)

@@ -50,6 +50,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -x))
 
 
+@np.errstate(all="ignore")
 def minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
     start: np.ndarray,
@@ -58,7 +59,7 @@ def minimize(
     """A minimum of a smooth loss that is never negative, given with its gradient, by L-BFGS.
 
     It runs until ten steps in a row have together lowered the loss by less than the share
-    `tolerance`, or no step lowers it at all.
+    `tolerance`, or no step lowers it at all. A step so long that the loss overflows is shortened.
     """
     point = start
     loss, gradient = objective(point)
