@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladinglab.functions.expressions import as_rows, literal, named
+from ladinglab.llm.bloom import probably_in
 from ladinglab.sources.scratch import materialize, materialized
 
 WINDOW_WORDS = 13
@@ -30,10 +31,6 @@ _CONTEXT_WORDS = _LEAD + WINDOW_WORDS
 _CONTEXT = f"slice(words, position + 1, {_CONTEXT_WORDS})"
 _WORD = literal(r"[\p{L}\p{M}\p{N}]+")
 
-# The Bloom filter has at most 2^21 cells of 64 bits, and a seed sets two bits of one cell.
-_CELL = "shiftrightunsigned(seed, 43)"
-_BITS = "(shiftleft(1L, int(seed & 63)) | shiftleft(1L, int(shiftright(seed, 6) & 63)))"
-
 
 @materialized
 def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -50,11 +47,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .agg(*named(item_id="min(item_id)"))
         .where(f"needed >= {MIN_ITEM_WORDS}")
     )
-    bloom = known.groupBy(*named(cell=_CELL)).agg(*named(bits=f"bit_or({_BITS})"))
-    may_be_known = F.expr(f"cell = {_CELL} AND bits & {_BITS} = {_BITS}")
     hits = (
-        _seeds(docs, "doc_id", padding=0)
-        .join(F.broadcast(bloom), may_be_known, "left_semi")
+        probably_in(_seeds(docs, "doc_id", padding=0), known, "seed")
         .selectExpr("doc_id", "seed", "position", "span", f"{_CONTEXT} AS own_words")
         .join(known, "seed")
     )
