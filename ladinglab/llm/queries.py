@@ -1,4 +1,9 @@
-"""Each corpus operator applied to its whole table, as a function of `(spark, data_dir)`."""
+"""Each corpus operator applied to its whole table, as a function of `(spark, data_dir)`.
+
+Where SQL can state a result, a constant beside the function does so for DuckDB, by brute force.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +81,31 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(docs, shingle_words=4, similarity=0.8)
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^ \t-\r]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 3], ' ')
+                FOR i IN generate_series(1, greatest(len(words) - 3, 1))]) AS shingle
+    FROM split WHERE len(words) > 0),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id AS source, b.doc_id AS target FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 80 * (a.n_shingles + b.n_shingles - count(*))),
+reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, target FROM reach JOIN links ON reached = source)
+SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles"""
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -102,6 +132,20 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding))
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM (
+    SELECT asked.vec_id AS query_id, offered.vec_id,
+        list_dot_product(asked.vector, offered.vector)::BIGINT AS score
+    FROM vectors asked JOIN vectors offered ON asked.vec_id != offered.vec_id
+    WHERE asked.vec_id % 20 = 0)
+QUALIFY rank <= 20"""
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds a passage of the benchmark, and of how many items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
