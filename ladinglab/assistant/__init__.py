@@ -1 +1 @@
-"""Follow-up questions: running untrusted SELECT statements, one at a time or a whole log."""
+"""Follow-up questions: running an untrusted SELECT statement over the facts and their views."""

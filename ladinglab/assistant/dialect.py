@@ -1,6 +1,7 @@
 """The PostgreSQL habits of model-written SQL that Spark would silently read differently."""
 
 import re
+from collections.abc import Iterator
 
 # Spark's types for casts to these. Its own bare NUMERIC has no places and its FLOAT has 32 bits.
 CAST_TYPES = {
@@ -18,32 +19,38 @@ _LITERAL_OR_CAST = re.compile(
     rf"'[^']*'|(?<=::)(?:{_TYPE})\b(?!\s*\()|(?<=\sAS )(?:{_TYPE})(?=\s*\))", re.IGNORECASE
 )
 
-# A last ORDER BY clause whose terms are column names or numbers.
-_TERM = r"\w+(?:\s+(?:ASC|DESC))?"
-FINAL_ORDER = re.compile(
-    rf"\bORDER\s+BY\s+(?P<terms>{_TERM}(?:\s*,\s*{_TERM})*)(?P<limit>\s+LIMIT\s+\d+)?\Z",
-    re.IGNORECASE,
-)
-
-
-def sort_terms(order: re.Match) -> list[tuple[str, str]]:
-    """The keys of a `FINAL_ORDER` match, each with a direction that treats null as highest."""
-    terms = (term.split() for term in order["terms"].split(","))
-    return [
-        (key, "DESC NULLS FIRST" if "DESC" in map(str.upper, rest) else "ASC NULLS LAST")
-        for key, *rest in terms
-    ]
+_TOKEN = re.compile(r"""'[^']*'|"[^"]*"|`[^`]*`|--.*|ORDER\s+BY\b|\w+|\S|\Z""", re.IGNORECASE)
+_ENDS_ORDER = {"", ")", "LIMIT", "OFFSET", "ROWS", "RANGE"}
 
 
 def to_spark_sql(statement: str) -> str:
-    """Give casts, and the nulls of a final ORDER BY, the meaning that they have in PostgreSQL.
+    """Give casts, and the nulls of every ORDER BY, the meaning that they have in PostgreSQL.
 
     Otherwise `ROUND(x::NUMERIC, 2)` would lose its places, and a question for the lowest rate
     would be answered with a vendor that has none.
     """
-
-    def explicit(order: re.Match) -> str:
-        return f"ORDER BY {', '.join(map(' '.join, sort_terms(order)))}{order['limit'] or ''}"
-
     typed = _LITERAL_OR_CAST.sub(lambda m: CAST_TYPES.get(m[0].upper(), m[0]), statement)
-    return FINAL_ORDER.sub(explicit, typed)
+    for place, order in reversed(list(_null_orders(typed))):
+        typed = f"{typed[:place]} NULLS {order} {typed[place:]}"
+    return typed
+
+
+def _null_orders(statement: str) -> Iterator[tuple[int, str]]:
+    """Where each sort term that leaves it open ends, and where nulls go if they are highest."""
+    sorting = [False]
+    last_words, last_end = ("", ""), 0
+    for token in _TOKEN.finditer(statement):
+        word = " ".join(token[0].upper().split())
+        if word.startswith("--"):
+            continue
+        if sorting[-1] and word in {",", *_ENDS_ORDER}:
+            if last_words[0] != "NULLS":
+                yield last_end, "FIRST" if last_words[1] == "DESC" else "LAST"
+            sorting[-1] = word == ","
+        if word == "ORDER BY":
+            sorting[-1] = True
+        elif word == "(":
+            sorting.append(False)
+        elif word == ")" and len(sorting) > 1:
+            sorting.pop()
+        last_words, last_end = (last_words[1], word), token.end()

@@ -11,7 +11,7 @@ from ladinglab.functions.expressions import literal
 from ladinglab.functions.screening import could_run_code, strip_space
 from ladinglab.operators.screening import screen_queries
 from ladinglab.plans.tables import FACTS
-from ladinglab.plans.views import VIEWS, publish_views
+from ladinglab.plans.views import VIEWS, register_views
 
 SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
@@ -23,6 +23,7 @@ SETTINGS = {
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
 }
 
+DIALECT = "Write Spark SQL. The days between two dates are datediff(later, earlier)."
 RUNS_CODE = "Rejected: query could run code outside SQL."
 
 
@@ -37,7 +38,7 @@ def open_sandbox(facts: DataFrame) -> SparkSession:
     for key, value in (dict(inherited) | SETTINGS).items():
         if sandbox.conf.isModifiable(key):
             sandbox.conf.set(key, value)
-    publish_views(bring_into(sandbox, facts))
+    register_views(bring_into(sandbox, facts))
     return sandbox
 
 
@@ -52,12 +53,13 @@ def bring_into(session: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def describe_schema(sandbox: SparkSession) -> str:
-    """The tables that a statement may read, with their columns, as text for a prompt."""
+    """The dialect, and the tables that a statement may read with their columns, as text for a prompt."""
     purposes = {FACTS: "One row per shipment line"} | {n: kpi.purpose for n, kpi in VIEWS.items()}
-    return "\n".join(
+    tables = (
         f"{name}({', '.join(map(' '.join, sandbox.table(name).dtypes))}): {purpose}"
         for name, purpose in purposes.items()
     )
+    return "\n".join([DIALECT, *tables])
 
 
 def admit(log: DataFrame) -> DataFrame:

@@ -74,9 +74,15 @@ def could_run_code(upper_statement: str) -> str:
     """Whether a SELECT might do what Spark allows and the read-only rules know nothing of.
 
     That is to call a Java method, also under a computed name, or to pipe rows through a shell
-    command with `USING 'script'`. The `USING (...)` of a join is harmless.
+    command with `USING 'script'`. The `USING (...)` of a join is harmless, and so are these words
+    as names or within text literals. Only where a backslash or a comment leaves it in doubt where
+    a literal ends is its content searched too.
     """
-    calls = [has_word(upper_statement, function) for function in CODE_FUNCTIONS]
+    quoted = literal("""("[^"]*+"|`[^`]*+`)|(')[^']*+(')""")
+    emptied = f"regexp_replace({upper_statement}, {quoted}, '$1$2$3')"
+    doubt = literal(r"\\|--")
+    code = f"if({upper_statement} RLIKE {doubt}, {upper_statement}, {emptied})"
+    calls = [_occurs(code, name, r"(?<!\w)%s[^\w,]*?(?:\(|--)") for name in CODE_FUNCTIONS]
     # A keyword needs no space after a number, not even after one with a suffix such as `1L`.
-    script = _occurs(upper_statement, "USING", r"(?:\W|[\d.][A-Z]{0,2})%s(?!\w|\s*+\()")
+    script = _occurs(code, "USING", r"(?:\W|[\d.][A-Z]{0,2})%s(?!\w|\s*+\()")
     return f"({' OR '.join([*calls, script])})"

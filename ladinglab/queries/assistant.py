@@ -1,11 +1,9 @@
-"""Queries that screen and run model-written SQL, and two standing follow-up questions."""
+"""Queries that screen model-written SQL, and two standing follow-up questions."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladinglab.assistant import answers, batch
 from ladinglab.assistant.sandbox import adhoc_query, open_sandbox
 from ladinglab.functions import measures as m
-from ladinglab.functions import screening as rules
 from ladinglab.operators import screening
 from ladinglab.operators.reshaping import union_all
 from ladinglab.queries import duckdb_sql as duck
@@ -70,10 +68,13 @@ SCREENED_QUERIES_SQL = f"""
 SELECT query_id, statement, reason = 'OK' AS valid, reason
 FROM (
     SELECT *, upper(coalesce(statement, '')) AS text,
-        [word FOR word IN {list(rules.BLOCKED)} IF contains(text, word)][1] AS blocked,
-        CASE WHEN text NOT LIKE 'SELECT%' THEN '{rules.NOT_A_SELECT}'
-             WHEN blocked IS NOT NULL THEN format($${rules.HAS_BLOCKED}$$, blocked)
-             WHEN regexp_matches(text, ';[^;]') THEN '{rules.SEVERAL_STATEMENTS}'
+        [word FOR word IN ['DROP', 'DELETE', 'UPDATE', 'INSERT', 'ALTER', 'TRUNCATE', 'GRANT',
+                           'REVOKE', 'CREATE', 'EXECUTE', 'CALL', ';--', '/*']
+         IF contains(text, word)][1] AS blocked,
+        CASE WHEN text NOT LIKE 'SELECT%' THEN 'Rejected: query does not start with SELECT.'
+             WHEN blocked IS NOT NULL
+                THEN 'Rejected: query contains blocked keyword ''' || blocked || '''.'
+             WHEN regexp_matches(text, ';[^;]') THEN 'Rejected: multiple statements not allowed.'
              ELSE 'OK'
         END AS reason
     FROM ({STRIPPED_STATEMENTS_SQL}))"""
@@ -95,26 +96,6 @@ FROM (
 GROUP BY reason"""
 
 
-def run_screened_queries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Run each accepted SELECT of the log and store its rows or error; list every outcome."""
-    sandbox = open_sandbox(read_facts(spark, data_dir))
-    warehouse = open_warehouse(spark, output_dir)
-    run = batch.run_screened_queries(_read_log(spark, data_dir), sandbox, warehouse)
-    return run.outcomes.drop("asked_at", "question")
-
-
-def answer_questions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Answer each logged question from the SQL on record for it, stating up to 20 result rows."""
-    sandbox = open_sandbox(read_facts(spark, data_dir))
-    warehouse = open_warehouse(spark, output_dir)
-    answered = answers.answer_questions(_read_log(spark, data_dir), sandbox, warehouse)
-    return answered.select("query_id", "question", "statement", "status", "row_count", "answer")
-
-
 def adhoc_worst_vendor_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least punctual vendor of every country, asked as a screened SELECT."""
     return adhoc_query(open_sandbox(read_facts(spark, data_dir)), WORST_VENDOR_QUESTION)

@@ -1,18 +1,14 @@
 """Screening and running SQL. The questions and model replies are made up for the tests."""
 
-import json
-
 import pytest
 from pyspark.errors import AnalysisException
 
-from ladinglab.assistant import answers, batch
 from ladinglab.assistant.sandbox import RUNS_CODE, adhoc_query, describe_schema, open_sandbox
-from ladinglab.assistant.shapes import as_json, with_shapes
 from ladinglab.errors import RejectedStatementError
 from ladinglab.operators.screening import screen_queries, strip_sql_fences
 from ladinglab.queries.inputs import read_facts
 from tests.builders import frame
-from tests.compare import rows_of, run_duckdb
+from tests.compare import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -25,16 +21,6 @@ def log_of(spark, replies):
     return frame(spark, "assistant_log", rows)
 
 
-def stored_rows(run: batch.LogRun) -> dict[str, list[str]]:
-    """The result rows of each statement that succeeded, in their stored order."""
-    succeeded = run.outcomes.where("status = 'succeeded'")
-    statements = dict(rows_of(succeeded, "statement_id", "statement"))
-    found = {statement: [] for statement in statements.values()}
-    for statement_id, _, row in sorted(run.results.collect()):
-        found[statements[statement_id]].append(row)
-    return found
-
-
 def test_fences_go_only_at_the_start_and_end_of_lines(spark):
     expected = {
         "\xa0```sql\n SELECT 1 \n``` ": ("SELECT 1", True),
@@ -70,6 +56,10 @@ def test_the_first_broken_rule_is_the_reason(spark):
         "SELECT IDENTIFIER('ref' || 'lect')('java.lang.Math', 'abs', -1)",
         "SELECT TRANSFORM(id) USING -- (\n 'cat' FROM shipment_facts",
         "SELECT * FROM (FROM shipment_facts MAP 1Lusing 'cat')",
+        "SELECT reflect -- a, b\n('java.lang.Math', 'abs', -1)",
+        "SELECT 1 -- '\n, reflect('java.lang.Math', 'abs', -1)",
+        r"SELECT '\'', reflect('java.lang.Math', 'abs', -1)",
+        "SELECT 1 AS `'`, reflect('java.lang.Math', 'abs', -1)",
     ],
 )
 def test_a_select_that_could_run_code_is_refused(sandbox, statement):
@@ -98,113 +88,36 @@ def test_casts_follow_the_dialect_that_models_write(sandbox):
     assert rows_of(adhoc_query(sandbox, statement)) == [(0.13, "7", 2, "a::text")]
 
 
-def test_only_plain_lookups_share_a_shape(spark):
-    shared = {
-        "SELECT 'a = 1' FROM t WHERE a = 'it''s' AND b>=2 LIMIT 5": (
-            "SELECT 'a = 1' FROM t WHERE a = '?' AND b>=? LIMIT 5",
-            [["it's"], ["2"]],
-        ),
-        "SELECT * FROM t WHERE vendor IN ('a', 'b),(')": (
-            "SELECT * FROM t WHERE vendor IN (?)",
-            [["a", "b),("]],
-        ),
-    }
-    apart = [
-        "SELECT a FROM t",
-        "SELECT a FROM t WHERE b > 2",
-        "SELECT a FROM t WHERE b = 1 OR a = 'x'",
-        "SELECT a FROM t WHERE a LIKE 'b = 1 AND c'",
-        "SELECT a FROM t WHERE a = 'x\\'' AND b = 1",
-        "SELECT a FROM t WHERE (true AND vendor IN ('a', 'b') AND c) IS FALSE",
-        "SELECT hash(*) FROM t WHERE a = 1",
-        "SELECT a FROM (SELECT a FROM t) WHERE a = 1",
-    ]
-    statements = spark.createDataFrame([(text,) for text in [*shared, *apart]], "statement string")
-    found = dict(rows_of(with_shapes(statements), "statement", "(shape, args)"))
-    assert found == shared | {text: (text, None) for text in apart}
-
-
-def test_shared_shapes_give_what_each_statement_gives_alone(spark, sandbox, warehouse, monkeypatch):
-    templates = [
-        "SELECT count(*), sum(unit_price) FROM shipment_facts WHERE country = '{0}' AND id > {1}",
-        "SELECT * FROM shipment_facts WHERE country IN ('{0}', 'Zed', '{0}') ORDER BY id LIMIT 9",
-        "SELECT vendor, max(unit_price) AS top FROM shipment_facts f WHERE f.country = '{0}'"
-        " GROUP BY 1 ORDER BY top DESC, 1 LIMIT 4",
-        "select total_shipments from vw_otd_by_country where country='{0}'",
-    ]
-    values = [("Hot", 0), ("Hot", 200), ("", 5), ("Zed", 5), ("No''where", 5)]
-    statements = [template.format(*pair) for template in templates for pair in values]
-    monkeypatch.setattr(batch._Runner, "_run_single", lambda *_: pytest.fail("ran singly"))
-    monkeypatch.setattr(batch, "FETCH_SIZE", 2)
-
-    run = batch.run_screened_queries(log_of(spark, statements), sandbox, warehouse)
-    assert stored_rows(run) == {
-        statement: [row[0] for row in rows_of(adhoc_query(sandbox, statement), as_json("*"))]
-        for statement in statements
-    }
+def test_the_words_of_the_code_guard_are_free_as_text_and_names(sandbox):
+    statement = """
+        SELECT id AS identifier, (1) AS reflect FROM shipment_facts
+        WHERE id = 7 AND 'made using reflect(x)' LIKE '% using %'"""
+    assert rows_of(adhoc_query(sandbox, statement)) == [(7, 1)]
 
 
-def test_each_statement_gets_its_own_outcome(spark, sandbox, warehouse):
-    expected = {
-        "SELECT id FROM shipment_facts ORDER BY id DESC;": ("succeeded", 300),
-        "SELECT id FROM shipment_facts WHERE id = '7'": ("succeeded", 1),
-        "SELECT id FROM shipment_facts WHERE id = '0'": ("succeeded", 0),
-        "SELECT id FROM shipment_facts WHERE id = 'seven'": ("failed", None),
-        "SELECT id / (id - 7) FROM shipment_facts": ("failed", None),
-        "SELECT colour FROM shipment_facts": ("failed", None),
-        "SELECT * INTO other FROM shipment_facts": ("failed", None),
-        "DROP VIEW shipment_facts": ("rejected", None),
-        None: ("rejected", None),
-    }
-    run = batch.run_screened_queries(log_of(spark, expected), sandbox, warehouse)
-    outcomes = run.outcomes.orderBy("query_id").collect()
-    assert [(row.status, row.row_count) for row in outcomes] == list(expected.values())
-    assert "DIVIDE_BY_ZERO" in outcomes[4].detail and "colour" in outcomes[5].detail
-    whole_result = stored_rows(run)[outcomes[0].statement]
-    assert [json.loads(row)["id"] for row in whole_result] == list(range(300, 0, -1))
-    assert sandbox.catalog.tableExists("shipment_facts")
-
-
-def test_a_logged_batch_agrees_with_duckdb(spark, small_dir, warehouse):
-    log = spark.read.parquet(f"{small_dir}/assistant_log.parquet")
-    run = batch.run_screened_queries(log, open_sandbox(read_facts(spark, small_dir)), warehouse)
-    results = stored_rows(run)
-    assert run.outcomes.count() == log.count() and len(results) > 40
-    for statement, rows in results.items():
-        expected = run_duckdb(statement, small_dir)
-        assert len(rows) == expected.num_rows
-        if "LIMIT" not in statement.upper():
-            (value,), wanted = json.loads(rows[0]).values(), expected[0][0].as_py()
-            assert value == (None if wanted is None else pytest.approx(float(wanted)))
-
-
-def test_answers_state_the_first_rows(spark, sandbox, warehouse):
-    first_ids = "; ".join(f"id = {n}" for n in range(1, 21))
+def test_nulls_are_highest_in_every_kind_of_order(sandbox):
+    source = "VALUES ('dear', 9), ('unknown', NULL), ('cheap', 1) AS t(vendor, cost)"
     expected = {
-        "SELECT count(*) AS lines, max(brand) AS brand FROM shipment_facts": (
-            "lines = 300, brand = unknown"
-        ),
-        "SELECT id FROM shipment_facts ORDER BY 1": f"The first 20 of 300 rows: {first_ids}",
-        "SELECT id FROM shipment_facts WHERE id < 0": answers.NO_RESULTS,
-        "I cannot tell.": "Rejected: query does not start with SELECT.",
+        "SELECT vendor FROM {} GROUP BY 1 ORDER BY AVG(cost) LIMIT 1": "cheap",
+        "SELECT vendor FROM {} ORDER BY round(cost, 0) DESC, 'a, ORDER BY' LIMIT 1": "unknown",
+        "SELECT vendor FROM {} ORDER BY cost DESC NULLS LAST LIMIT 1": "dear",
+        "SELECT max(vendor) FROM (SELECT * FROM {} ORDER BY t.cost -- low\n LIMIT 1)": "cheap",
+        "SELECT DISTINCT first(vendor) OVER (ORDER BY cost ROWS 9 PRECEDING) FROM {}": "cheap",
     }
-    found = answers.answer_questions(log_of(spark, expected), sandbox, warehouse)
-    assert [row.answer for row in found.orderBy("query_id").collect()] == list(expected.values())
-
-
-def test_a_model_is_shown_the_schema_and_then_the_rows(spark, sandbox, warehouse):
-    schema = describe_schema(sandbox)
-    assert "is_on_time string" in schema and "vw_monthly_trend(order_month date" in schema
+    found = {sql: adhoc_query(sandbox, sql.format(source)).first()[0] for sql in expected}
+    assert found == expected
 
-    def model(prompt: str) -> str:
-        if schema in prompt:
-            return "```sql\nSELECT count(*) AS lines FROM shipment_facts\n```"
-        return "There are 300." if '{"lines":300}' in prompt else "No idea."
 
-    questions = spark.createDataFrame([("How many lines?",)] * 2, "question string")
-    found = answers.answer_questions(questions, sandbox, warehouse, model)
-    assert rows_of(found, "answer") == [("There are 300.",)] * 2
+def test_each_of_the_thirteen_keywords_is_blocked_and_reported_in_order(spark):
+    keywords = "DROP DELETE UPDATE INSERT ALTER TRUNCATE GRANT REVOKE CREATE EXECUTE CALL ;-- /*"
+    words = keywords.split()
+    replies = ["select " + " ".join(reversed(words[n:])).lower() for n in range(13)]
+    reasons = dict(rows_of(screen_queries(log_of(spark, replies)), "query_id", "reason"))
+    blocked = (f"Rejected: query contains blocked keyword '{word}'." for word in words)
+    assert reasons == dict(enumerate(blocked))
 
 
-def test_an_empty_log_has_no_answers(spark, sandbox, warehouse):
-    assert answers.answer_questions(log_of(spark, []), sandbox, warehouse).isEmpty()
+def test_the_schema_for_a_prompt_names_the_dialect_the_table_and_the_views(sandbox):
+    dialect, table, *views = describe_schema(sandbox).splitlines()
+    assert "Spark SQL" in dialect and table.startswith("shipment_facts(id bigint, ")
+    assert len(views) == 9
