@@ -51,6 +51,11 @@ def month_number(date: str) -> str:
     return f"(year({date}) * 12 + month({date}) - 1)"
 
 
+def year_and_month(date: str) -> str:
+    """A number such as 202106 that names the month, or 0 without a date."""
+    return f"bigint(coalesce(year({date}) * 100 + month({date}), 0))"
+
+
 def utc_day(timestamp: str) -> str:
     """The calendar day of an instant in UTC."""
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {_SECONDS_PER_DAY})))"

@@ -1,17 +1,24 @@
 """Small operations on any file system that Spark can reach, through its Hadoop client."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def uri(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and root, so that it means the same on every machine."""
     files, location = _resolve(spark, path)
-    return files.makeQualified(location).toUri().toASCIIString()
+    return files.makeQualified(location).toString()
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """The `qualified` path with special characters escaped, for libraries that take a URI."""
+    return _resolve(spark, qualified(spark, path))[1].toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -20,14 +27,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in `folder`; none if it does not exist."""
+    files, location = _resolve(spark, folder)
+    entries = files.listStatus(location) if files.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless there is one."""
+    files, location = _resolve(spark, path)
+    files.mkdirs(location)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole of a small file."""
+    files, location = _resolve(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a new file. An existing one is an error."""
     files, location = _resolve(spark, path)
-    stream = files.create(location, False)
-    try:
+    with closing(files.create(location, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

@@ -3,35 +3,56 @@
 Spark's overwrite mode deletes a table before it writes the new one: a stopped job loses both,
 and a merge cannot read the table that it replaces. Here each write goes to a new numbered folder,
 
-    <root>/<table>/000007-full-<run id>/     the whole table
-    <root>/<table>/000008-part-<run id>/     rows appended to it
+    <root>/<table>/write=000007-full-<run id>/      the whole table
+    <root>/<table>/write=000008-more-<run id>/      rows appended to it
+    <root>/<table>/write=000009-patch-<run id>/     new contents of some of its parts
 
-and counts only once it holds a `_FINISHED` marker. Nothing is deleted; `superseded` names the
-folders that a retention job may expire. A table has one writer at a time.
+and counts only once it holds a `_FINISHED` marker. A table with a bigint column named `part` is
+partitioned by it. Nothing is deleted; `superseded` names the folders that a retention job may
+expire. A table has one writer at a time.
 """
 
+import json
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ladinglab.concurrency import map_concurrently
+from ladinglab.sources import files
 from ladinglab.sources.scratch import scratch_path
 
+PART = "part"
+
 _MARKER = "_FINISHED"
+_SCHEMA = "_schema.json"
 _PLAIN_NAME = re.compile(r"\w[\w.-]*", re.ASCII)
-_WRITE_FOLDER = re.compile(r"(\d+)-(full|part)-(.*)")
+_WRITE_FOLDER = re.compile(r"write=(\d+)-(full|more|patch)-(.*)")
+_PART_FOLDER = re.compile(rf"{PART}=(-?\d+)")
 
 Check = Callable[[DataFrame], None]
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
+    """One attempt to write a table."""
+
     number: int
     kind: str
     run_id: str
     path: str
 
+    def folder(self, part: int) -> str:
+        """Where it put the rows of one part."""
+        return f"{self.path}/{PART}={part}"
+
+
+def parts_of(rows: DataFrame) -> list[int]:
+    """The parts that `rows` lie in."""
+    return sorted(part for (part,) in rows.select(PART).distinct().collect())
+
 
 def _plain(name: str) -> str:
     if not _PLAIN_NAME.fullmatch(name):
@@ -46,8 +67,6 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.run_id = run_id and _plain(run_id)
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -61,30 +80,36 @@ class Warehouse:
         """
         return Warehouse(self.spark, self.root, run_id)
 
+    def last_write(self, table: str) -> Write | None:
+        """The table's last finished write."""
+        return next(filter(self._is_finished, reversed(self._writes(table))), None)
+
     def exists(self, table: str) -> bool:
         """Whether any write of the table was finished."""
-        return any(map(self._is_finished, reversed(self._writes(table))))
+        return self.last_write(table) is not None
 
     def has_written(self, table: str) -> bool:
         """Whether the table's last finished write belongs to this run."""
-        return self._own_write(self._writes(table)) is not None
+        last = self.last_write(table)
+        return bool(last and self.run_id and last.run_id == self.run_id)
 
-    def folders(self, table: str) -> list[str]:
-        """The folders that hold the table's current rows, for tools that read Parquet."""
-        return [write.path for write in self._live(self._writes(table))]
+    def parts(self, table: str) -> list[tuple[int, Write]]:
+        """Each part of a partitioned table, with each write that holds current rows of it."""
+        return self._current_parts(self._live(table))
 
     def superseded(self, table: str) -> list[str]:
-        """The folders that a later replacement has made obsolete."""
-        writes = self._writes(table)
-        live = self._live(writes)
-        return [write.path for write in writes if live and write.number < live[0].number]
-
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now; later writes do not change the returned rows."""
-        folders = self.folders(table)
-        if not folders:
+        """The folders that later writes have made obsolete."""
+        live = self._live(table)
+        current = set(self._current_parts(live))
+        earlier = [old.path for old in self._writes(table) if live and old.number < live[0].number]
+        held = ((part, write) for write in live for part in self._parts_in(write))
+        return earlier + [write.folder(part) for part, write in held if (part, write) not in current]
+
+    def read(self, table: str, parts: Collection[int] | None = None) -> DataFrame:
+        """The table, or just some `parts`, as it is now; later writes do not change these rows."""
+        if not (live := self._live(table)):
             raise FileNotFoundError(f"There is no table {table!r} in {self.root}.")
-        return self.spark.read.parquet(*folders)
+        return self._scan(live, parts)
 
     def replace(self, table: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored.
@@ -95,81 +120,87 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, and return the added rows as stored."""
-        return self._write(table, rows, "part")
-
-    def compact(self, table: str, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the table as `merge` of its rows. Its last run still counts as done."""
-        writes = self._writes(table)
-        last_run = self._live(writes)[-1].run_id
-        self._store(merge(self.read(table)), self._next_path(table, writes, "full", last_run))
-
-    def save(self, name: str, write: Callable[[str], None]) -> None:
-        """Store a new version of something that is no table, such as a model, by `write(path)`."""
-        path = self._next_path(name, self._writes(name), "full", self.run_id)
-        write(path)
-        self._finish(path)
+        return self._write(table, rows, "more")
+
+    def patch(
+        self, table: str, rows: DataFrame, parts: Collection[int], check: Check | None = None
+    ) -> DataFrame:
+        """`replace` for just some `parts` of a table; those without any of `rows` become empty."""
+        return self._write(table, rows, "patch", check, parts)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """`replace` for independent tables, as concurrent Spark jobs."""
-        return self._write_all(tables, "full")
-
-    def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """`append` for independent tables, as concurrent Spark jobs."""
-        return self._write_all(tables, "part")
-
-    def _write_all(self, tables: Mapping[str, DataFrame], kind: str) -> dict[str, DataFrame]:
-        stored = map_concurrently(
-            self.spark, lambda table: self._write(table, tables[table], kind), tables
-        )
+        stored = map_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
         return dict(zip(tables, stored, strict=True))
 
     def _write(
-        self, table: str, rows: DataFrame, kind: str, check: Check | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        kind: str,
+        check: Check | None = None,
+        parts: Collection[int] = (),
     ) -> DataFrame:
-        writes = self._writes(table)
-        if done := self._own_write(writes):
-            return self.spark.read.schema(rows.schema).parquet(done.path)
-        return self._store(rows, self._next_path(table, writes, kind, self.run_id), check)
-
-    def _own_write(self, writes: list[_Write]) -> _Write | None:
-        latest = next(filter(self._is_finished, reversed(writes)), None)
-        return latest if latest and self.run_id and latest.run_id == self.run_id else None
-
-    def _next_path(self, table: str, writes: list[_Write], kind: str, run_id: str) -> str:
-        number = writes[-1].number + 1 if writes else 1
-        return f"{self.root}/{table}/{number:06}-{kind}-{run_id}"
-
-    def _store(self, rows: DataFrame, path: str, check: Check | None = None) -> DataFrame:
-        rows.write.parquet(path)
-        stored = self.spark.read.schema(rows.schema).parquet(path)
+        if self.has_written(table):
+            return self._scan([self.last_write(table)])
+        number = max((write.number for write in self._writes(table)), default=0) + 1
+        path = f"{self.root}/{table}/write={number:06}-{kind}-{self.run_id}"
+        write = Write(number, kind, self.run_id, path)
+        if PART in rows.columns:
+            # Each part gets few files, and a large one is still written by many tasks.
+            rows.hint("rebalance", PART).write.parquet(path, partitionBy=PART)
+        else:
+            rows.write.parquet(path)
+        for part in parts:
+            files.make_folder(self.spark, write.folder(part))
+        files.write_bytes(self.spark, f"{path}/{_SCHEMA}", rows.schema.json().encode())
+        stored = self._scan([write])
         if check:
             check(stored)
         self._finish(path)
         return stored
 
+    def _scan(self, writes: list[Write], parts: Collection[int] | None = None) -> DataFrame:
+        last = writes[-1].path
+        schema = StructType.fromJson(json.loads(files.read_bytes(self.spark, f"{last}/{_SCHEMA}")))
+        reader = self.spark.read.schema(schema)
+        if PART not in schema.names:
+            return reader.parquet(*(write.path for write in writes))
+        current = self._current_parts(writes)
+        folders = [write.folder(part) for part, write in current if parts is None or part in parts]
+        rows = reader.option("basePath", last.rpartition("/")[0]).parquet(*folders).drop("write")
+        return rows if parts is None else rows.where(F.col(PART).isin(*parts))
+
     def _finish(self, path: str) -> None:
-        self._files.create(self._hadoop_path(path, _MARKER)).close()
+        files.write_bytes(self.spark, f"{path}/{_MARKER}", b"")
 
-    def _is_finished(self, write: _Write) -> bool:
-        return self._files.exists(self._hadoop_path(write.path, _MARKER))
+    def _is_finished(self, write: Write) -> bool:
+        return files.exists(self.spark, f"{write.path}/{_MARKER}")
 
-    def _writes(self, table: str) -> list[_Write]:
+    def _writes(self, table: str) -> list[Write]:
         """All attempts to write the table, oldest first."""
-        folder = self._hadoop_path(self.root, _plain(table))
-        if not self._files.exists(folder):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(folder))
-        return sorted(
-            _Write(int(found[1]), found[2], found[3], f"{self.root}/{table}/{found[0]}")
-            for found in map(_WRITE_FOLDER.fullmatch, names)
-            if found
-        )
-
-    def _live(self, writes: list[_Write]) -> list[_Write]:
-        """The last finished replacement and the finished appends after it."""
+        folder = f"{self.root}/{_plain(table)}"
+        matches = filter(None, map(_WRITE_FOLDER.fullmatch, files.names_in(self.spark, folder)))
+        return sorted(Write(int(m[1]), m[2], m[3], f"{folder}/{m[0]}") for m in matches)
+
+    def _live(self, table: str) -> list[Write]:
+        """The last finished replacement and the finished writes after it."""
         live = []
-        for write in filter(self._is_finished, reversed(writes)):
+        for write in filter(self._is_finished, reversed(self._writes(table))):
             live.append(write)
             if write.kind == "full":
                 break
         return live[::-1]
+
+    def _parts_in(self, write: Write) -> list[int]:
+        matches = map(_PART_FOLDER.fullmatch, files.names_in(self.spark, write.path))
+        return sorted(int(found[1]) for found in matches if found)
+
+    def _current_parts(self, writes: list[Write]) -> list[tuple[int, Write]]:
+        current, replaced = [], set()
+        for write in reversed(writes):
+            held = self._parts_in(write)
+            current += [(part, write) for part in held if part not in replaced]
+            if write.kind == "patch":
+                replaced.update(held)
+        return current

@@ -7,6 +7,7 @@ import pytest
 from ladinglab.session import build_session
 from ladinglab.sources.warehouse import Warehouse
 from tests import builders
+from tests.compare import plan_of
 
 # The tests spend their time planning and compiling, not on rows. These settings cut that down.
 FOR_TINY_JOBS = {
@@ -33,19 +34,26 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_dir(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        advice = "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1."
+        pytest.fail(advice, pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -81,3 +89,18 @@ def stopped_at(monkeypatch):
             yield
 
     return context
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plans of all DataFrames that are written during a test."""
+    plans = []
+    frame = type(spark.range(0))
+    write = frame.write
+
+    def recording(df):
+        plans.append(plan_of(df))
+        return write.fget(df)
+
+    monkeypatch.setattr(frame, "write", property(recording))
+    return plans

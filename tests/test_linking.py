@@ -4,7 +4,7 @@ import pytest
 
 from ladinglab.functions.text import edit_places, one_edit_pattern
 from ladinglab.operators import linking
-from ladinglab.operators.components import REMAINDER_EDGES, connected_components
+from ladinglab.operators.components import connected_components
 from tests.builders import facts
 from tests.compare import applied, rows_of
 
@@ -29,14 +29,17 @@ def within_one_edit(a: str, b: str) -> bool:
     return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 150, REMAINDER_EDGES])
-def test_components_of_a_chain_a_hub_and_scraps(spark, remainder_edges):
+@pytest.mark.parametrize("blocks", [1, 8])
+def test_components_of_a_chain_a_hub_and_scraps(spark, blocks):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", blocks)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     chance = random.Random(0)
     edges = [(n, n + 1) for n in range(120)] + [(300, n) for n in range(200, 400)]
     edges += [(chance.randrange(500, 700), chance.randrange(500, 700)) for _ in range(90)]
     edges = [(str(a), str(b)) for a, b in [*edges, (900, 900), (1, 0)]]
     graph = spark.createDataFrame(edges, "a string, b string")
-    found = connected_components(graph, remainder_edges)
+    found = connected_components(graph)
     assert sorted(rows_of(found)) == sorted(smallest_reachable(edges).items())
 
 

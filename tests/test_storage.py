@@ -4,7 +4,7 @@ from unittest import mock
 import pytest
 from pyspark.errors import PySparkException
 
-from ladinglab.sources.scratch import materialize, shared_folder
+from ladinglab.sources.scratch import materialize, materialized, releasing_steps, shared_folder
 
 
 def ids(df) -> list[int]:
@@ -36,14 +36,24 @@ def test_a_failed_or_vetoed_write_is_never_read(spark, warehouse):
     assert ids(warehouse.replace("t", spark.range(2))) == [0, 1]
 
 
-def test_a_run_writes_each_table_once_even_across_compaction(spark, warehouse):
+def test_a_run_writes_each_table_once(spark, warehouse):
     warehouse.for_run("one").append("t", spark.range(1))
     warehouse.for_run("two").append("t", spark.range(1, 2))
     warehouse.for_run("two").append("t", spark.range(1, 2))
-    warehouse.compact("t", lambda rows: rows)
-    warehouse.for_run("two").append("t", spark.range(1, 2))
     assert ids(warehouse.read("t")) == [0, 1]
-    assert len(warehouse.folders("t")) == 1
+
+
+def test_a_patch_replaces_or_empties_just_its_parts(spark, warehouse):
+    def rows(*numbers: int):
+        return spark.range(99).selectExpr("id", "id DIV 10 AS part").where(f"id IN {numbers}")
+
+    warehouse.replace("t", rows(1, 11, 21))
+    warehouse.append("t", rows(2, 12))
+    warehouse.patch("t", rows(13, 33), parts=[1, 2, 3])
+    assert ids(warehouse.read("t")) == [1, 2, 13, 33]
+    assert ids(warehouse.read("t", parts=[1, 2, 7])) == [13]
+    assert ids(warehouse.read("t", parts=[2])) == ids(warehouse.read("t", parts=[])) == []
+    assert ids(spark.read.parquet(*warehouse.superseded("t"))) == [11, 12, 21]
 
 
 def test_other_files_in_the_warehouse_are_left_alone(spark, warehouse):
@@ -72,3 +82,18 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_steps_are_released_with_their_job_even_if_it_fails(spark):
+    def steps() -> set[Path]:
+        return set(Path(shared_folder(spark)).glob("step-*"))
+
+    @materialized
+    def doubled(numbers):
+        return materialize(numbers).selectExpr("2 * id AS id")
+
+    outside, before = materialize(spark.range(2)), steps()
+    with pytest.raises(InterruptedError), releasing_steps():
+        assert ids(doubled(outside)) == [0, 2] and len(steps() - before) == 1
+        raise InterruptedError
+    assert steps() == before and ids(outside) == [0, 1]
