@@ -11,11 +11,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?>{_QUOTED}|[^",\r\n]*+)'
 _OTHER_FIELDS = rf"(?:,{_FIELD}){{{len(LINE_COLUMNS) - 1}}}+"
 _INTEGER = r" *+[+-]?\d++ *+"
-
-
-def is_complete_line(line: str) -> str:
-    """Whether one line of a file holds all fields of a record; a carriage return may end it."""
-    return full_match(line, rf"{_FIELD}{_OTHER_FIELDS}\r?")
+_ID = f'(?:{_INTEGER}|"{_INTEGER}")?'
 
 
 def line_id(record: str) -> str:
@@ -23,13 +19,34 @@ def line_id(record: str) -> str:
     return f"""try_cast(replace(substring_index({record}, ',', 1), '"') AS bigint)"""
 
 
+def _id_fits(record: str) -> str:
+    return f"(startswith({record}, ',') OR {line_id(record)} IS NOT NULL)"
+
+
 def is_loadable(record: str) -> str:
     """Whether a record has the right number of fields, of which the first is an id or null."""
-    well_formed = full_match(record, rf'(?:{_INTEGER}|"{_INTEGER}")?{_OTHER_FIELDS}')
-    return f"({well_formed} AND (startswith({record}, ',') OR {line_id(record)} IS NOT NULL))"
+    return f"({full_match(record, _ID + _OTHER_FIELDS)} AND {_id_fits(record)})"
 
 
 def field_count(record: str) -> str:
     """The number of fields; null if the quoting is broken."""
     separators = f"regexp_count(regexp_replace({record}, {literal(_QUOTED)}, ''), ',')"
     return f"if({full_match(record, f'{_FIELD}(?:,{_FIELD})*+')}, {separators} + 1, NULL)"
+
+
+def fields_begun(line: str) -> str:
+    """The fields of a line that begins like a record and ends within quotes; else null."""
+    has_id = f"{full_match(line, f'(?s){_ID},.*+')} AND {_id_fits(line)}"
+    closed = f"""({line} || '"')"""
+    return f"if({has_id}, {field_count(closed)}, NULL)"
+
+
+def fields_added(line: str) -> str:
+    """The fields that start in a line that begins and ends within quotes; null if it cannot."""
+    enclosed = f"""('"' || {line} || '"')"""
+    return f"""if(contains({line}, '"'), {field_count(enclosed)} - 1, 0)"""
+
+
+def fields_ended(line: str) -> str:
+    """The fields of a line that begins within quotes and ends like a record; else null."""
+    return field_count(f"""('"' || {line})""")

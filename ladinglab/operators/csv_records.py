@@ -1,8 +1,8 @@
 """Sorting the records of CSV exports into headers, loadable rows and rejects.
 
 `records` has one row per CSV record: `record_text`, its place as `file_name` and `record_no`, and
-any further columns, which are passed on. Spark's CSV reader forgives stray quotes, so a pattern
-decides what is well-formed and the reader sees only that.
+any further non-null columns, which are passed on. Spark's CSV reader forgives stray quotes, so a
+pattern decides what is well-formed and the reader sees only that.
 """
 
 from pyspark.sql import DataFrame
@@ -27,12 +27,19 @@ def _place(records: DataFrame) -> list[str]:
     return [name for name in records.columns if name != "record_text"]
 
 
-def loadable_rows(records: DataFrame) -> DataFrame:
-    """The well-formed records as the 33 raw columns, by position and untrimmed."""
+def loadable_rows(records: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
+    """The well-formed records as the 33 raw columns, by position and untrimmed.
+
+    Given their stored `rejected_records`, the records need not be examined a second time.
+    """
+    if rejects is None:
+        sound = records.where(_IS_LOADABLE)
+    else:
+        sound = records.join(rejects, _place(records), "left_anti")
     # The id is read apart, since the reader takes no padding around a number.
     all_text = RAW_SCHEMA.replace("id bigint", "id string", 1)
     return (
-        records.where(f"NOT {IS_HEADER} AND {_IS_LOADABLE}")
+        sound.where(f"NOT {IS_HEADER}")
         .withColumn("fields", F.from_csv("record_text", all_text, _READER_OPTIONS))
         .selectExpr(
             *_place(records),

@@ -1,6 +1,7 @@
 """Picking and numbering rows without sorting a large group in one task."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,3 +67,29 @@ def with_preceding_sums(
         *df.columns,
         *named(**{name: f"{name} + {before(sql, blocks, order)}" for name, sql in amounts.items()}),
     )
+
+
+def with_adjacent(
+    df: DataFrame,
+    block: str,
+    order: str,
+    keys: Sequence[str],
+    step: Literal["lag", "lead"],
+    **values: str,
+) -> DataFrame:
+    """Add, for each `name="column"`, its non-null value in the previous or next row of the `keys`.
+
+    `block` must rise with the column `order`. As in `with_preceding_sums`, a key's blocks are
+    handled side by side, only one row of each meets the others, and `df` is read twice.
+    """
+    blocks = [*keys, block]
+    edge = {"lag": "max_by", "lead": "min_by"}[step]
+    across = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {block})"
+    within = f"OVER (PARTITION BY {', '.join(blocks)} ORDER BY {order})"
+    beyond = (
+        df.groupBy(*blocks)
+        .agg(*named(**{name: f"{edge}({column}, {order})" for name, column in values.items()}))
+        .select(*blocks, *named(**{name: f"{step}({name}) {across}" for name in values}))
+    )
+    found = {name: f"coalesce({step}({column}) {within}, {name})" for name, column in values.items()}
+    return df.join(beyond, blocks).select(*df.columns, *named(**found))

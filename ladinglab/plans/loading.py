@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Row
 from ladinglab.errors import DataQualityError
 from ladinglab.operators.csv_records import loadable_rows, rejected_records
 from ladinglab.plans import tables
+from ladinglab.sources.exports import read_exports
+from ladinglab.sources.scratch import materialize, releasing_steps
 from ladinglab.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,18 +26,25 @@ class Load(NamedTuple):
     preview: list[Row]
 
 
+@releasing_steps()
+def load_exports(path: str, warehouse: Warehouse, strict: bool = False) -> Load:
+    """`load_raw` for the CSV files, or the table of records, at `path`."""
+    return load_raw(read_exports(warehouse.spark, path), warehouse, strict)
+
+
+@releasing_steps()
 def load_raw(records: DataFrame, warehouse: Warehouse, strict: bool = False) -> Load:
     """Replace the raw table with the well-formed `records` and quarantine the others.
 
     With `strict`, one broken record fails the load and nothing is stored.
     """
-    rejects = rejected_records(records)
+    rejects = materialize(rejected_records(records))
     if strict and (broken := rejects.orderBy("file_name", "record_no").first()):
         raise DataQualityError(
             f"Record {broken.record_no} of {broken.file_name} cannot be loaded: {broken.reason}."
         )
     raw, quarantined = warehouse.replace_all(
-        {tables.RAW: loadable_rows(records), tables.CSV_REJECTS: rejects}
+        {tables.RAW: loadable_rows(records, rejects), tables.CSV_REJECTS: rejects}
     ).values()
     load = Load(raw, quarantined, raw.count(), raw.take(PREVIEW_ROWS))
     log.info("Stored %d raw rows, such as:\n%s", load.row_count, "\n".join(map(str, load.preview)))

@@ -1,16 +1,31 @@
-"""Reading CSV exports as numbered records, the input of `operators.csv_records`."""
+"""Reading CSV exports as numbered records, the input of `operators.csv_records`.
+
+In a file, a line starts a record of several lines only if these form a loadable record; otherwise
+it is a record alone, and reading goes on at the next line. So a broken record never takes a
+neighbour with it, and text within the quotes of a sound one is never mistaken for a record.
+
+Spark's `multiLine` option reads each file in one task. Here files stay splittable. A record can
+span lines only from one line with an odd number of quotes to the next, and it does if the fields
+that these two and the lines between them would contribute add up to a whole record. What a line
+would contribute follows from its own text, so only such counts are compared across splits.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ladinglab.functions.csv_grammar import is_complete_line
+from ladinglab.functions import csv_grammar as grammar
 from ladinglab.functions.expressions import named
-from ladinglab.schema import INPUT_SCHEMAS
+from ladinglab.operators.ranking import with_adjacent, with_preceding_sums
+from ladinglab.schema import INPUT_SCHEMAS, LINE_COLUMNS
 from ladinglab.sources.scratch import materialize
 from ladinglab.sources.tables import file_stream
 
-_SPLIT = ("file_name", "split_start")
-_LINES_OF_SPLIT = "PARTITION BY file_name, split_start ORDER BY position"
-_SPLITS_OF_FILE = "PARTITION BY file_name ORDER BY split_start"
+_SPLIT = ["file_name", "split_start"]
+_PLACE = ["file_name", "line_no"]
+_BYTE_ORDER_MARK_BYTES = 3
+
+# The offsets of up to this many splits, some 128 TB, are broadcast; more are joined by a shuffle.
+_BROADCAST_SPLITS = 1_000_000
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -37,92 +52,120 @@ def file_lines(text: DataFrame) -> DataFrame:
     """Give the lines of a text source their file and their split of it."""
     return text.selectExpr(
         "_metadata.file_path AS file_name",
+        "_metadata.file_size AS file_bytes",
         "_metadata.file_block_start AS split_start",
         "value AS line",
     )
 
 
 def records_from_lines(lines: DataFrame) -> DataFrame:
-    """Join `file_lines` into records: a record goes on while a quoted field is open.
-
-    Spark's `multiLine` option reads each file in one task. Here files stay splittable: every split
-    is scanned once, alone, and one summary row per split settles whether it began inside a quote
-    and how many records lie before it.
+    """Join `file_lines` into records. `record_no` is the number of the first of `line_count` lines.
 
-    A line that is a complete record by itself always is one. So a record that was cut off inside
-    a quote does not swallow the rest of its file.
+    Lines that look like whole records, and lie within no other, are not shuffled.
     """
-    scanned = materialize(_scan_splits(lines))
-    numbered = scanned.join(materialize(_split_offsets(scanned)), list(_SPLIT)).selectExpr(
-        "*", "int(earlier_records + if(begins_open, no_if_open, no_if_closed)) AS record_no"
+    numbered = _numbered(materialize(_scanned(lines)))
+    spanned = materialize(_spans(numbered)).selectExpr(
+        "file_name", "first_line", "explode(sequence(first_line, last_line)) AS line_no"
     )
-
-    whole = numbered.where("complete").selectExpr("file_name", "record_no", "line AS text")
-    pieces = "sort_array(collect_list(struct(split_start, position, line))).line"
-    joined = (
-        numbered.where("NOT complete")
-        .groupBy("file_name", "record_no")
-        .agg(*named(text=rf"array_join({pieces}, '\n')"))
+    whole, others = numbered.where("looks_whole"), numbered.where("NOT looks_whole")
+    quoted = materialize(whole.select(*_PLACE).join(spanned, _PLACE, "left_semi"))
+    alone = whole.join(quoted, _PLACE, "left_anti").selectExpr(
+        "file_name", "line_no AS record_no", "1 AS line_count", "line AS text", "has_line_feed"
     )
-    without_line_end = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
-    return whole.union(joined).selectExpr(
-        "file_name", "record_no", f"{without_line_end} AS record_text"
+    joined = (
+        others.unionByName(whole.join(quoted, _PLACE, "left_semi"))
+        .join(spanned, _PLACE, "left")
+        .groupBy("file_name", *named(record_no="coalesce(first_line, line_no)"))
+        .agg(
+            *named(
+                line_count="int(count(*))",
+                text=r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')",
+                has_line_feed="bool_and(has_line_feed)",
+            )
+        )
     )
+    record_text = f"if(has_line_feed, {_without_carriage_return('text')}, text) AS record_text"
+    return alone.union(joined).selectExpr("file_name", "record_no", "line_count", record_text)
+
+
+def _without_carriage_return(text: str) -> str:
+    return rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
 
 
-def _scan_splits(lines: DataFrame) -> DataFrame:
-    """Each line's record number within its split, if that began inside a quote and if not."""
-    # Only the order of the positions within a split is used, and a retried task repeats that.
-    counted = lines.selectExpr(
+def _scanned(lines: DataFrame) -> DataFrame:
+    """All that must be known of each line's text, worked out in the task that reads it."""
+
+    def count(character: str) -> str:
+        return f"(octet_length(line) - octet_length(replace(line, '{character}')))"
+
+    is_odd = count('"') + " % 2 = 1"
+    # A line that cannot lie within a record counts as more fields than one can hold.
+    added = f"coalesce({grammar.fields_added('line')}, {len(LINE_COLUMNS)})"
+    # Only differences of positions within a split are used, and a retried task repeats those.
+    return lines.selectExpr(
         "*",
         "monotonically_increasing_id() AS position",
-        """octet_length(line) - octet_length(replace(line, '"')) AS quotes""",
-        f"{is_complete_line('line')} AS complete",
+        "octet_length(line) + 1 AS bytes",
+        r"endswith(line, '\r') AS ends_in_return",
+        f"NOT {is_odd} AND {count(',')} >= {len(LINE_COLUMNS) - 1} AS looks_whole",
+        f"{is_odd} AS is_odd",
+        f"if({is_odd}, 0, {added}) AS added",
+        f"if({is_odd}, {grammar.fields_begun('line')}, NULL) AS begun",
+        f"if({is_odd}, {grammar.fields_ended(_without_carriage_return('line'))}, NULL) AS ended",
     )
-    was_open = f"lag(open, 1, false) OVER ({_LINES_OF_SPLIT})"
-    # Up to its first complete line, a split that began inside a quote has the opposite states.
-    return (
-        _with_quote_state(counted, "complete", _LINES_OF_SPLIT)
-        .selectExpr("*", f"complete OR NOT {was_open} AS starts")
+
+
+def _numbered(scanned: DataFrame) -> DataFrame:
+    """Add `line_no`, and `has_line_feed`, which only a file's last line can lack."""
+    so_far = "OVER (PARTITION BY file_name ORDER BY split_start)"
+    # Each line was counted with a line feed, and the reader drops a byte order mark.
+    surplus = "sum(bytes) OVER (PARTITION BY file_name) - file_bytes"
+    lacks_line_feed = f"{surplus} IN (1, {1 - _BYTE_ORDER_MARK_BYTES})"
+    splits = materialize(
+        scanned.groupBy(*_SPLIT, "file_bytes")
+        .agg(*named(lines="count(*)", first="min(position)", bytes="sum(bytes)"))
         .selectExpr(
-            "* EXCEPT (quotes, seen, anchored, starts)",
-            f"count_if(starts) OVER ({_LINES_OF_SPLIT}) AS no_if_closed",
-            f"count_if(if(anchored, starts, NOT starts)) OVER ({_LINES_OF_SPLIT}) AS no_if_open",
+            *_SPLIT,
+            f"sum(lines) {so_far} - lines + 1 - first AS shift",
+            f"if({lacks_line_feed}, sum(lines) OVER (PARTITION BY file_name), 0) AS unended_line",
         )
     )
+    if splits.count() <= _BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    return scanned.join(splits, _SPLIT).selectExpr(
+        "*", "position + shift AS line_no", "line_no != unended_line AS has_line_feed"
+    )
 
 
-def _split_offsets(scanned: DataFrame) -> DataFrame:
-    """Per split, whether it `begins_open` and the number of `earlier_records` in its file."""
-    splits = scanned.groupBy(*_SPLIT).agg(
-        *named(
-            quotes="int(max_by(open, position))",
-            has_complete_line="bool_or(complete)",
-            if_closed="max(no_if_closed)",
-            if_open="max(no_if_open)",
-        )
+def _spans(numbered: DataFrame) -> DataFrame:
+    """The `first_line` and `last_line` of every record of several lines."""
+    ended = "if(has_line_feed OR NOT ends_in_return, ended, NULL) AS ended"
+    telling = numbered.where("line_no > 1 AND (is_odd OR added > 0)")
+    odd_lines = materialize(
+        with_preceding_sums(telling, "split_start", ["line_no"], ["file_name"], fields="added")
+        .where("is_odd")
+        .selectExpr(*_SPLIT, "line_no", f"struct(line_no, fields, begun, {ended}) AS own")
     )
-    return (
-        _with_quote_state(splits, "has_complete_line", _SPLITS_OF_FILE)
-        .selectExpr("*", f"lag(open, 1, false) OVER ({_SPLITS_OF_FILE}) AS begins_open")
-        .selectExpr("*", "if(begins_open, if_open, if_closed) AS records")
+    fitting = materialize(
+        with_adjacent(odd_lines, "split_start", "line_no", ["file_name"], "lead", next="own")
+        .where(f"own.begun + next.fields - own.fields + next.ended - 1 = {len(LINE_COLUMNS)}")
         .selectExpr(
-            *_SPLIT,
-            "begins_open",
-            f"sum(records) OVER ({_SPLITS_OF_FILE}) - records AS earlier_records",
+            "file_name",
+            "line_no AS first_line",
+            "next.line_no AS last_line",
+            "coalesce(own.ended, next.begun) IS NOT NULL AS may_touch",
         )
     )
-
-
-def _with_quote_state(rows: DataFrame, reset: str, window: str) -> DataFrame:
-    """Whether a quote is `open` after each row, counting `quotes` from the last `reset` row on.
-
-    `anchored` says that there was a reset, so that the state does not depend on what came before
-    the window.
-    """
-    before_reset = f"max(if({reset}, seen - quotes, NULL)) OVER ({window})"
-    return rows.selectExpr("*", f"sum(quotes) OVER ({window}) AS seen").selectExpr(
-        "*",
-        f"(seen - coalesce({before_reset}, 0)) % 2 = 1 AS open",
-        f"{before_reset} IS NOT NULL AS anchored",
+    # A rare line could both end one record and begin another. Of such a chain, every other counts.
+    in_order = "OVER (PARTITION BY file_name ORDER BY first_line)"
+    chained = (
+        fitting.where("may_touch")
+        .selectExpr(
+            "*",
+            f"row_number() {in_order} AS number",
+            f"lag(last_line) {in_order} <=> first_line AS touches",
+        )
+        .selectExpr("*", f"number - max(if(touches, NULL, number)) {in_order} AS place")
+        .where("place % 2 = 0")
     )
+    return fitting.where("NOT may_touch").union(chained.select(*fitting.columns))

@@ -1,19 +1,41 @@
 """CSV files and records. The broken records are made up for the tests."""
 
 import random
+import re
 
 import pytest
 
 from ladinglab.errors import DataQualityError
+from ladinglab.functions.csv_grammar import is_loadable
 from ladinglab.operators.csv_records import loadable_rows, rejected_records
 from ladinglab.plans import tables
-from ladinglab.plans.loading import load_raw
+from ladinglab.plans.loading import load_exports, load_raw
 from ladinglab.schema import LINE_COLUMNS
-from ladinglab.sources.exports import fingerprint, read_exports
+from ladinglab.sources.exports import file_lines, fingerprint, records_from_lines
+from ladinglab.sources.scratch import materialize
+from ladinglab.sources.tables import scan_table
 from tests.builders import csv_line, frame
 from tests.compare import assert_same_rows, rows_of
 
 EMPTY_FIELDS = "," * 32
+RECORD = re.compile(
+    r"""(?:( *[+-]?\d+ *)|"( *[+-]?\d+ *)")?(?:,(?:"(?:[^"]|"")*+"|[^",\r\n]*)){32}(?=\r?\n|\Z)""",
+    re.ASCII,
+)
+LINE = re.compile(r"[^\n]*?(?=\r?\n|\Z)")
+
+
+def read_in_order(content: str) -> list[tuple]:
+    """A file's records, found the slow way: `(first line, lines, text, whether it loads)`."""
+    found, place, line_no = [], len(content.partition("\n")[0]) + 1, 2
+    while place < len(content):
+        record = RECORD.match(content, place)
+        loads = bool(record) and -(2**63) <= int(record[1] or record[2] or 0) < 2**63
+        text = (record if loads else LINE.match(content, place))[0]
+        found.append((line_no, text.count("\n") + 1, text, loads))
+        line_no += text.count("\n") + 1
+        place += len(text) + 1 + content.startswith("\r", place + len(text))
+    return found
 
 
 def random_rows(count: int) -> list[dict]:
@@ -58,27 +80,82 @@ def test_each_broken_record_gets_its_first_reason(spark):
     assert rows_of(loadable_rows(mixed), "id") == [(7,)]
 
 
-@pytest.mark.parametrize(("line_end", "split_bytes"), [("\n", 97), ("\r\n", 1500), ("\n", 2**20)])
-def test_files_give_their_records_wherever_they_are_split(spark, tmp_path, line_end, split_bytes):
-    whole = "1" + EMPTY_FIELDS
-    long_field = csv_line({"id": 2, "brand": "line\n" * 90})
-    files = {
-        "a.csv": ["\ufeffid" + EMPTY_FIELDS, *map(csv_line, random_rows(25)), long_field, whole],
-        "b b.csv": ["header", whole, '2,"cut off', whole, "", long_field, "too,short", whole],
-        "only_header.csv": ["header"],
-    }
-    for name, texts in files.items():
-        (tmp_path / name).write_bytes("".join(text + line_end for text in texts).encode())
+def loaded_from_files(spark, folder, contents: dict[str, str], split_bytes: int) -> dict:
+    """Per file, its records as `(first line, lines, text, whether it loads)`."""
+    for name, content in contents.items():
+        (folder / name).write_bytes(content.encode())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    lines = materialize(file_lines(session.read.text(str(folder), lineSep="\n")))
+    session.conf.unset("spark.sql.files.maxPartitionBytes")
 
     name = "url_decode(substring_index(file_name, '/', -1))"
-    found = rows_of(read_exports(session, str(tmp_path)), name, "record_no", "record_text")
-    assert sorted(found) == [
-        (name, number, text.removeprefix("\ufeff"))
-        for name, texts in files.items()
-        for number, text in enumerate(texts, start=1)
+    columns = name, "record_no", "line_count", "record_text", is_loadable("record_text")
+    found = sorted(rows_of(records_from_lines(lines).where("record_no > 1"), *columns))
+    return {name: [row[1:] for row in found if row[0] == name] for name in contents}
+
+
+def test_a_broken_line_neither_takes_a_neighbour_nor_invents_one(spark, tmp_path):
+    two, three = (csv_line({"id": n, "item_description": "a\nb"}) for n in (2, 3))
+    plain = "4" + EMPTY_FIELDS
+    holding_a_record = csv_line({"id": 5, "item_description": f"a\n99{EMPTY_FIELDS}\nb"})
+    contents = {
+        "cut off.csv": "\n".join(["header", '1,"cut off', two, three, plain]),
+        "stray.csv": "\r\n".join(['\ufeff"header', '1,5" pipe' + EMPTY_FIELDS[1:], two, ""]),
+        "nested.csv": "\n".join(["header", holding_a_record, "", plain + "\r"]),
+        "empty.csv": "",
+    }
+    assert loaded_from_files(spark, tmp_path, contents, 2**20) == {
+        "cut off.csv": [
+            (2, 1, '1,"cut off', False),
+            (3, 2, two, True),
+            (5, 2, three, True),
+            (7, 1, plain, True),
+        ],
+        "stray.csv": [(2, 1, '1,5" pipe' + EMPTY_FIELDS[1:], False), (3, 2, two, True)],
+        "nested.csv": [(2, 3, holding_a_record, True), (5, 1, "", False), (6, 1, plain + "\r", False)],
+        "empty.csv": [],
+    }
+
+
+@pytest.mark.parametrize("split_bytes", [331, 2500, 2**20])
+def test_files_give_their_records_wherever_they_are_split(spark, tmp_path, split_bytes):
+    chance = random.Random(0)
+    ends_one_and_begins_another = "7" + "," * 16 + '"' + "," * 16
+    pieces = [
+        *map(csv_line, random_rows(4)),
+        *[ends_one_and_begins_another] * 5,
+        csv_line({"id": 2, "brand": '""\n' * 150}),
+        csv_line({"id": 3, "vendor": "a\nb", "brand": "c\n\nd"}),
+        csv_line({"id": 2**63, "brand": "a\nb"}),
+        *("", '1,"cut off', 'x"' + EMPTY_FIELDS[1:], "1" + EMPTY_FIELDS, '"a",b', "too,short"),
     ]
+    contents = {
+        f"{n}.csv": mark + line_end.join(["header", *chance.choices(pieces, k=30)]) + last_end
+        for n, (mark, line_end, last_end) in enumerate(
+            [("", "\n", "\n"), ("\ufeff", "\r\n", "\r"), ("\ufeff", "\r\n", "\r\n"), ("", "\n", "")]
+        )
+    }
+    expected = {name: read_in_order(content) for name, content in contents.items()}
+    assert loaded_from_files(spark, tmp_path, contents, split_bytes) == expected
+
+
+def test_the_sample_records_load_alike_from_files(spark, medium_dir, tmp_path, warehouse):
+    table = scan_table(spark, medium_dir, "csv_records")
+    (folder := tmp_path / "exports").mkdir()
+    for name, _, text in sorted(rows_of(table, "file_name", "record_no", "record_text")):
+        with open(folder / name.replace("/", "-"), "ab") as export:
+            export.write(text.encode() + b"\n")
+    load = load_exports(str(folder), warehouse)
+    assert_same_rows(load.raw.select(*LINE_COLUMNS), loadable_rows(table).select(*LINE_COLUMNS))
+    broken_lines = rejected_records(table).selectExpr(r"explode(split(record_text, '\r?\n'))")
+    assert sorted(rows_of(load.rejects, "record_text")) == sorted(rows_of(broken_lines))
+
+
+def test_each_record_is_examined_once_even_in_a_strict_load(spark, warehouse, written_plans):
+    load_raw(materialize(records(spark, ["1" + EMPTY_FIELDS])), warehouse, strict=True)
+    assert sum("RLIKE" in plan for plan in written_plans) == 1
 
 
 def test_a_load_replaces_the_last_one(spark, warehouse):
