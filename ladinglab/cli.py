@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ladinglab import queries
 from ladinglab.assistant.sandbox import adhoc_query, open_sandbox
 from ladinglab.errors import DataQualityError, RejectedStatementError
-from ladinglab.plans import loading, rebuild, refresh, reporting, tables, views
+from ladinglab.plans import fact_table, loading, rebuild, refresh, reporting, tables, views
 from ladinglab.session import build_session
-from ladinglab.sources.exports import read_exports, stream_exports
+from ladinglab.sources.exports import stream_exports
+from ladinglab.sources.scratch import releasing_steps
 from ladinglab.sources.warehouse import Warehouse
 from ladinglab.streaming.lines import LOAD_LEDGER, ingest_files
 
@@ -43,8 +44,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace the raw table with CSV exports, and show the rejected records."""
-    records = read_exports(spark, args.exports)
-    load = loading.load_raw(records, Warehouse(spark, args.warehouse), args.strict)
+    load = loading.load_exports(args.exports, Warehouse(spark, args.warehouse), args.strict)
     return load.rejects.drop("record_text")
 
 
@@ -66,28 +66,34 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return warehouse.read(tables.QUALITY_REPORT)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Enter the fact table and the KPI views in the catalog, and show their names."""
+    return spark.sql(f"SHOW VIEWS IN {views.publish_catalog(Warehouse(spark, args.warehouse))}")
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the data of the KPI charts, and show the executive summary."""
     warehouse = Warehouse(spark, args.warehouse)
-    views.publish_views(warehouse.read(tables.FACTS))
+    views.register_views(fact_table.read(warehouse))
     return reporting.write_kpi_report(warehouse)
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store and show the exploratory profile of the fact table."""
     warehouse = Warehouse(spark, args.warehouse)
-    return reporting.write_exploration_report(warehouse.read(tables.FACTS), warehouse)
+    return reporting.write_exploration_report(fact_table.read(warehouse), warehouse)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Screen one SELECT and run it over the fact table and the KPI views."""
-    facts = Warehouse(spark, args.warehouse).read(tables.FACTS)
+    facts = fact_table.read(Warehouse(spark, args.warehouse))
     return adhoc_query(open_sandbox(facts), args.statement)
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show a stored table."""
-    return Warehouse(spark, args.warehouse).read(args.table)
+    warehouse = Warehouse(spark, args.warehouse)
+    return fact_table.read(warehouse) if args.table == tables.FACTS else warehouse.read(args.table)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -121,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     command("clean", _clean, "warehouse").add_argument(
         "--strict", action="store_true", help="publish nothing if any value or id is bad"
     )
+    command("publish", _publish, "warehouse")
     command("report", _report, "warehouse")
     command("explore", _explore, "warehouse")
     command("sql", _sql, "warehouse", "statement")
@@ -132,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+@releasing_steps()
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the head of its result."""
     args = _parser().parse_args(argv)

@@ -1,51 +1,54 @@
 """Bringing stored tables up to date from the feeds, without a rebuild.
 
-Every job reads one version of a table and writes the next. A stopped job leaves the earlier
-version readable and can simply be run again.
+A merge looks its ids up in a few narrow columns of the fact table, and then reads and writes only
+the order months that lines leave or enter. A stopped job leaves the earlier table readable and can
+simply be run again.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ladinglab.errors import DataQualityError
+from ladinglab.functions.dates import year_and_month
 from ladinglab.operators import kpis, updates
-from ladinglab.operators.quality import primary_key_violations
 from ladinglab.operators.reshaping import union_all
-from ladinglab.plans import tables
-from ladinglab.sources.scratch import materialize
-from ladinglab.sources.warehouse import Warehouse
+from ladinglab.plans import fact_table, tables
+from ladinglab.sources.scratch import materialize, releasing_steps
+from ladinglab.sources.warehouse import PART, Warehouse, parts_of
 
 DELIVERY_REJECTS = "delivery_rejects"
 PENDING_DELIVERIES = "pending_deliveries"
 MONTHLY_TREND = "monthly_trend"
-TREND_REVISIONS = "monthly_trend_revisions"
-
-_TREND_COLUMNS = ("id", "po_sent_to_vendor_date", "line_item_value", "actual_lead_time_days")
-
-
-def _require_key(facts: DataFrame) -> None:
-    if violation := primary_key_violations(facts).first():
-        raise DataQualityError(f"{violation.row_count} fact rows have the id {violation.id}.")
 
 
 def _with_earlier(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     return union_all([rows, warehouse.read(table)]) if warehouse.exists(table) else rows
 
 
-def upsert_revisions(facts: DataFrame, revisions: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge re-exported and new lines into `facts`; store and return the result as the fact table.
+@releasing_steps()
+def upsert_revisions(revisions: DataFrame, warehouse: Warehouse) -> None:
+    """Merge re-exported and new lines into the stored fact table.
 
-    Revisions without an id are added to a quarantine table. The merged table is published only
-    if its ids are unique.
+    Revisions without an id are added to a quarantine table. The rewritten months are published
+    only if their ids are unique; a changed id is left in no other month.
     """
     rejects = _with_earlier(warehouse, tables.REVISION_REJECTS, revisions.where("id IS NULL"))
     warehouse.replace(tables.REVISION_REJECTS, rejects.distinct())
+
+    facts = warehouse.read(tables.FACTS)
     # With their size known, few changes are broadcast and the wide fact rows are not shuffled.
-    changes = materialize(updates.effective_revisions(facts, updates.revised_lines(revisions)))
-    return warehouse.replace(tables.FACTS, updates.replace_lines(facts, changes), _require_key)
+    revised = materialize(updates.revised_lines(revisions))
+    held = materialize(facts.select("id", PART, *updates.REVISION_STAMP).join(revised, "id", "semi"))
+    changes = updates.effective_revisions(held, revised)
+    left = held.join(changes, "id", "left_semi").select(PART)
+    months = parts_of(left.union(changes.selectExpr(fact_table.ORDER_PART)))
 
+    merged = updates.replace_lines(warehouse.read(tables.FACTS, months), changes)
+    fact_table.patch(merged, months, warehouse, fact_table.require_key)
 
-def merge_delivery_records(facts: DataFrame, records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Enter delivery records into `facts`, and store and return the result as the fact table.
+
+@releasing_steps()
+def merge_delivery_records(records: DataFrame, warehouse: Warehouse) -> None:
+    """Enter delivery records into the stored fact table.
 
     Records without an id or date are added to a quarantine table. Records of lines that the table
     does not have yet wait in `pending_deliveries` and are tried again by every later run.
@@ -53,39 +56,37 @@ def merge_delivery_records(facts: DataFrame, records: DataFrame, warehouse: Ware
     usable = _with_earlier(warehouse, PENDING_DELIVERIES, records.where(updates.IS_USABLE_DELIVERY))
     unusable = records.where(f"NOT ({updates.IS_USABLE_DELIVERY})")
     latest = materialize(updates.latest_deliveries(usable))
+    stamps = warehouse.read(tables.FACTS).select("id", PART, *updates.DELIVERY_STAMP)
+    held = materialize(stamps.join(latest, "id", "left_semi"))
+    months = parts_of(updates.outdated_lines(held, latest))
+
     # The facts go first: no record leaves the waiting list before it is safely entered.
-    merged = warehouse.replace(tables.FACTS, updates.apply_deliveries(facts, latest))
+    merged = updates.apply_deliveries(warehouse.read(tables.FACTS, months), latest)
+    fact_table.patch(merged, months, warehouse)
     warehouse.replace_all(
         {
-            PENDING_DELIVERIES: usable.distinct().join(facts, "id", "left_anti"),
+            PENDING_DELIVERIES: usable.distinct().join(held, "id", "left_anti"),
             DELIVERY_REJECTS: _with_earlier(warehouse, DELIVERY_REJECTS, unusable).distinct(),
         }
     )
-    return merged
 
 
-def refresh_monthly_trend(
-    facts: DataFrame, revisions: DataFrame, warehouse: Warehouse
-) -> DataFrame:
-    """Update the stored monthly trend for `revisions`, recomputing only the months they touch.
+def refresh_monthly_trend(warehouse: Warehouse) -> DataFrame:
+    """Bring the stored monthly trend up to the stored fact table, and return it.
 
-    `facts` is the unrevised table, whose trend is stored first if there is none yet. The revisions
-    of earlier runs are remembered, so `revisions` may be the whole feed or only its new rows. The
-    `refreshed` column marks the months that this run recomputed.
+    The trend is written under the number of the fact table's last write, so the next refresh knows
+    which months were written since. Those are recomputed, not adjusted, and so cannot count
+    anything twice. `refreshed` marks the months that merges have touched since the last rebuild.
     """
-    if warehouse.exists(MONTHLY_TREND):
-        trend = warehouse.read(MONTHLY_TREND)
-    else:
-        trend = warehouse.replace(MONTHLY_TREND, kpis.monthly_trend(facts))
-    lines = facts.select(*_TREND_COLUMNS)
-    revised = materialize(
-        updates.revised_lines(revisions).select(*_TREND_COLUMNS, "exported_at", "revision_id")
-    )
-    winners = updates.latest_revisions(_with_earlier(warehouse, TREND_REVISIONS, revised))
-    months = updates.touched_months(_with_earlier(warehouse, TREND_REVISIONS, lines), revised)
-    refreshed = warehouse.replace(
-        MONTHLY_TREND, updates.refresh_months(trend, updates.replace_lines(lines, winners), months)
-    )
-    # Written last: until the trend is stored, a rerun must still see where lines were counted.
-    warehouse.replace(TREND_REVISIONS, winners)
-    return refreshed.orderBy("order_month")
+    earlier = warehouse.last_write(MONTHLY_TREND)
+    seen = int(earlier.run_id) if earlier else 0
+    parts = warehouse.parts(tables.FACTS)
+    month = F.expr(year_and_month("order_month"))
+
+    stale = [part for part, write in parts if write.number > seen]
+    trend = kpis.monthly_trend(warehouse.read(tables.FACTS, stale), ordered=False)
+    if current := [part for part, write in parts if write.number <= seen]:
+        trend = trend.unionByName(warehouse.read(MONTHLY_TREND).where(month.isin(current)))
+    run = warehouse.for_run(str(warehouse.last_write(tables.FACTS).number))
+    merged = month.isin([part for part, write in parts if write.kind == "patch"])
+    return run.replace(MONTHLY_TREND, trend).withColumn("refreshed", merged).orderBy("order_month")

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from ladinglab.operators.reshaping import side_by_side
 from ladinglab.plans import tables
-from ladinglab.plans.loading import load_raw
+from ladinglab.plans.loading import load_exports
 from ladinglab.plans.rebuild import rebuild_facts
 from ladinglab.plans.reporting import summarize_views
-from ladinglab.plans.views import publish_views
-from ladinglab.sources.exports import fingerprint, read_exports
+from ladinglab.plans.views import publish_catalog
+from ladinglab.sources.exports import fingerprint
 from ladinglab.sources.warehouse import Warehouse
 
 
@@ -23,14 +23,14 @@ def full_refresh(exports: str, warehouse: Warehouse, run_id: str | None = None)
     if run.has_written(tables.RAW) and run.has_written(tables.CSV_REJECTS):
         raw, rejects = run.read(tables.RAW), run.read(tables.CSV_REJECTS)
     else:
-        raw, rejects, *_ = load_raw(read_exports(spark, exports), run)
+        raw, rejects, *_ = load_exports(exports, run)
     rebuild = rebuild_facts(raw, run)
-    publish_views(rebuild.facts)
+    database = publish_catalog(run)
     summary = side_by_side(
         raw.selectExpr("count(*) AS loaded_rows"),
         rejects.selectExpr("count(*) AS rejected_records"),
         rebuild.facts.selectExpr("count(*) AS clean_rows"),
         rebuild.key_violations.selectExpr("coalesce(sum(row_count), 0) AS bad_key_rows"),
-        summarize_views(spark),
+        summarize_views(spark, database),
     )
     return run.replace("refresh_summary", summary)

@@ -6,25 +6,30 @@ from ladinglab.functions.expressions import literal
 from ladinglab.operators import distributions, kpis, profiling, reports
 from ladinglab.operators.reshaping import union_all
 from ladinglab.plans import tables
+from ladinglab.sources.scratch import releasing_steps
 from ladinglab.sources.warehouse import Warehouse
 
 # The columns whose distribution is drawn, and whether on a logarithmic axis.
 DRAWN_COLUMNS = {"actual_lead_time_days": False, "unit_price": True}
 
 
-def summarize_views(spark: SparkSession) -> DataFrame:
-    """The executive summary of the published views."""
+def summarize_views(spark: SparkSession, database: str) -> DataFrame:
+    """The executive summary of the views that are published in `database`."""
+
+    def view(name: str) -> DataFrame:
+        return spark.table(f"{database}.{name}")
+
     return reports.kpi_summary(
-        kpis.headline(spark.table(tables.FACTS)),
-        spark.table("vw_otd_by_country"),
-        spark.table("vw_freight_efficiency_by_mode"),
-        reports.top_vendors(spark.table("vw_vendor_scorecard"), 1),
-        reports.top_late_drivers(spark.table("vw_late_shipment_drivers"), 1),
+        kpis.headline(view(tables.FACTS)),
+        view("vw_otd_by_country"),
+        view("vw_freight_efficiency_by_mode"),
+        reports.top_vendors(view("vw_vendor_scorecard"), 1),
+        reports.top_late_drivers(view("vw_late_shipment_drivers"), 1),
     )
 
 
 def write_kpi_report(warehouse: Warehouse) -> DataFrame:
-    """Store the data of every KPI chart, read from the published views; return the summary."""
+    """Store the data of every KPI chart, read from the session's views; return the summary."""
     view = warehouse.spark.table
     charts = warehouse.replace_all(
         {
@@ -68,6 +73,7 @@ def density_curves(facts: DataFrame) -> DataFrame:
     )
 
 
+@releasing_steps()
 def write_exploration_report(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the whole profile of the fact table; return its figures, one per row."""
     parts = warehouse.replace_all(

@@ -1,6 +1,8 @@
 """Making the fact table and the nine KPI views readable by name."""
 
 import logging
+import re
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +10,9 @@ from ladinglab.functions.expressions import literal
 from ladinglab.operators import kpis
 from ladinglab.operators.reshaping import union_all
 from ladinglab.plans.tables import FACTS
+from ladinglab.schema import FACT_COLUMNS
+from ladinglab.sources import files
+from ladinglab.sources.warehouse import PART, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -29,42 +34,98 @@ FACTS_ALIAS = "clean_shipment_pricing"
 _KEY_COLUMNS = ("key1", "key2", "key3")
 
 
-def create_views(spark: SparkSession, table: str = FACTS, temporary: bool = True) -> None:
-    """Create or replace the KPI views over a named table.
+def register_views(facts: DataFrame) -> None:
+    """Make just these `facts` readable as `shipment_facts` in their session, with the KPI views."""
+    facts.select(*FACT_COLUMNS).createOrReplaceTempView(FACTS)
+    _create_views(facts.sparkSession, "TEMPORARY VIEW", prefix="")
 
-    They are defined by SQL text, so they show whatever bears that name when they are read. Over a
-    catalog table they can be permanent, for dashboards in other sessions.
-    """
-    kind = "TEMPORARY VIEW" if temporary else "VIEW"
-    for name, kpi in VIEWS.items():
-        comment = literal(kpi.purpose)
-        spark.sql(f"CREATE OR REPLACE {kind} {name} COMMENT {comment} AS {kpi.sql(table)}")
 
+def database_of(warehouse: Warehouse) -> str:
+    """The catalog database of a warehouse: its folder's name, and a checksum of its location."""
+    location = files.uri(warehouse.spark, warehouse.root)
+    folder = re.sub(r"[^a-z\d]", "_", location.rpartition("/")[2].lower())
+    return f"{folder}_db{zlib.crc32(location.encode()):08x}"
 
-def publish_views(facts: DataFrame) -> None:
-    """Make `facts` readable as `shipment_facts` in its session, with the KPI views on top."""
-    spark = facts.sparkSession
-    facts.createOrReplaceTempView(FACTS)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {FACTS_ALIAS} AS TABLE {FACTS}")
-    create_views(spark)
 
+def publish_catalog(warehouse: Warehouse) -> str:
+    """Enter the stored fact table and the KPI views in the catalog, and return their database.
+
+    The names last as long as the catalog, and show every later rebuild or merge in all sessions
+    that share it, with nothing to publish or refresh again.
+    """
+    spark, database = warehouse.spark, database_of(warehouse)
+    location = literal(files.qualified(spark, f"{warehouse.root}/catalog"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+    update_catalog(warehouse)
+    _create_views(spark, "VIEW", prefix=f"{database}.")
+    log.info("Published %s and its views in the database %s.", FACTS, database)
+    return database
 
-def report_headline(spark: SparkSession, table: str = FACTS) -> dict[str, float | None]:
+
+def update_catalog(warehouse: Warehouse) -> None:
+    """If the warehouse is published, point the fact table's name at its last write.
+
+    Sessions cache the files of a table but not the definition of a view. So each write becomes an
+    external table of its own, and the lasting name is a view that switches to it in one step.
+    """
+    spark, database = warehouse.spark, database_of(warehouse)
+    if not spark.catalog.databaseExists(database):
+        return
+
+    def location(path: str) -> str:
+        return f"LOCATION {literal(files.qualified(spark, path))}"
+
+    last = warehouse.last_write(FACTS)
+    snapshot = f"{database}.{FACTS}_{last.number:06}"
+    columns = ", ".join(map(" ".join, warehouse.read(FACTS, parts=()).dtypes))
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {snapshot} ({columns}) USING parquet"
+        f" PARTITIONED BY ({PART}) {location(last.path)}"
+    )
+    if partitions := " ".join(
+        f"PARTITION ({PART} = {part}) {location(write.folder(part))}"
+        for part, write in warehouse.parts(FACTS)
+    ):
+        spark.sql(f"ALTER TABLE {snapshot} ADD IF NOT EXISTS {partitions}")
+    published = f"SELECT {', '.join(FACT_COLUMNS)} FROM {snapshot}"
+    verb = "ALTER" if spark.catalog.tableExists(f"{database}.{FACTS}") else "CREATE"
+    spark.sql(f"{verb} VIEW {database}.{FACTS} AS {published}")
+
+
+def report_headline(spark: SparkSession, database: str) -> dict[str, float | None]:
     """Log and return the two KPIs that have no view."""
-    figures = spark.sql(kpis.headline.sql(table)).first().asDict()
-    log.info("Headline figures of %s: %s", table, figures)
+    figures = spark.sql(kpis.headline.sql(f"{database}.{FACTS}")).first().asDict()
+    log.info("Headline figures of %s: %s", database, figures)
     return figures
 
 
-def read_views(spark: SparkSession) -> DataFrame:
+def read_views(spark: SparkSession, database: str) -> DataFrame:
     """Every figure of every published view, one per row, for exports and comparisons."""
-    figures = []
+    # A view's rows are distinct as they are. Saying so lets Spark leave out the view's sort.
+    return union_all(
+        _figures(spark.table(f"{database}.{name}").distinct(), name, list(kpi.keys))
+        for name, kpi in VIEWS.items()
+    )
+
+
+def read_shape(spark: SparkSession, database: str) -> DataFrame:
+    """The rows and columns of the published fact table, counted in the form of `read_views`."""
+    facts = spark.table(f"{database}.{FACTS}")
+    shape = facts.selectExpr("count(*) AS row_count", f"{len(facts.columns)} AS column_count")
+    return _figures(shape, FACTS, [])
+
+
+def _create_views(spark: SparkSession, kind: str, prefix: str) -> None:
+    spark.sql(f"CREATE OR REPLACE {kind} {prefix}{FACTS_ALIAS} AS TABLE {prefix}{FACTS}")
     for name, kpi in VIEWS.items():
-        keys = [*kpi.keys, *["NULL"] * len(_KEY_COLUMNS)]
-        rows = spark.table(name).selectExpr(
-            f"{literal(name)} AS view_name",
-            *(f"string({key}) AS {column}" for column, key in zip(_KEY_COLUMNS, keys)),
-            *(f"double({measure}) AS {measure}" for measure in kpi.measures),
-        )
-        figures.append(rows.unpivot(["view_name", *_KEY_COLUMNS], None, "measure", "value"))
-    return union_all(figures)
+        definition = f"COMMENT {literal(kpi.purpose)} AS {kpi.sql(prefix + FACTS)}"
+        spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} {definition}")
+
+
+def _figures(rows: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    padded = [*keys, *["NULL"] * len(_KEY_COLUMNS)]
+    return rows.selectExpr(
+        f"{literal(name)} AS view_name",
+        *(f"string({key}) AS {column}" for column, key in zip(_KEY_COLUMNS, padded)),
+        *(f"double({measure}) AS {measure}" for measure in rows.columns if measure not in keys),
+    ).unpivot(["view_name", *_KEY_COLUMNS], None, "measure", "value")

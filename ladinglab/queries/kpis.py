@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ladinglab.operators import kpis, linking
-from ladinglab.plans import views
+from ladinglab.plans import fact_table, views
 from ladinglab.queries import duckdb_sql as duck
-from ladinglab.queries.inputs import read_facts, read_raw
+from ladinglab.queries.inputs import open_warehouse, read_facts, read_raw
 from ladinglab.queries.spend import VENDOR_NAME_CLUSTERS_SQL
 
 
@@ -178,11 +178,15 @@ def quantity_price_correlation_sql(facts: str) -> str:
 QUANTITY_PRICE_CORRELATION_SQL = quantity_price_correlation_sql("shipment_facts")
 
 
-def publish_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the fact table and the nine `vw_` views in the session, and read them all back."""
-    views.publish_views(read_facts(spark, data_dir))
-    views.report_headline(spark)
-    return views.read_views(spark)
+def publish_kpi_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the fact table, publish it and the nine `vw_` views in the catalog, and read them."""
+    warehouse = open_warehouse(spark, output_dir)
+    fact_table.replace(read_facts(spark, data_dir), warehouse)
+    database = views.publish_catalog(warehouse)
+    views.report_headline(spark, database)
+    return views.read_views(spark, database)
 
 
 def _view_figures_sql(name: str, rows: str) -> str:

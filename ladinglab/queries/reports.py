@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladinglab.operators import kpis, reports
 from ladinglab.plans.reporting import write_kpi_report
-from ladinglab.plans.views import publish_views
+from ladinglab.plans.views import register_views
 from ladinglab.queries import duckdb_sql as duck
 from ladinglab.queries import kpis as kpi_queries
 from ladinglab.queries.inputs import open_warehouse, read_facts
@@ -175,7 +175,7 @@ FROM {duck.FACTS} GROUP BY country HAVING count(*) >= 50"""
 
 def kpi_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the data behind every KPI chart, and return the executive summary."""
-    publish_views(read_facts(spark, data_dir))
+    register_views(read_facts(spark, data_dir))
     return write_kpi_report(open_warehouse(spark, output_dir))
 
 

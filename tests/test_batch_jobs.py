@@ -10,6 +10,7 @@ from ladinglab.plans import tables
 from ladinglab.plans.rebuild import rebuild_facts, rebuild_facts_strictly
 from ladinglab.plans.refresh import full_refresh
 from ladinglab.queries import profiling, reports
+from ladinglab.sources.scratch import shared_folder
 from tests.builders import csv_line, frame
 from tests.compare import assert_same_rows, rows_of, run_duckdb
 
@@ -68,6 +69,17 @@ def test_the_gate_publishes_only_a_faultless_table(spark, warehouse):
     assert rows_of(warehouse.read("gate_key_violations")) == [(None, "null_id", 1)]
 
 
+def test_the_gate_drops_copies_only_once(spark, warehouse, written_plans):
+    rebuild_facts_strictly(frame(spark, "raw_shipments", [LINE, LINE]), warehouse)
+    assert sum("row_number" in plan for plan in written_plans) == 1
+
+
+def test_a_stored_job_leaves_no_steps_behind(spark, exports, warehouse):
+    before = set(Path(shared_folder(spark)).glob("step-*"))
+    full_refresh(exports, warehouse)
+    assert set(Path(shared_folder(spark)).glob("step-*")) == before
+
+
 def test_a_refresh_resumes_after_a_stop_at_any_stage(exports, warehouse, stopped_at):
     stages = (tables.RAW, tables.FACTS, tables.QUALITY_REPORT, "refresh_summary")
     for table in stages:
@@ -111,12 +123,14 @@ def test_the_exploration_report_stores_profile_and_distributions(spark, small_di
 
 
 def test_the_command_line_goes_from_files_to_an_answer(exports, warehouse, capsys):
-    with pytest.raises(SystemExit, match="Record 3"):
+    with pytest.raises(SystemExit, match="Record 4"):
         cli.main(["load", exports, warehouse.root, "--strict"])
     cli.main(["load", exports, warehouse.root])
     cli.main(["clean", warehouse.root, "--strict"])
     cli.main(["sql", warehouse.root, "SELECT country FROM vw_otd_by_country"])
     assert "|North Land|" in capsys.readouterr().out
+    cli.main(["publish", warehouse.root])
+    assert "vw_monthly_trend" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="does not start with SELECT"):
         cli.main(["sql", warehouse.root, "DROP VIEW shipment_facts"])
 

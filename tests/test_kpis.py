@@ -3,10 +3,11 @@
 import pytest
 
 from ladinglab.operators import delays, kpis, pricing, reports, slices
-from ladinglab.plans import views
+from ladinglab.plans import fact_table, merging, views
+from ladinglab.schema import FACT_COLUMNS
 from ladinglab.queries.inputs import read_facts
-from tests.builders import day, delivered, facts
-from tests.compare import rows_of
+from tests.builders import day, delivered, facts, frame
+from tests.compare import plan_of, rows_of
 
 
 def test_unjudged_lines_count_as_shipments_but_not_in_the_rate(spark):
@@ -111,26 +112,28 @@ def test_only_unhurried_flights_count_towards_savings(spark):
         bill = {"weight_kilograms": 10, "freight_cost_usd": freight}
         return delivered(0, country="A", shipment_mode=mode, po_sent_to_vendor_date=ordered, **bill)
 
-    lines = [line("Ocean", "2021-04-01", 20)] * 2 + [line("Truck", "2021-05-30", 1)]
-    lines += [line("Air", "2021-04-01", 90), line("Air", "2021-04-02", 500)]
+    lines = [line(mode, "2021-04-01", 20) for mode in ("Ocean", "ocean")]
+    lines += [line("Truck", "2021-05-30", 1)]
+    lines += [line("air", "2021-04-01", 90), line("Air", "2021-04-02", 500)]
     savings = pricing.mode_switch_savings(facts(spark, lines), min_lines=2)
     assert rows_of(savings) == [("A", "Air", "Ocean", 1, 90, 20, 70)]
 
 
-def test_views_follow_a_replaced_fact_table(spark):
-    session = spark.newSession()
+def test_another_session_reads_current_views_after_a_merge_and_a_rebuild(spark, warehouse):
+    def rates() -> list[tuple]:
+        assert tuple(reader.table(f"{database}.shipment_facts").columns) == FACT_COLUMNS
+        return rows_of(reader.sql(f"SELECT * FROM {database}.vw_otd_by_country"))
+
+    fact_table.replace(facts(spark, [delivered(0, country="A")]), warehouse)
+    reader = spark.newSession()
     for _ in range(2):
-        views.publish_views(facts(session, [delivered(0, country="A")]))
-        assert rows_of(session.table("vw_otd_by_country")) == [("A", 1, 1, 100)]
-    facts(session, [delivered(1, country="B")]).createOrReplaceTempView("shipment_facts")
-    assert rows_of(session.sql("SELECT * FROM vw_otd_by_country")) == [("B", 1, 0, 0)]
-    assert views.report_headline(session)["on_time_delivery_rate_pct"] == 0
-
-
-def test_views_over_a_catalog_table_outlive_their_session(spark):
-    session = spark.newSession()
-    session.sql("CREATE DATABASE dashboards")
-    session.catalog.setCurrentDatabase("dashboards")
-    facts(session, [delivered(0, country="A")]).write.saveAsTable("lines")
-    views.create_views(session, "lines", temporary=False)
-    assert rows_of(spark.table("dashboards.vw_otd_by_country")) == [("A", 1, 1, 100)]
+        database = views.publish_catalog(warehouse)
+        assert rates() == [("A", 1, 1, 100)]
+
+    moved = {"revision_id": 1, "exported_at": "2025-01-01", "id": 1, "country": "b"}
+    merging.upsert_revisions(frame(spark, "shipment_revisions", [moved]), warehouse)
+    assert rates() == [("B", 1, 0, None)]
+    fact_table.replace(facts(spark, [delivered(1, country="C")]), warehouse)
+    assert rates() == [("C", 1, 0, 0)]
+    assert views.report_headline(reader, database)["on_time_delivery_rate_pct"] == 0
+    assert "rangepartitioning" not in plan_of(views.read_views(reader, database))
