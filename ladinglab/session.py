@@ -14,6 +14,11 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hot join key is split even if the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streaming jobs remember every key, which is more than a heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -1,6 +1,7 @@
 """Jobs that keep warehouse tables current while the feeds arrive.
 
-Each takes a streaming DataFrame and a `Warehouse`, and returns the started query. Rows and their
-repeats arrive up to weeks late and none may be dropped, so no watermark could ever free a state
-store. What a job must remember is therefore kept in warehouse tables, not on the executors.
+Each takes a streaming DataFrame and a `Warehouse`, and returns the started query. What a job must
+remember per key lies in Spark's state store, so a batch looks up its own keys and then reads and
+writes only the parts of a table that they concern. Rows and their repeats arrive up to weeks late
+and none may be dropped, so there is no watermark: give large jobs the RocksDB state store.
 """

@@ -3,73 +3,79 @@
 import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ladinglab.functions import measures as m
-from ladinglab.functions.dates import utc_day, utc_midnight
+from ladinglab.functions.dates import utc_day, utc_midnight, year_and_month
 from ladinglab.functions.expressions import named
-from ladinglab.operators.ranking import first_per_group
 from ladinglab.operators.updates import IS_USABLE_DELIVERY
-from ladinglab.sources.warehouse import Warehouse
-from ladinglab.streaming.runner import accumulate, compact, start_job
+from ladinglab.sources.scratch import materialize
+from ladinglab.sources.warehouse import PART, Warehouse, parts_of
+from ladinglab.streaming.runner import accumulate, start_job
 
-WATCHED_LINES = "watched_lines"
+FIRST_RECORDS = "first_delivery_records"
 ALERTS = "delivery_alerts"
-COUNTED_DELIVERIES = "counted_deliveries"
 WEEKLY_LATENESS = "weekly_lateness"
 
 
-def _merge_alerts(alerts: DataFrame) -> DataFrame:
-    return first_per_group(alerts, ["id"], ["cleared_at NULLS LAST"])
+def _with_lines(records: DataFrame, lines: DataFrame) -> DataFrame:
+    """Join stored `records` to their lines. The scan skips what lies outside their range of ids."""
+    lowest, highest = records.selectExpr("min(id)", "max(id)").first()
+    return records.join(lines.where(F.col("id").between(lowest, highest)), "id")
+
+
+def _first_records(records: DataFrame) -> DataFrame:
+    return records.groupBy("id").agg(*named(recorded_at="min(recorded_at)"))
+
+
+def _updated(alerts: DataFrame, first_records: DataFrame) -> DataFrame:
+    cleared_at = F.least("cleared_at", "recorded_at")
+    status = F.when(cleared_at.isNull(), "open").otherwise("cleared")
+    return (
+        alerts.join(first_records, "id", "left")
+        .withColumns({"status": status, "cleared_at": cleared_at})
+        .where("cleared_at IS NULL OR cleared_at >= alert_at")
+        .drop("recorded_at")
+    )
 
 
 def track_alerts(
-    records: DataFrame, facts: DataFrame, warehouse: Warehouse, every: str | None = None
+    records: DataFrame,
+    facts: DataFrame,
+    warehouse: Warehouse,
+    closing_day: datetime.date,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Follow the open, scheduled lines of `facts` until a delivery is recorded for them.
+    """Keep `delivery_alerts` current: one row per open line that was due before `closing_day`.
 
-    The stored table holds each line's deadline and first record, so `current_alerts` can tell for
-    any day which lines are overdue; the job needs no timer and no restart as days pass.
+    A later record leaves an alert 'cleared'. One that was entered in time withdraws it, however
+    late it arrives. The first record of every id is remembered, so the job can be started again
+    with newer facts or a later day. With a day far ahead, readers pick the alerts by `alert_at`.
     """
-    deadline = utc_midnight("date_add(scheduled_delivery_date, 1)")
-    is_open = "delivered_to_client_date IS NULL AND scheduled_delivery_date IS NOT NULL"
-    newcomers = facts.where(is_open).selectExpr(
-        "id", "country", "vendor", f"{deadline} AS alert_at", "timestamp(NULL) AS cleared_at"
+    due = "scheduled_delivery_date"
+    is_watched = f"delivered_to_client_date IS NULL AND {due} < DATE '{closing_day.isoformat()}'"
+    alerts = watched = facts.where(is_watched).selectExpr(
+        "id",
+        "country",
+        "vendor",
+        f"{utc_midnight(f'date_add({due}, 1)')} AS alert_at",
+        "'open' AS status",
+        "timestamp(NULL) AS cleared_at",
+        f"{year_and_month(due)} AS {PART}",
     )
-    if warehouse.exists(WATCHED_LINES):
-        newcomers = newcomers.join(warehouse.read(WATCHED_LINES), "id", "left_anti")
-    warehouse.append(WATCHED_LINES, newcomers)
+    if warehouse.exists(FIRST_RECORDS):
+        alerts = _updated(watched, _first_records(warehouse.read(FIRST_RECORDS)))
+    warehouse.replace(ALERTS, alerts)
 
     def clear(batch: DataFrame, run: Warehouse) -> None:
-        first_records = batch.groupBy("id").agg(*named(cleared_at="min(recorded_at)"))
-        watched = run.read(WATCHED_LINES).drop("cleared_at")
-        run.append(WATCHED_LINES, watched.join(first_records, "id").distinct())
-        compact(run, WATCHED_LINES, _merge_alerts)
+        arrived = run.append(FIRST_RECORDS, _first_records(batch))
+        months = parts_of(_with_lines(arrived, watched))
+        run.patch(ALERTS, _updated(run.read(ALERTS, months), arrived), months)
 
     return start_job("alerts", records.where(IS_USABLE_DELIVERY), warehouse, clear, every)
 
 
-def current_alerts(warehouse: Warehouse, closing_day: datetime.date) -> DataFrame:
-    """One alert per line that was due before `closing_day` and had no record by its deadline.
-
-    A later record leaves the alert 'cleared'. One that was entered in time withdraws it, however
-    late it arrives.
-    """
-    closing = utc_midnight(f"DATE '{closing_day.isoformat()}'")
-    return (
-        _merge_alerts(warehouse.read(WATCHED_LINES))
-        .where(f"alert_at <= {closing} AND (cleared_at IS NULL OR cleared_at >= alert_at)")
-        .selectExpr(
-            "id",
-            "country",
-            "vendor",
-            "alert_at",
-            "if(cleared_at IS NULL, 'open', 'cleared') AS status",
-            "cleared_at",
-        )
-    )
-
-
 def _merge_weeks(figures: DataFrame) -> DataFrame:
     return figures.groupBy("week_start", "shipment_mode").agg(
         *named(
@@ -92,11 +98,7 @@ def track_weekly_lateness(
     )
 
     def count(batch: DataFrame, run: Warehouse) -> None:
-        unseen = batch.dropDuplicates(["delivery_id"])
-        if run.exists(COUNTED_DELIVERIES):
-            unseen = unseen.join(run.read(COUNTED_DELIVERIES), "delivery_id", "left_anti")
-        counted = run.append(COUNTED_DELIVERIES, unseen)
-        figures = counted.join(schedule, "id").selectExpr(
+        figures = _with_lines(materialize(batch), schedule).selectExpr(
             f"trunc({utc_day('recorded_at')}, 'week') AS week_start",
             "shipment_mode",
             "1L AS deliveries",
@@ -104,6 +106,6 @@ def track_weekly_lateness(
             f"if({m.IS_LATE}, {m.DELAY_DAYS}, NULL) AS max_days_late",
         )
         accumulate(run, WEEKLY_LATENESS, figures, _merge_weeks)
-        compact(run, COUNTED_DELIVERIES)
 
-    return start_job("weekly_lateness", records.where(IS_USABLE_DELIVERY), warehouse, count, every)
+    unseen = records.where(IS_USABLE_DELIVERY).dropDuplicates(["delivery_id"])
+    return start_job("weekly_lateness", unseen, warehouse, count, every)

@@ -1,7 +1,9 @@
 """Batch boundaries, arrival order, failures and restarts never change a streaming result."""
 
+import contextlib
 import random
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,9 +15,9 @@ from ladinglab.queries.assistant import SCREENED_QUERIES_SQL
 from ladinglab.queries.loading import LOADED_ROWS_SQL
 from ladinglab.sources.exports import stream_exports
 from ladinglab.sources.tables import stream_table
-from ladinglab.streaming import deliveries, lines, query_log, runner
+from ladinglab.streaming import deliveries, lines, query_log
 from tests.builders import arrow_table, csv_line, day, delivered, facts
-from tests.compare import assert_same_rows, rows_of, run_duckdb
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_duckdb
 from tests.test_queries_match_sql import EXPECTED
 
 # Each job's feed, and a table at whose write it is stopped, if possible after it wrote another.
@@ -23,7 +25,7 @@ JOBS = {
     streams.stream_csv_ingest: ("csv_records", lines.LOAD_LEDGER),
     streams.stream_clean_upsert: ("shipment_revisions", lines.CURRENT_LINES),
     streams.stream_otd_by_country: ("raw_shipments", lines.COUNTRY_RATES),
-    streams.stream_at_risk_alerts: ("delivery_records", deliveries.WATCHED_LINES),
+    streams.stream_at_risk_alerts: ("delivery_records", deliveries.ALERTS),
     streams.stream_weekly_lateness: ("delivery_records", deliveries.WEEKLY_LATENESS),
     streams.stream_query_screening: ("assistant_log", query_log.DAILY_VERDICTS),
 }
@@ -58,15 +60,14 @@ def shuffled_parts(data_dir: str, feed: str, count: int) -> list:
 
 @pytest.mark.parametrize("job", JOBS)
 def test_a_stopped_and_resumed_job_ends_as_one_batch_would(
-    spark, odd_dir, tmp_path, warehouse, stopped_at, monkeypatch, job
+    spark, odd_dir, tmp_path, warehouse, stopped_at, job
 ):
-    monkeypatch.setattr(runner, "COMPACT_AT", 2)
     feed, stop_table = JOBS[job]
     shutil.copy(Path(odd_dir, "shipment_facts.parquet"), tmp_path)
     first, second, third = shuffled_parts(odd_dir, feed, 3)
 
     arrive(tmp_path, feed, first)
-    job(spark, str(tmp_path), warehouse.root)
+    assert_matches_sql(job(spark, str(tmp_path), warehouse.root), EXPECTED[job], tmp_path)
     arrive(tmp_path, feed, second)
     with stopped_at(stop_table):
         job(spark, str(tmp_path), warehouse.root)
@@ -84,7 +85,7 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, odd_dir, tmp_path, wa
         arrive(tmp_path, "assistant_log", part)
     log = stream_table(spark, str(tmp_path), "assistant_log", batch_bytes=1)
     query_log.track_verdicts(log, warehouse).awaitTermination()
-    assert len(warehouse.folders(query_log.REVIEW_QUEUE)) == 3
+    assert warehouse.last_write(query_log.REVIEW_QUEUE).number == 3
     expected = run_duckdb(streams.DAILY_VERDICTS_SQL, odd_dir)
     assert_same_rows(warehouse.read(query_log.DAILY_VERDICTS), expected)
 
@@ -98,25 +99,80 @@ def test_arriving_csv_files_are_loaded_once(spark, tmp_path, warehouse):
         lines.ingest_files(stream_exports(spark, str(inbox)), warehouse).awaitTermination()
     ledger = {Path(row[0]).name: row[1:] for row in warehouse.read(lines.LOAD_LEDGER).collect()}
     assert ledger == {"a.csv": (2, 1, 1, 5, 5), "b.csv": (0, 0, 0, None, None)}
-    assert rows_of(warehouse.read(tables.CSV_REJECTS), "record_no") == [(3,)]
+    assert rows_of(warehouse.read(tables.CSV_REJECTS), "record_no") == [(4,)]
 
 
-def test_an_alert_is_raised_cleared_and_withdrawn_while_the_job_runs(spark, tmp_path, warehouse):
-    def status_after(*recorded_at: str) -> list[tuple]:
-        line = {"id": 1, "delivered_to_client_date": "2025-03-01"}
-        records = [line | {"recorded_at": moment} for moment in recorded_at]
-        arrive(tmp_path, "delivery_records", arrow_table("delivery_records", records))
+@contextlib.contextmanager
+def running(spark, data_dir: Path, feed: str, start):
+    """Keep a job running, and give a function that makes it work off one batch of rows."""
+    (data_dir / f"{feed}.parquet").mkdir(exist_ok=True)
+    job = start(stream_table(spark, str(data_dir), feed), every="100 milliseconds")
+
+    def feed_batch(*rows: dict) -> None:
+        arrive(data_dir, feed, arrow_table(feed, rows))
         job.processAllAvailable()
-        return rows_of(deliveries.current_alerts(warehouse, day("2025-03-02")), "status")
 
-    (tmp_path / "delivery_records.parquet").mkdir()
-    stream = stream_table(spark, str(tmp_path), "delivery_records")
-    open_line = facts(spark, [delivered(None, "2025-03-01")])
-    job = deliveries.track_alerts(stream, open_line, warehouse, every="100 milliseconds")
     try:
-        assert status_after() == [("open",)]
-        assert deliveries.current_alerts(warehouse, day("2025-03-01")).isEmpty()
-        assert status_after("2025-03-02 00:00:00") == [("cleared",)]
-        assert status_after("2025-03-01 23:59:59") == []
+        yield feed_batch
     finally:
         job.stop()
+
+
+def test_stored_alerts_are_raised_cleared_and_withdrawn_batch_by_batch(spark, tmp_path, warehouse):
+    def record(line: int, recorded_at: str) -> dict:
+        return {"id": line, "delivered_to_client_date": "2025-03-01", "recorded_at": recorded_at}
+
+    def alerts() -> list[tuple]:
+        return sorted(rows_of(warehouse.read(deliveries.ALERTS), "id", "status"))
+
+    def until(closing_day: str):
+        settings = {"facts": open_lines, "warehouse": warehouse, "closing_day": day(closing_day)}
+        start = partial(deliveries.track_alerts, **settings)
+        return running(spark, tmp_path, "delivery_records", start)
+
+    due_days = ("2025-03-01", "2025-01-01", "2025-03-02")
+    open_lines = facts(spark, [delivered(None, due) for due in due_days])
+    with until("2025-03-02") as feed:
+        assert alerts() == [(1, "open"), (2, "open")]
+        feed(record(1, "2025-03-02 00:00:00"), record(3, "2025-03-09"))
+        assert alerts() == [(1, "cleared"), (2, "open")]
+        feed(record(1, "2025-03-01 23:59:59"))
+        assert alerts() == [(2, "open")]
+        assert dict(warehouse.parts(deliveries.ALERTS))[202501].number == 1
+    with until("2025-04-01"):
+        assert alerts() == [(2, "open"), (3, "cleared")]
+
+
+def test_the_stored_lines_hold_one_current_row_per_id_after_each_batch(spark, tmp_path, warehouse):
+    def revision(number: int, line: int, month: int) -> dict:
+        stamp = {"revision_id": number, "exported_at": "2025-01-01"}
+        return stamp | {"id": line, "po_sent_to_vendor_date": f"{month}/9/21"}
+
+    def months() -> list[tuple]:
+        stored = warehouse.read(lines.CURRENT_LINES)
+        return sorted(rows_of(stored, "id", "month(po_sent_to_vendor_date)"))
+
+    start = partial(lines.upsert_lines, warehouse=warehouse)
+    with running(spark, tmp_path, "shipment_revisions", start) as feed:
+        feed(revision(1, 1, 1), revision(2, 2, 2), revision(3, 3, 1))
+        assert months() == [(1, 1), (2, 2), (3, 1)]
+        feed(revision(6, 1, 3))
+        assert months() == [(1, 3), (2, 2), (3, 1)]
+        feed(revision(5, 1, 4))
+        assert months() == [(1, 3), (2, 2), (3, 1)]
+    assert dict(warehouse.parts(lines.CURRENT_LINES))[202102].number == 1
+
+
+def test_a_displaced_copy_is_looked_up_only_in_the_batch_of_its_line(spark, tmp_path, warehouse):
+    def totals() -> dict:
+        return dict(rows_of(warehouse.read(lines.COUNTRY_RATES), "country", "total_shipments"))
+
+    start = partial(lines.track_country_rates, warehouse=warehouse)
+    with running(spark, tmp_path, "raw_shipments", start) as feed:
+        feed({"id": 1, "pq_number": "other", "country": "a"})
+        # Made-up damage: any batch that read this part of the log again would fail.
+        for logged in Path(warehouse.root, lines.COUNTED_LINES).rglob("*.parquet"):
+            logged.write_text("unreadable")
+        for line, country, counted in [(7, "b", "B"), (5, "c", "C"), (6, "d", "C"), (3, "e", "E")]:
+            feed({"id": line, "country": country})
+            assert totals() == {"A": 1, counted: 1}
