@@ -7,3 +7,7 @@ class DataQualityError(ValueError):
 
 class RejectedStatementError(ValueError):
     """A SQL text did not pass the screen and was not run."""
+
+
+class ModelError(ValueError):
+    """A model cannot be fitted to the given lines."""

@@ -1,142 +1,36 @@
-"""The days of delay that each country, mode and vendor adds, adjusted for the other two.
+"""The days of delay that each country, mode and vendor adds, adjusted for the other two."""
 
-This is a ridge regression on three factors. Vendors are many, but each one's effect is just a
-shrunken mean once the other effects are known. Eliminating them (a Schur complement) leaves one
-equation per country and mode, which is solved exactly and without iterating. Should countries and
-modes be too many for that, all three factors are refitted in turn until none of them moves.
-"""
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ladinglab.functions import measures as m
 from ladinglab.functions.expressions import named
+from ladinglab.models import linear
 from ladinglab.operators.reshaping import union_all
 from ladinglab.schema import LANE
-from ladinglab.sources.scratch import materialize
+from ladinglab.sources.scratch import materialized
 
 # Every level is treated as if it had this many more lines without any effect.
 RIDGE = 10.0
 
-# Up to this many countries and modes in all, their equations are solved in memory.
-DIRECT_LEVELS = 500
-
-# Refitting ends when no effect moves by more days than this.
-SETTLED_DAYS = 0.004
-
-_ROUTE = ("country", "shipment_mode")
-
-
-def delay_effects(
-    facts: DataFrame, ridge: float = RIDGE, direct_levels: int = DIRECT_LEVELS
-) -> DataFrame:
-    """One row per factor and level: its lines, the mean delay and its effect on top of that."""
-    lanes = materialize(
-        facts.where(m.IS_JUDGED)
-        .groupBy(*LANE)
-        .agg(*named(lines=m.LINES, days=f"sum({m.DELAY_DAYS})"))
-    )
-    base_days, route_levels = lanes.selectExpr(
-        "coalesce(sum(days) / sum(lines), 0)",
-        "count(DISTINCT country) + count(DISTINCT shipment_mode)",
-    ).first()
-    lanes = lanes.selectExpr(*LANE, "lines", f"days - lines * {base_days!r}D AS excess")
-    solve = _solve_directly if route_levels <= direct_levels else _refit_in_turn
-    return solve(lanes, ridge).selectExpr(
-        "factor", "level", "lines", f"{base_days!r}D AS base_days", "effect_days"
-    )
-
-
-def _best_effects(
-    lanes: DataFrame, factor: str, others: str, ridge: float, **extra: str
-) -> DataFrame:
-    """One factor's effects, given `others`, the sum of the other effects of each lane."""
-    effect = f"sum(excess - lines * ({others})) / (sum(lines) + {ridge}D)"
-    return lanes.groupBy(*named(factor=f"'{factor}'", level=factor)).agg(
-        *named(lines="sum(lines)", effect_days=effect, **extra)
-    )
-
-
-def _solve_directly(lanes: DataFrame, ridge: float) -> DataFrame:
-    routes = lanes.groupBy(*_ROUTE).agg(*named(lines="sum(lines)", excess="sum(excess)")).toArrow()
-    lines, excess = routes["lines"].to_numpy(), routes["excess"].to_numpy()
 
-    # The design has a row per route and an indicator column per country and per mode.
-    levels = {factor: routes[factor].unique() for factor in _ROUTE}
-    design = np.hstack([_indicators(routes[factor], levels[factor]) for factor in _ROUTE])
-    absorbed = _absorbed_by_vendors(lanes, levels, ridge)
-    effects = np.linalg.solve(
-        design.T * lines @ design + ridge * np.eye(design.shape[1]) - absorbed[:, :-1],
-        design.T @ excess - absorbed[:, -1],
-    )
-    route_rows = pa.table(
-        {
-            "factor": pa.array([f for f, known in levels.items() for _ in known], pa.string()),
-            "level": pa.concat_arrays(list(levels.values())),
-            "lines": design.T.astype(np.int64) @ lines,
-            "effect_days": effects,
-        }
-    )
-
-    spark = lanes.sparkSession
-    per_route = spark.createDataFrame(
-        routes.select(_ROUTE).append_column("route_effect", pa.array(design @ effects))
-    )
-    same_route = [lanes[factor].eqNullSafe(per_route[factor]) for factor in _ROUTE]
-    vendor_rows = _best_effects(lanes.join(per_route, same_route), "vendor", "route_effect", ridge)
-    return vendor_rows.union(spark.createDataFrame(route_rows))
-
-
-def _indicators(values: pa.ChunkedArray, levels: pa.Array) -> np.ndarray:
-    return np.eye(len(levels))[pc.index_in(values, levels).to_numpy()]
-
-
-def _absorbed_by_vendors(lanes: DataFrame, levels: dict[str, pa.Array], ridge: float) -> np.ndarray:
-    """What the vendor effects take out of the normal equations, with their right side last."""
-    size = sum(map(len, levels.values()))
-
-    def partial_sums(batches):
-        total = np.zeros((size, size + 1))
-        for batch in batches:
-            vendor_lanes = batch["lanes"].flatten()
-            vendor = pc.list_parent_indices(batch["lanes"]).to_numpy()
-            blocks = []
-            for factor, known in levels.items():
-                level = pc.index_in(vendor_lanes.field(factor), known).to_numpy()
-                blocks.append(np.zeros((len(batch), len(known))))
-                np.add.at(blocks[-1], (vendor, level), vendor_lanes.field("lines").to_numpy())
-            lines_at_level = np.hstack(blocks)
-            with_excess = np.column_stack([lines_at_level, batch["excess"].to_numpy()])
-            total += lines_at_level.T / (batch["lines"].to_numpy() + ridge) @ with_excess
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
-
-    # A vendor has at most one lane per country and mode.
-    vendors = lanes.groupBy("vendor").agg(
-        *named(
-            lanes="collect_list(struct(country, shipment_mode, lines))",
-            lines="sum(lines)",
-            excess="sum(excess)",
+@materialized
+def delay_effects(facts: DataFrame, ridge: float = RIDGE) -> DataFrame:
+    """One row per factor and level: its lines, the mean delay and its effect on top of that.
+
+    The effects are the exact solution of a ridge regression on the three factors.
+    """
+    judged = facts.where(m.IS_JUDGED).selectExpr(*LANE, f"{m.DELAY_DAYS} AS days")
+    base_days = judged.selectExpr("coalesce(avg(days), 0)").first()[0]
+    design = linear.Design("vendor", ("country", "shipment_mode"), (), ridge)
+    effects, _ = linear.fit(judged.withColumn("label", F.col("days") - base_days), design)
+    members = judged.unpivot([], list(LANE), "factor", "level")
+    return (
+        union_all([members, effects])
+        .groupBy("factor", "level")
+        .agg(
+            *named(lines="count_if(effect IS NULL)"),
+            F.lit(base_days).alias("base_days"),
+            *named(effect_days="max(effect)"),
         )
     )
-    sums = vendors.mapInArrow(partial_sums, "cell bigint, value double")
-    cells = sums.groupBy("cell").agg(*named(value="sum(value)")).toArrow().sort_by("cell")
-    return cells["value"].to_numpy().reshape(size, size + 1)
-
-
-def _refit_in_turn(lanes: DataFrame, ridge: float) -> DataFrame:
-    columns = {factor: f"{factor}_effect" for factor in LANE}
-    lanes = lanes.selectExpr("*", *(f"0D AS {column}" for column in columns.values()))
-    while True:
-        fits = []
-        for factor, own in columns.items():
-            others = " + ".join(column for column in columns.values() if column != own)
-            fit = materialize(_best_effects(lanes, factor, others, ridge, previous=f"max({own})"))
-            fits.append(fit)
-            lookup = fit.selectExpr("level", f"effect_days AS {own}")
-            same_level = lanes[factor].eqNullSafe(lookup["level"])
-            lanes = materialize(lanes.drop(own).join(lookup, same_level).drop("level"))
-        effects = union_all(fits)
-        if effects.where(f"abs(effect_days - previous) > {SETTLED_DAYS}").isEmpty():
-            return effects

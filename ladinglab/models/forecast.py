@@ -9,8 +9,9 @@ from ladinglab.functions.expressions import named
 # A calendar month's seasonal factor starts from this many imaginary lines exactly on trend.
 SEASON_PRIOR_LINES = 200
 
-# With a shorter history a slope would mostly reflect the season, so the trend is flat.
-MIN_MONTHS_FOR_SLOPE = 24
+# In a short history a slope mostly reflects the season, so it is shrunk: to a half at 24 months,
+# whose numbers have this sum of squares around their mean, and hardly at all after some years.
+SLOPE_RIDGE = 1150
 
 
 def spend_forecast(facts: DataFrame, year: int) -> DataFrame:
@@ -54,8 +55,7 @@ def spend_forecast(facts: DataFrame, year: int) -> DataFrame:
 
     lines = trained("actual_shipments")
     group, season = "OVER (PARTITION BY product_group)", "OVER (PARTITION BY month(order_month))"
-    has_slope = f"count({lines}) {group} >= {MIN_MONTHS_FOR_SLOPE}"
-    slope = f"if({has_slope}, regr_slope({lines}, t) {group}, 0)"
+    slope = f"regr_sxy({lines}, t) {group} / (regr_sxx({lines}, t) {group} + {SLOPE_RIDGE})"
     trend = f"greatest(0, avg({lines}) {group} + {slope} * (t - avg({trained('t')}) {group}))"
     per_line = f"greatest(0, sum({trained('actual_spend')}) {group} / sum({lines}) {group})"
     seasonal_factor = (

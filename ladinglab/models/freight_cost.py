@@ -2,15 +2,14 @@
 
 import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from ladinglab.models.linear import fit_log_quantiles
+from ladinglab.models import linear
 
 NAME = "freight_cost"
-RIDGE = 2.0
+DESIGN = linear.Design("country", ("mode",), ("log_weight", linear.INTERCEPT), ridge=2.0)
 
-_FEATURES = ("country", "mode", "log_weight")
+_QUANTILES = {"expected_freight_usd": 0.5}
 
 
 def _billed_lines(facts: DataFrame) -> DataFrame:
@@ -29,19 +28,19 @@ def _training_lines(facts: DataFrame, cutoff: datetime.date) -> DataFrame:
     return _billed_lines(facts).where(f"po_sent_to_vendor_date < DATE '{cutoff}'")
 
 
-def fit(facts: DataFrame, cutoff: datetime.date) -> PipelineModel:
+def fit(facts: DataFrame, cutoff: datetime.date) -> linear.Fit:
     """Learn from the lines ordered before `cutoff` that have both a weight and a freight cost."""
     # Weights within a tenth of each other are merged for training.
     lines = _training_lines(facts, cutoff).selectExpr(
         "country", "mode", "rint(log_weight * 10) / 10 AS log_weight", "freight_cost_usd AS target"
     )
-    return fit_log_quantiles(lines, _FEATURES, RIDGE, {"expected_freight_usd": 0.5})
+    return linear.fit_log_quantiles(lines, DESIGN, _QUANTILES)
 
 
-def score(model: PipelineModel, facts: DataFrame, cutoff: datetime.date) -> DataFrame:
+def score(effects: DataFrame, facts: DataFrame, cutoff: datetime.date) -> DataFrame:
     """The median expected freight for each billed line ordered from `cutoff` on."""
     lines = _billed_lines(facts).where(f"po_sent_to_vendor_date >= DATE '{cutoff}'")
-    return model.transform(lines).select(
+    return linear.predict_log_quantiles(effects, lines, DESIGN, _QUANTILES).select(
         "id", "weight_kilograms", "freight_cost_usd", "expected_freight_usd"
     )
 

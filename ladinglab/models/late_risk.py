@@ -2,16 +2,20 @@
 
 import datetime
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from ladinglab.functions import measures as m
 from ladinglab.functions.expressions import named
-from ladinglab.models.linear import fit_classifier
+from ladinglab.models import linear
 
 NAME = "late_risk"
-RIDGE = 8.0
+DESIGN = linear.Design(
+    group="vendor",
+    categories=("country", "mode", "season"),
+    numbers=("time_allowed", linear.INTERCEPT),
+    ridge=8.0,
+    logistic=True,
+)
 
 _DERIVED = {
     "mode": "lower(shipment_mode)",
@@ -19,26 +23,26 @@ _DERIVED = {
     # Around 0 for the usual hundred days, which also stands in for an unknown or impossible plan.
     "time_allowed": "coalesce(round(ln(planned_lead_time_days / 100), 1), 0)",
 }
-_FEATURES = ("vendor", "country", *_DERIVED)
 
 
-def fit(facts: DataFrame, cutoff: datetime.date) -> PipelineModel:
+def fit(facts: DataFrame, cutoff: datetime.date) -> linear.Fit:
     """Learn from the judged lines delivered before `cutoff`, but for any that `score` covers."""
     is_scored = f"coalesce(po_sent_to_vendor_date >= DATE '{cutoff}', false)"
     known = facts.where(
         f"{m.IS_JUDGED} AND delivered_to_client_date < DATE '{cutoff}' AND NOT {is_scored}"
     )
     lines = known.select("*", *named(**_DERIVED, label=f"double({m.IS_LATE})"))
-    return fit_classifier(lines, _FEATURES, RIDGE)
+    return linear.fit(lines, DESIGN)
 
 
-def score(model: PipelineModel, facts: DataFrame, cutoff: datetime.date) -> DataFrame:
+def score(effects: DataFrame, facts: DataFrame, cutoff: datetime.date) -> DataFrame:
     """The `late_probability` of each line ordered from `cutoff` on, beside its outcome if known."""
     lines = facts.where(f"po_sent_to_vendor_date >= DATE '{cutoff}'").select(
         "id", "vendor", "country", *named(**_DERIVED, was_late=m.IS_LATE)
     )
-    late_probability = vector_to_array("probability")[1].alias("late_probability")
-    return model.transform(lines).select("id", "was_late", late_probability)
+    return linear.predict(effects, lines, DESIGN).selectExpr(
+        "id", "was_late", "1 / (1 + exp(-prediction)) AS late_probability"
+    )
 
 
 def evaluate(scores: DataFrame, facts: DataFrame, cutoff: datetime.date) -> DataFrame:

@@ -2,37 +2,36 @@
 
 import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from ladinglab.models.linear import fit_log_quantiles
+from ladinglab.models import linear
 
 NAME = "lead_time"
-RIDGE = 2.0
+DESIGN = linear.Design("vendor", ("country", "mode", "fulfill_via"), (linear.INTERCEPT,), ridge=2.0)
 
 _MODE = "lower(shipment_mode) AS mode"
-_FEATURES = ("vendor", "country", "mode", "fulfill_via")
+_QUANTILES = {"typical": 0.5, "cautious": 0.9}
 
 
 def _training_lines(facts: DataFrame, cutoff: datetime.date) -> DataFrame:
     return facts.where(f"delivered_to_client_date < DATE '{cutoff}' AND actual_lead_time_days >= 0")
 
 
-def fit(facts: DataFrame, cutoff: datetime.date) -> PipelineModel:
+def fit(facts: DataFrame, cutoff: datetime.date) -> linear.Fit:
     """Learn from the lines delivered before `cutoff`. The scheduled date is never looked at."""
     # Counting the day of the order too makes a same-day delivery positive.
     lines = _training_lines(facts, cutoff).selectExpr(
         "*", _MODE, "actual_lead_time_days + 1 AS target"
     )
-    return fit_log_quantiles(lines, _FEATURES, RIDGE, {"typical": 0.5, "cautious": 0.9})
+    return linear.fit_log_quantiles(lines, DESIGN, _QUANTILES)
 
 
-def score(model: PipelineModel, facts: DataFrame, cutoff: datetime.date) -> DataFrame:
+def score(effects: DataFrame, facts: DataFrame, cutoff: datetime.date) -> DataFrame:
     """The median and 90th percentile for each line ordered from `cutoff` on; 0 with no history."""
     lines = facts.where(f"po_sent_to_vendor_date >= DATE '{cutoff}'").selectExpr(
         "id", "actual_lead_time_days", "vendor", "country", "fulfill_via", _MODE
     )
-    return model.transform(lines).selectExpr(
+    return linear.predict_log_quantiles(effects, lines, DESIGN, _QUANTILES).selectExpr(
         "id",
         "actual_lead_time_days",
         "greatest(typical - 1, 0) AS predicted_days",

@@ -1,74 +1,220 @@
-"""Ridge-penalized linear models over categories and numbers, as MLlib pipelines.
+"""Ridge regression, linear or logistic, in which one factor may have any number of levels.
 
-Categories are hashed into a fixed number of slots: the model stays small however many vendors
-there are, and null or unseen values need no special case. Lines with equal features are merged
-into weighted rows first, so the optimizer iterates over those and not over the fact table.
+Vendors grow with the data, while countries, modes and months do not. Once the few *shared* effects
+are known, each vendor's effect follows from its own lines alone. So every step of Newton's method
+is one pass in which tasks solve for their vendors and return what remains of the equations (a Schur
+complement), and only those are solved in one place. The model is a table with a row per level.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ladinglab.errors import ModelError
 from ladinglab.functions.expressions import named
-from ladinglab.operators.reshaping import union_all
 from ladinglab.sources.scratch import materialize
+from ladinglab.sources.shipping import ship_library
 
-FEATURE_SLOTS = 2**15
+# The shared equations are solved in memory, so more levels than this are refused.
+MAX_SHARED_LEVELS = 1000
 
-# Every iteration is a Spark job, and accuracy on unseen lines stops improving well before these.
-MAX_ITERATIONS = 25
-TOLERANCE = 1e-2
+# A fit has converged when no effect moves by more than this. One that will not is an error.
+TOLERANCE = 1e-6
+_PATIENCE = 200
 
+INTERCEPT = "intercept"
+_INTERCEPT_RIDGE = 1e-3
+_QUANTILE = "quantile"
+_EFFECTS = pa.schema({"factor": pa.string(), "level": pa.string(), "effect": pa.float64()})
 
-def _fit(estimator: type, rows: DataFrame, features: Sequence[str], penalty: float) -> list:
-    hasher = FeatureHasher(
-        numFeatures=FEATURE_SLOTS, inputCols=list(features), outputCol="features"
-    )
-    model = estimator(
-        weightCol="weight",
-        regParam=penalty,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
-    ).fit(hasher.transform(rows))
-    return [hasher, model]
 
+@dataclass(frozen=True)
+class Design:
+    """The columns of a model. Null is a level like any other, and an unseen level has no effect."""
+
+    group: str
+    """The text column that may have any number of levels."""
+
+    categories: tuple[str, ...]
+    """Text columns with short lists of levels."""
+
+    numbers: tuple[str, ...]
+    """Numeric columns with one slope each. `INTERCEPT` stands for a column of ones."""
 
-def _total_weight(rows: DataFrame) -> float:
-    return rows.selectExpr("coalesce(sum(weight), 0)").first()[0]
+    ridge: float
+    logistic: bool = False
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that lines must have."""
+        return [self.group, *self.categories, *(n for n in self.numbers if n != INTERCEPT)]
 
-def fit_classifier(lines: DataFrame, features: Sequence[str], ridge: float) -> PipelineModel:
-    """A logistic model of the 0-or-1 `label`; effects have a prior variance of 1 / `ridge`."""
-    # Half a line of each outcome keeps the odds finite when one of them never occurs.
-    prior = lines.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label, 0.5D AS weight")
-    counted = lines.groupBy(*features, "label").agg(*named(weight="double(count(*))"))
-    rows = materialize(union_all([counted, prior]))
-    return PipelineModel(_fit(LogisticRegression, rows, features, ridge / _total_weight(rows)))
 
+class Fit(NamedTuple):
+    """A model's rows `(factor, level, effect)`, and the Newton steps that it took to converge."""
 
-def fit_log_quantiles(
-    lines: DataFrame, features: Sequence[str], ridge: float, quantiles: Mapping[str, float]
-) -> PipelineModel:
-    """A model of a positive `target`, with one output column for each of the `quantiles`.
+    effects: DataFrame
+    iterations: int
+
+
+def fit(lines: DataFrame, design: Design) -> Fit:
+    """Fit the `label` of `lines`. Lines with equal columns are merged into weighted rows first."""
+    spark = lines.sparkSession
+    ship_library(spark)
+    rows = lines.groupBy(*design.columns).agg(
+        *named(label="avg(double(label))", weight="double(count(*))", intercept="1D")
+    )
+    # A group has at most one row per combination of the shared levels and rounded numbers.
+    groups = materialize(rows.groupBy(design.group).agg(*named(rows="collect_list(struct(*))")))
+    equations = _Equations(design, _shared_levels(groups.selectExpr("inline(rows)"), design))
+
+    for iteration in range(1, _PATIENCE):
+        cells = groups.mapInArrow(equations.partial_sums, "cell bigint, value double")
+        step = equations.advance(cells.groupBy("cell").sum("value").toArrow())
+        if not design.logistic or step <= TOLERANCE:
+            own = groups.mapInArrow(equations.group_effects, "factor string, level string, effect double")
+            return Fit(own.union(spark.createDataFrame(equations.shared_effects())), iteration)
+    raise ModelError("The fit does not converge.")
+
+
+def fit_log_quantiles(lines: DataFrame, design: Design, quantiles: Mapping[str, float]) -> Fit:
+    """A model of the named `quantiles` of a positive `target`, for `predict_log_quantiles`.
 
     It is linear in the target's logarithm, so that effects multiply. Each output is shifted by its
-    quantile of the training errors, which also undoes the pull of outliers on the mean. Without
-    training lines the outputs are null.
+    quantile of the training errors, which also undoes the pull of outliers on the mean.
     """
-    rows = materialize(
-        lines.groupBy(*features).agg(*named(label="avg(ln(target))", weight="double(count(*))"))
+    lines = lines.selectExpr(*design.columns, "ln(target) AS label")
+    effects, iterations = fit(lines, design)
+    effects = materialize(effects)
+    errors = predict(effects, lines, design).selectExpr("label - prediction AS error")
+    shifts = errors.approxQuantile("error", list(quantiles.values()), 0.001)
+    columns = [[_QUANTILE] * len(shifts), list(quantiles)[: len(shifts)], shifts]
+    known = lines.sparkSession.createDataFrame(pa.table(columns, schema=_EFFECTS))
+    return Fit(effects.union(known), iterations)
+
+
+def predict(effects: DataFrame, lines: DataFrame, design: Design) -> DataFrame:
+    """Add the `prediction`, the sum of each line's effects; for a logistic model, the log odds."""
+    slopes = effects.where(F.col("factor").isin(*design.numbers)).collect()
+    total = sum((F.lit(1) if f == INTERCEPT else F.col(f)) * slope for f, _, slope in slopes)
+    lines = lines.withColumn("prediction", F.lit(0.0) + total)
+    for factor in (*design.categories, design.group):
+        levels = effects.where(F.col("factor") == factor).drop("factor")
+        lookup = levels if factor == design.group else F.broadcast(levels)
+        lines = (
+            lines.join(lookup, F.expr(f"{factor} <=> level"), "left")
+            .withColumn("prediction", F.expr("prediction + coalesce(effect, 0)"))
+            .drop("level", "effect")
+        )
+    return lines
+
+
+def predict_log_quantiles(
+    effects: DataFrame, lines: DataFrame, design: Design, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Add a column for each of the fitted `quantiles`; null if there were no training lines."""
+    shifts = dict(effects.where(F.col("factor") == _QUANTILE).drop("factor").collect())
+    return predict(effects, lines, design).withColumns(
+        {name: F.exp(F.col("prediction") + F.lit(shifts.get(name))) for name in quantiles}
     )
-    if weight := _total_weight(rows):
-        stages = _fit(LinearRegression, rows, features, ridge / weight)
-        errors = PipelineModel(stages).transform(lines).selectExpr("ln(target) - prediction AS e")
-        shifts = errors.approxQuantile("e", list(quantiles.values()), 0.001)
-        outputs = [f"exp(prediction + {shift!r}D)" for shift in shifts]
-    else:
-        stages, outputs = [], ["double(NULL)"] * len(quantiles)
-    columns = ", ".join(f"{sql} AS {name}" for name, sql in zip(quantiles, outputs, strict=True))
-    return PipelineModel([*stages, SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")])
+
+
+def _shared_levels(rows: DataFrame, design: Design) -> dict[str, pa.Array]:
+    levels = rows.unpivot([], list(design.categories), "factor", "level").distinct()
+    found = levels.limit(MAX_SHARED_LEVELS + 1).toArrow().sort_by("level")
+    if len(found) > MAX_SHARED_LEVELS:
+        raise ModelError(f"{design.categories} have over {MAX_SHARED_LEVELS} levels in all.")
+    return {
+        factor: found.filter(pc.field("factor") == factor)["level"].combine_chunks()
+        for factor in design.categories
+    }
+
+
+class _Equations:
+    """The current shared effects, and what tasks compute from them for batches of groups."""
+
+    def __init__(self, design: Design, levels: dict[str, pa.Array]) -> None:
+        self.design = design
+        self.levels = levels | {number: pa.nulls(1, pa.string()) for number in design.numbers}
+        self.factors = [factor for factor, known in self.levels.items() for _ in known]
+        self.shared = np.zeros(len(self.factors))
+
+    def advance(self, sums: pa.Table) -> float:
+        """Take a Newton step from the total of the `partial_sums`, and return its length."""
+        size = len(self.shared)
+        total = np.zeros((size, size + 1))
+        total.flat[sums[0].to_numpy()] = sums[1].to_numpy()
+        ridges = [_INTERCEPT_RIDGE if f == INTERCEPT else self.design.ridge for f in self.factors]
+        step = np.linalg.solve(total[:, :-1] + np.diag(ridges), total[:, -1] - ridges * self.shared)
+        length = np.abs(step).max(initial=0)
+        self.shared = self.shared + step / self._damping(length)
+        return length
+
+    def shared_effects(self) -> pa.Table:
+        """The model's rows for the categories and numbers."""
+        levels = pa.concat_arrays(list(self.levels.values()))
+        return pa.table([self.factors, levels, self.shared], schema=_EFFECTS)
+
+    def group_effects(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The model's rows for the groups."""
+        for batch in batches:
+            effects = self._solve_groups(batch, *self._terms(batch))[0]
+            factor = [self.design.group] * len(batch)
+            yield pa.record_batch([factor, batch[self.design.group], effects], schema=_EFFECTS)
+
+    def partial_sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The cells of the shared equations with the groups eliminated, the right side last."""
+        size = len(self.shared)
+        total = np.zeros((size, size + 1))
+        for batch in batches:
+            owners, terms = self._terms(batch)
+            _, residuals, curvatures = self._solve_groups(batch, owners, terms)
+            coupling = np.zeros((len(batch), size))
+            for places, values in terms:
+                np.add.at(total[:, -1], places, residuals * values)
+                np.add.at(coupling, (owners, places), curvatures * values)
+                for other_places, other_values in terms:
+                    np.add.at(total, (places, other_places), curvatures * values * other_values)
+            stiffness = np.bincount(owners, curvatures) + self.design.ridge
+            total[:, :-1] -= coupling.T / stiffness @ coupling
+        yield pa.record_batch({"cell": np.flatnonzero(total), "value": total[total != 0]})
+
+    def _terms(self, batch: pa.RecordBatch) -> tuple[np.ndarray, list[tuple]]:
+        """Each row's group and, per shared factor, the place of its effect and its multiplier."""
+        rows, terms = batch["rows"].flatten(), []
+        for factor, known in self.levels.items():
+            first, column = self.factors.index(factor), rows.field(factor)
+            if factor in self.design.numbers:
+                terms.append((np.full(len(rows), first), column.to_numpy()))
+            else:
+                terms.append((first + pc.index_in(column, known).to_numpy(), 1.0))
+        return pc.list_parent_indices(batch["rows"]).to_numpy(), terms
+
+    def _solve_groups(self, batch: pa.RecordBatch, owners: np.ndarray, terms: list[tuple]):
+        """Each group's best effect, and each row's weighted residual and curvature under it."""
+        rows, ridge = batch["rows"].flatten(), self.design.ridge
+        labels, weights = rows.field("label").to_numpy(), rows.field("weight").to_numpy()
+        offsets = sum(self.shared[places] * values for places, values in terms)
+        effects = np.zeros(len(batch))
+        for _ in range(_PATIENCE):
+            expected, slope = offsets + effects[owners], 1.0
+            if self.design.logistic:
+                expected = np.exp(-np.logaddexp(0, -expected))
+                slope = expected * (1 - expected)
+            residuals, curvatures = weights * (labels - expected), weights * slope
+            pull = np.bincount(owners, residuals) - ridge * effects
+            steps = pull / (np.bincount(owners, curvatures) + ridge)
+            if np.abs(steps).max() <= TOLERANCE**1.5:
+                return effects, residuals, curvatures
+            effects += steps / self._damping(np.abs(steps))
+        raise ModelError(f"The effects of {self.design.group} do not converge.")
+
+    def _damping(self, length):
+        # Far from the optimum, a full step in the log odds could overshoot.
+        return np.maximum(length, 1) if self.design.logistic else 1

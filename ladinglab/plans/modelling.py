@@ -4,9 +4,10 @@ import datetime
 import logging
 from typing import NamedTuple, Protocol
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
+from ladinglab.models.linear import Fit
+from ladinglab.sources.scratch import releasing_steps
 from ladinglab.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -17,9 +18,9 @@ class Predictor(Protocol):
 
     NAME: str
 
-    def fit(self, facts: DataFrame, cutoff: datetime.date) -> PipelineModel: ...
+    def fit(self, facts: DataFrame, cutoff: datetime.date) -> Fit: ...
 
-    def score(self, model: PipelineModel, facts: DataFrame, cutoff: datetime.date) -> DataFrame: ...
+    def score(self, effects: DataFrame, facts: DataFrame, cutoff: datetime.date) -> DataFrame: ...
 
     def evaluate(self, scores: DataFrame, facts: DataFrame, cutoff: datetime.date) -> DataFrame: ...
 
@@ -31,23 +32,19 @@ class Backtest(NamedTuple):
     metrics: dict[str, float | None]
 
 
-def load_model(predictor: Predictor, warehouse: Warehouse) -> PipelineModel:
-    """The model that `backtest` stored last."""
-    return PipelineModel.load(warehouse.folders(f"{predictor.NAME}_model")[-1])
-
-
+@releasing_steps()
 def backtest(
     predictor: Predictor, facts: DataFrame, cutoff: datetime.date, warehouse: Warehouse
 ) -> Backtest:
     """Fit on what was known before `cutoff`, then score the later orders with the stored model.
 
-    Stores `<name>_model`, `<name>_scores` and `<name>_metrics`.
+    Stores `<name>_model`, `<name>_scores` and `<name>_metrics`, with the `iterations` of the fit.
     """
     name = predictor.NAME
-    warehouse.save(f"{name}_model", predictor.fit(facts, cutoff).save)
-    model = load_model(predictor, warehouse)
+    effects, iterations = predictor.fit(facts, cutoff)
+    model = warehouse.replace(f"{name}_model", effects)
     scores = warehouse.replace(f"{name}_scores", predictor.score(model, facts, cutoff))
-    stored = warehouse.replace(f"{name}_metrics", predictor.evaluate(scores, facts, cutoff))
-    metrics = stored.first().asDict()
+    judged = predictor.evaluate(scores, facts, cutoff).selectExpr("*", f"{iterations} AS iterations")
+    metrics = warehouse.replace(f"{name}_metrics", judged).first().asDict()
     log.info("Model %s on orders from %s: %s", name, cutoff, metrics)
     return Backtest(scores, metrics)
