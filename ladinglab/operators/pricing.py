@@ -102,10 +102,12 @@ def mode_switch_savings(facts: DataFrame, min_lines: int = 10) -> DataFrame:
 
     A line was in no hurry if the time planned for it is enough for nine in ten deliveries of that
     mode. Modes need `min_lines` deliveries there, and are priced at their freight per kilogram.
-    A line can qualify for both alternatives, so their savings do not add up.
+    A line can qualify for both alternatives, so their savings do not add up. A mode is
+    recognized in any case.
     """
     route = ("country", "shipment_mode")
     billed = facts.where("weight_kilograms > 0 AND freight_cost_usd > 0 AND country != ''")
+    billed = billed.withColumn("shipment_mode", F.initcap("shipment_mode"))
     surface = billed.where(F.col("shipment_mode").isin(*SURFACE_MODES))
     rates = surface.groupBy(*route).agg(
         *named(rate="double(sum(freight_cost_usd)) / double(sum(weight_kilograms))")

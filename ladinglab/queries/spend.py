@@ -109,7 +109,10 @@ def mode_switch_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MODE_SWITCH_SAVINGS_SQL = f"""
 WITH billed AS (
-    FROM {duck.FACTS} WHERE weight_kilograms > 0 AND freight_cost_usd > 0 AND country != ''
+    SELECT * REPLACE (spelled AS shipment_mode)
+    FROM {duck.FACTS} JOIN (VALUES ('Air'), ('Air Charter'), ('Ocean'), ('Truck')) modes(spelled)
+        ON lower(shipment_mode) = lower(spelled)
+    WHERE weight_kilograms > 0 AND freight_cost_usd > 0 AND country != ''
 ), options AS (
     SELECT country, shipment_mode AS alternative,
         sum(freight_cost_usd) / sum(weight_kilograms) AS rate, count(actual_lead_time_days) AS n,
