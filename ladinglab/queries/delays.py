@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladinglab.operators import delays
+from ladinglab.operators import delays, history
 from ladinglab.queries import duckdb_sql as duck
 from ladinglab.queries.inputs import open_warehouse, read_facts
 
@@ -122,3 +122,24 @@ FROM (
     FROM shipment_facts
 ) UNPIVOT (days FOR stage IN (approval, delivery, recording))
 WHERE days >= 0 GROUP BY ALL"""
+
+
+def open_order_backlog(
+    spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF
+) -> DataFrame:
+    """The lines and dollars that each country was waiting for at every month's end, and overdue."""
+    return history.open_order_backlog(read_facts(spark, data_dir), as_of)
+
+
+OPEN_ORDER_BACKLOG_SQL = f"""
+SELECT country, month_end, count(*) AS open_shipments,
+    count(*) FILTER (scheduled_delivery_date < month_end) AS overdue_shipments,
+    coalesce(sum(line_item_value), 0)::DOUBLE AS open_value_usd,
+    coalesce(sum(line_item_value) FILTER (scheduled_delivery_date < month_end), 0)::DOUBLE
+        AS overdue_value_usd
+FROM shipment_facts JOIN (
+    SELECT DISTINCT last_day(unnest(
+        generate_series(min(po_sent_to_vendor_date), DATE '{AS_OF}', INTERVAL 1 DAY))) AS month_end
+    FROM shipment_facts
+) ON po_sent_to_vendor_date <= month_end AND (delivered_to_client_date <= month_end) IS NOT TRUE
+WHERE month_end <= DATE '{AS_OF}' GROUP BY country, month_end"""

@@ -2,25 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladinglab.operators import updates
-from ladinglab.plans import merging, tables
+from ladinglab.operators import history, updates
+from ladinglab.plans import fact_table, merging, tables, views
 from ladinglab.queries import duckdb_sql as duck
 from ladinglab.queries.inputs import open_warehouse, read_facts
-from ladinglab.queries.kpis import monthly_trend_sql
+from ladinglab.queries.kpis import VIEW_FIGURES_SQL, monthly_trend_sql
 from ladinglab.schema import DIMENSIONS, FACT_COLUMNS
+from ladinglab.sources.scratch import releasing_steps
 from ladinglab.sources.tables import scan_table
+from ladinglab.sources.warehouse import Warehouse
+
+
+def _read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_table(spark, data_dir, "shipment_revisions")
+
+
+def _with_facts(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
+    """The warehouse, which starts from a copy of the given fact table if it has none."""
+    warehouse = open_warehouse(spark, output_dir)
+    if not warehouse.exists(tables.FACTS):
+        fact_table.replace(read_facts(spark, data_dir), warehouse, fact_table.require_key)
+    return warehouse
 
 
 def upsert_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge re-exported and new lines into a stored copy of the fact table, without a rebuild."""
-    warehouse = open_warehouse(spark, output_dir)
-    if not warehouse.exists(tables.FACTS):
-        warehouse.replace(tables.FACTS, read_facts(spark, data_dir))
-    revisions = scan_table(spark, data_dir, "shipment_revisions")
-    merged = merging.upsert_revisions(warehouse.read(tables.FACTS), revisions, warehouse)
-    return merged.selectExpr(*FACT_COLUMNS, "revision_change AS change")
+    warehouse = _with_facts(spark, data_dir, output_dir)
+    merging.upsert_revisions(_read_revisions(spark, data_dir), warehouse)
+    return warehouse.read(tables.FACTS).selectExpr(*FACT_COLUMNS, "revision_change AS change")
 
 
 _WINNERS = """(
@@ -42,11 +53,9 @@ def merge_delivery_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Enter late delivery records and corrections into the fact table, with new outcomes."""
-    warehouse = open_warehouse(spark, output_dir)
-    has_facts = warehouse.exists(tables.FACTS)
-    facts = warehouse.read(tables.FACTS) if has_facts else read_facts(spark, data_dir)
-    records = scan_table(spark, data_dir, "delivery_records")
-    return merging.merge_delivery_records(facts, records, warehouse).selectExpr(
+    warehouse = _with_facts(spark, data_dir, output_dir)
+    merging.merge_delivery_records(scan_table(spark, data_dir, "delivery_records"), warehouse)
+    return warehouse.read(tables.FACTS).selectExpr(
         "id",
         "delivered_to_client_date",
         "delivery_recorded_date",
@@ -82,11 +91,10 @@ def refresh_monthly_trend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored monthly trend up to date, changing only the months that revisions touch."""
-    return merging.refresh_monthly_trend(
-        read_facts(spark, data_dir),
-        scan_table(spark, data_dir, "shipment_revisions"),
-        open_warehouse(spark, output_dir),
-    )
+    warehouse = _with_facts(spark, data_dir, output_dir)
+    merging.refresh_monthly_trend(warehouse)
+    merging.upsert_revisions(_read_revisions(spark, data_dir), warehouse)
+    return merging.refresh_monthly_trend(warehouse)
 
 
 REFRESHED_TREND_SQL = f"""
@@ -99,8 +107,7 @@ FROM ({monthly_trend_sql("merged")})"""
 
 def kpi_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published figure before and after the revisions, side by side."""
-    revisions = scan_table(spark, data_dir, "shipment_revisions")
-    return updates.kpi_drift(read_facts(spark, data_dir), revisions)
+    return updates.kpi_drift(read_facts(spark, data_dir), _read_revisions(spark, data_dir))
 
 
 def _figures_sql(facts: str) -> str:
@@ -118,3 +125,78 @@ SELECT coalesce(a.dimension, b.dimension) AS dimension, coalesce(a.member, b.mem
     [a.n, a.spend, a.rate] IS DISTINCT FROM [b.n, b.spend, b.rate] AS changed
 FROM ({_figures_sql("stored")}) a FULL JOIN ({_figures_sql("merged")}) b
     ON a.dimension = b.dimension AND a.member IS NOT DISTINCT FROM b.member"""
+
+
+def serve_kpi_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """What another session reads under the published names, before and after the revisions."""
+    warehouse = open_warehouse(spark, output_dir)
+    fact_table.replace(read_facts(spark, data_dir), warehouse)
+    database = views.publish_catalog(warehouse)
+    reader = spark.newSession()
+
+    def reading(stage: str) -> DataFrame:
+        figures = views.read_views(reader, database).union(views.read_shape(reader, database))
+        Warehouse(reader, warehouse.root).replace(f"figures_{stage}", figures)
+        return warehouse.read(f"figures_{stage}").selectExpr(f"'{stage}' AS stage", "*")
+
+    published = reading("published")
+    merging.upsert_revisions(_read_revisions(spark, data_dir), warehouse)
+    return published.union(reading("updated"))
+
+
+def _reading_sql(stage: str, lines: str) -> str:
+    return f"""(
+    WITH shipment_facts AS MATERIALIZED (SELECT {duck.LINE} FROM {lines})
+    SELECT '{stage}' AS stage, * FROM (
+        {VIEW_FIGURES_SQL}
+        UNION ALL SELECT 'shipment_facts', NULL, NULL, NULL, unnest(['row_count', 'column_count']),
+            unnest([(SELECT count(*) FROM shipment_facts), 38])))"""
+
+
+CATALOG_READINGS_SQL = f"""
+WITH stored AS MATERIALIZED (FROM shipment_facts), merged AS MATERIALIZED ({MERGED_FACTS_SQL})
+{_reading_sql("published", "stored")} UNION ALL {_reading_sql("updated", "merged")}"""
+
+
+@releasing_steps()
+def line_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every state that a line has had, with its time; `history.lines_as_of` reads them."""
+    versions = history.line_history(read_facts(spark, data_dir), _read_revisions(spark, data_dir))
+    return open_warehouse(spark, output_dir).replace("line_history", versions)
+
+
+_LAST_OF_EACH_MOMENT = """(
+    FROM shipment_revisions WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id, exported_at ORDER BY revision_id DESC) = 1)"""
+
+LINE_VERSIONS_SQL = f"""
+SELECT {duck.LINE}, row_number() OVER by_time::INT AS version, valid_from,
+    lead(valid_from) OVER by_time AS valid_to
+FROM (
+    FROM (
+        SELECT {duck.LINE}, make_timestamp(epoch_us(exported_at)) AS valid_from
+        FROM {duck.typed(_LAST_OF_EACH_MOMENT)}
+        UNION ALL SELECT {duck.LINE}, NULL FROM shipment_facts)
+    QUALIFY row({duck.LINE}) IS DISTINCT FROM
+        lag(row({duck.LINE})) OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST))
+WINDOW by_time AS (PARTITION BY id ORDER BY valid_from NULLS FIRST)"""
+
+
+def schedule_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each vendor put its promised dates back, and what its on-time rate owes to that."""
+    return history.schedule_slippage(read_facts(spark, data_dir), _read_revisions(spark, data_dir))
+
+
+SCHEDULE_SLIPPAGE_SQL = f"""
+SELECT vendor, count(*) AS shipments, count(*) FILTER (slip > 0) AS postponed_shipments,
+    avg(slip) FILTER (slip > 0) AS avg_days_postponed, count(delay) AS judged_shipments,
+    100 * count(*) FILTER (delay + slip <= 0) / nullif(count(delay), 0) AS first_promise_rate_pct,
+    100 * count(*) FILTER (delay <= 0) / nullif(count(delay), 0) AS current_promise_rate_pct
+FROM (
+    SELECT vendor, valid_to, delivered_to_client_date - scheduled_delivery_date AS delay,
+        scheduled_delivery_date - first_value(scheduled_delivery_date IGNORE NULLS)
+            OVER (PARTITION BY id ORDER BY version) AS slip
+    FROM ({LINE_VERSIONS_SQL}))
+WHERE valid_to IS NULL AND slip IS NOT NULL GROUP BY vendor"""
