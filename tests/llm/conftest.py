@@ -11,18 +11,3 @@ def byte_level_path():
 @pytest.fixture(scope="session")
 def word_level_path():
     return tokenizer_path(WORD_LEVEL_TOKENIZER)
-
-
-@pytest.fixture
-def written_plans(spark, monkeypatch):
-    """The physical plans of all DataFrames that are written during a test."""
-    plans = []
-    frame = type(spark.range(0))
-    write = frame.write
-
-    def recording(df):
-        plans.append(df._jdf.queryExecution().executedPlan().toString())
-        return write.fget(df)
-
-    monkeypatch.setattr(frame, "write", property(recording))
-    return plans
