@@ -118,9 +118,8 @@ def rank_quality(
     strengths = materialize(per_document(docs, ranker.strengths, _STRENGTH))
     shortfall = _quantile_cut(strengths, reject_share) - F.col("strength")
     score = PASS_SCORE / (PASS_SCORE + (1 - PASS_SCORE) * F.exp(shortfall))
-    return strengths.withColumns(
-        {"score": F.coalesce(score, F.lit(0.0)), "kept": F.coalesce(shortfall <= 0, F.lit(False))}
-    )
+    scored = strengths.withColumn("score", F.coalesce(score, F.lit(0.0)))
+    return scored.withColumn("kept", F.col("score") >= PASS_SCORE)
 
 
 def keep_high_quality(
