@@ -110,7 +110,7 @@ def _check_supported(spec: dict) -> None:
 
 
 def _alphabet() -> list[str]:
-    """The letter that stands for each byte in a vocabulary: itself if printable, else a stand-in."""
+    """Each byte's letter in a vocabulary: itself if printable, else a stand-in."""
     stand_ins = map(chr, range(256, 512))
     return [c if c.isprintable() and c != " " else next(stand_ins) for c in map(chr, range(256))]
 

@@ -27,7 +27,7 @@ _LONGEST_NGRAM = 3
 _LONGEST_AFFIX = 4
 _MEAN_PASSAGE_WORDS = 8
 _SEQUENCE_WORDS = 48
-_SCHEMA = "lang_pred string, score double, spans array<struct<lang: string, start: int, words: int>>"
+_SCHEMA = "lang_pred string, score double, spans array<struct<lang string, start int, words int>>"
 
 
 @dataclass(frozen=True)

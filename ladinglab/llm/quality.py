@@ -91,8 +91,8 @@ def fit_quality_ranker(
     measured = per_document(with_texts(ids, docs), _measure_lists, "measures array<double>")
     sample = measured.toArrow().sort_by("doc_id")
     ordered = pairs.toArrow().sort_by([("better", "ascending"), ("worse", "ascending")])
-    places = pa.table({side: pc.index_in(ordered[side], sample["doc_id"]) for side in pairs.columns})
-    better, worse = (side.to_numpy() for side in places.drop_null().columns)
+    places = {side: pc.index_in(ordered[side], sample["doc_id"]) for side in pairs.columns}
+    better, worse = (side.to_numpy() for side in pa.table(places).drop_null().columns)
     if not len(better):
         return QualityRanker(np.zeros(1), 0.0)
 
@@ -190,9 +190,9 @@ def _bradley_terry(
         strengths = features @ weights
         leads = strengths[better] - strengths[worse]
         upsets = sigmoid(-leads)
-        pull = np.bincount(worse, upsets, len(features)) - np.bincount(better, upsets, len(features))
+        down, up = (np.bincount(side, upsets, len(features)) for side in (worse, better))
         loss = np.logaddexp(0, -leads).sum() + penalty / 2 * weights @ weights
-        return loss, pull @ features + penalty * weights
+        return loss, (down - up) @ features + penalty * weights
 
     return minimize(objective, np.zeros(features.shape[1]))
 

@@ -56,7 +56,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_length_histogram(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Per encoded length, its documents, its quantile, and the tokens left at that context limit."""
+    """Per encoded length, its documents, its quantile, and the tokens left at that limit."""
     docs = read_table(spark, data_dir, "documents")
     codec = bpe.compile_codec(docs, tokenizer_path(BYTE_LEVEL_TOKENIZER, tokenizer_dir))
     return token_counts.length_histogram(bpe.encode(docs, codec))

@@ -124,7 +124,7 @@ class PivotTable:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     whole = "vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)"
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
+    typed = vectors.selectExpr("CAST(vec_id AS bigint)", "CAST(vector AS array<bigint>)")
     return materialize(typed.where(whole).distinct())
 
 

@@ -125,7 +125,7 @@ def _propagate(
     while True:
         ballots = materialize(_ballots(nodes, edges, tranches, sweep=len(cuts)))
         totals = ballots.groupBy("shard", "target", "tranche").sum("size", "cut", "degree")
-        source, target, tranche, size, cut, degree = (c.to_numpy() for c in totals.toArrow().columns)
+        source, target, tranche, size, cut, degree = map(np.asarray, totals.toArrow().columns)
         demand = np.zeros((shards, shards, tranches), np.int64)
         demand[source, target, tranche] = size
         loads = demand.sum(axis=(1, 2))
@@ -156,6 +156,7 @@ def _ballots(nodes: DataFrame, edges: DataFrame, tranches: int, sweep: int) -> D
         .agg(*named(votes="count(*)", pull="max(pull)"))
     )
     chance = f"pmod(xxhash64({sweep}, doc_id), 1000000) / 1e6"
+    tranche = f"int({tranches} * pow({chance}, best.votes - at_home))"
     return (
         nodes.join(votes, "doc_id", "left")
         .groupBy(*nodes.columns)
@@ -171,6 +172,6 @@ def _ballots(nodes: DataFrame, edges: DataFrame, tranches: int, sweep: int) -> D
             "degree",
             "degree - at_home AS cut",
             f"if(best.votes > at_home AND best.pull > {standing}, best.there, shard) AS target",
-            f"if(target = shard, 0, int({tranches} * pow({chance}, best.votes - at_home))) AS tranche",
+            f"if(target = shard, 0, {tranche}) AS tranche",
         )
     )

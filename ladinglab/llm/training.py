@@ -37,7 +37,7 @@ def sample_labels(docs: DataFrame, labels: DataFrame, rows_per_label: int) -> Da
 
 
 def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
-    """One row per `doc_id` of a stored `sample`, with its whole `text`. Empty texts are left out."""
+    """One row per `doc_id` of a stored `sample`, with its whole `text` unless that is empty."""
     if sample.count() > MAX_SAMPLE_ROWS:
         raise ValueError(f"A training sample may hold at most {MAX_SAMPLE_ROWS:,} rows.")
     texts = docs.selectExpr("doc_id", f"{TEXT} AS text").where("text != ''")

@@ -32,7 +32,7 @@ def compile_transducer(lexicon: Mapping[bytes, Sequence[int]]) -> bytes:
             reached = (0, tuple(lexicon[group[0]])) if label == _END else build(group, depth + 1)
             branches.append((label, *reached))
         certain = commonprefix([ids for _, _, ids in branches]) if depth else ()
-        arcs = tuple((label, target, ids[len(certain) :]) for label, target, ids in sorted(branches))
+        arcs = tuple((label, state, ids[len(certain) :]) for label, state, ids in sorted(branches))
         return states.setdefault(arcs, len(states)), certain
 
     start, _ = build(sorted(lexicon), 0)

@@ -38,7 +38,8 @@ def test_edited_and_partial_passages_match_brute_force(spark, written_plans):
     for item in items * 25:
         passage = item[chance.choice([0, 0, 1, 9]) :]
         passage = ["changed" if chance.random() < 0.15 else word for word in passage]
-        texts.append(words(chance, chance.choice([0, 9])) + passage + words(chance, chance.randint(0, 1)))
+        before, after = (words(chance, chance.choice([0, 1, 9])) for _ in range(2))
+        texts.append(before + passage + after)
     texts = [text for text in texts if text]
 
     docs = documents(spark, enumerate(map(" ".join, texts)))
@@ -52,7 +53,8 @@ def test_edited_and_partial_passages_match_brute_force(spark, written_plans):
 def test_case_and_punctuation_do_not_hide_a_passage_at_the_end_of_a_long_text(spark):
     item = words(random.Random(1), 15, "south")
     text = "filler " * 50_000 + ",\n".join(item).upper()
-    found = leaks.find_overlaps(documents(spark, [(7, text)]), benchmark_of(spark, [" ".join(item)] * 2))
+    benchmark = benchmark_of(spark, [" ".join(item)] * 2)
+    found = leaks.find_overlaps(documents(spark, [(7, text)]), benchmark)
     assert ordered(found.collect()) == [(7, 0, 50_000, 50_014)]
 
 
@@ -75,7 +77,8 @@ def test_empty_tables(spark):
 
 
 def test_the_sample_corpus_leaks_where_it_quotes_an_item(spark, medium_dir):
-    items = [" ".join(row.text.split()) for row in read_table(spark, medium_dir, "benchmark").collect()]
+    benchmark = read_table(spark, medium_dir, "benchmark").collect()
+    items = [" ".join(row.text.split()) for row in benchmark]
     docs = read_table(spark, medium_dir, "documents").collect()
     quoting = {row.doc_id for row in docs if any(i in " ".join(row.text.split()) for i in items)}
     found = queries.benchmark_contamination(spark, medium_dir).collect()

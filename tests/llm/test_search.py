@@ -12,12 +12,11 @@ def table_of(spark, rows):
 
 
 def brute_force(vectors: dict, query_ids, k: int) -> list[tuple]:
-    return [
-        (query, rank, other, -negated)
-        for query in query_ids
-        for ranked in [sorted((-int(v @ vectors[query]), n) for n, v in vectors.items() if n != query)]
-        for rank, (negated, other) in enumerate(ranked[:k], 1)
-    ]
+    hits = []
+    for query in query_ids:
+        ranked = sorted((-int(v @ vectors[query]), n) for n, v in vectors.items() if n != query)
+        hits += [(query, rank, n, -negated) for rank, (negated, n) in enumerate(ranked[:k], 1)]
+    return hits
 
 
 @pytest.mark.parametrize("blocks", [{}, {"block_candidates": 40, "block_queries": 7}])

@@ -10,7 +10,8 @@ from tests.llm.corpus import documents, odd_rows, ordered
 
 def histogram_of(spark, lengths):
     rows = [(n, "extra", "extra") for n in lengths]
-    return length_histogram(spark.createDataFrame(rows, "n_tokens int, documents string, block string"))
+    table = spark.createDataFrame(rows, "n_tokens int, documents string, block string")
+    return length_histogram(table)
 
 
 def test_a_histogram_worked_by_hand(spark):
@@ -29,7 +30,7 @@ def test_every_limit_and_quantile_agrees_with_the_documents(spark):
     limits = range(lengths.max() + 2)
     kept = {limit: int(np.minimum(lengths, limit).sum()) for limit in limits}
     assert sorted(map(tuple, truncated_totals(histogram, limits).collect())) == [
-        (limit, (lengths > limit).sum(), kept[limit], lengths.sum() - kept[limit]) for limit in limits
+        (limit, (lengths > limit).sum(), n, lengths.sum() - n) for limit, n in kept.items()
     ]
     shares = [0.0, 0.125, 0.5, 0.75, 0.9375, 1.0]
     expected = np.quantile(lengths, shares, method="inverted_cdf")
