@@ -53,7 +53,7 @@ def bring_into(session: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def describe_schema(sandbox: SparkSession) -> str:
-    """The dialect, and the tables that a statement may read with their columns, as text for a prompt."""
+    """The dialect, and the tables and columns that a statement may read, as text for a prompt."""
     purposes = {FACTS: "One row per shipment line"} | {n: kpi.purpose for n, kpi in VIEWS.items()}
     tables = (
         f"{name}({', '.join(map(' '.join, sandbox.table(name).dtypes))}): {purpose}"

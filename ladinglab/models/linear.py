@@ -78,8 +78,9 @@ def fit(lines: DataFrame, design: Design) -> Fit:
         cells = groups.mapInArrow(equations.partial_sums, "cell bigint, value double")
         step = equations.advance(cells.groupBy("cell").sum("value").toArrow())
         if not design.logistic or step <= TOLERANCE:
-            own = groups.mapInArrow(equations.group_effects, "factor string, level string, effect double")
-            return Fit(own.union(spark.createDataFrame(equations.shared_effects())), iteration)
+            shared = spark.createDataFrame(equations.shared_effects())
+            own = groups.mapInArrow(equations.group_effects, shared.schema)
+            return Fit(own.union(shared), iteration)
     raise ModelError("The fit does not converge.")
 
 

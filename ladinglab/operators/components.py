@@ -50,7 +50,7 @@ def star_edges(memberships: DataFrame) -> DataFrame:
 
 
 def union_find(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """For the nodes `0 .. size - 1` and edges `a[i] - b[i]`, the smallest node that each reaches."""
+    """For the nodes below `size` and edges `a[i] - b[i]`, the smallest node that each reaches."""
     parent = np.arange(size)
     while len(a):
         np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))

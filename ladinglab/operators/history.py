@@ -9,6 +9,7 @@ from ladinglab.functions.dates import month_number
 from ladinglab.functions.expressions import named
 from ladinglab.operators.cleaning import standardize
 from ladinglab.operators.ranking import first_per_group, with_adjacent, with_preceding_sums
+from ladinglab.operators.reshaping import union_all
 from ladinglab.schema import LINE_COLUMNS
 from ladinglab.sources.scratch import materialize
 
@@ -44,9 +45,8 @@ def line_history(facts: DataFrame, revisions: DataFrame) -> DataFrame:
     counted = with_preceding_sums(changes, "day", ["moment"], ["id"], earlier="1")
     revised = with_adjacent(counted, "day", "moment", ["id"], "lead", valid_to="valid_from")
     unrevised = facts.join(revisions, "id", "left_anti")
-    return revised.selectExpr("line.*", "int(earlier + 1) AS version", "valid_from", "valid_to").union(
-        unrevised.selectExpr(*LINE_COLUMNS, "1", "NULL", "NULL")
-    )
+    versions = revised.selectExpr("line.*", "int(earlier + 1) AS version", "valid_from", "valid_to")
+    return union_all([versions, unrevised.selectExpr(*LINE_COLUMNS, "1 AS version")])
 
 
 def lines_as_of(history: DataFrame, moment: datetime.datetime) -> DataFrame:
@@ -59,14 +59,14 @@ def lines_as_of(history: DataFrame, moment: datetime.datetime) -> DataFrame:
 def schedule_slippage(facts: DataFrame, revisions: DataFrame) -> DataFrame:
     """Per vendor, how far delivery dates were put back, and the on-time rate by either promise."""
     promised = "scheduled_delivery_date"
-    last_state = f"struct(vendor, {promised} AS current_promise, delivered_to_client_date AS arrival)"
+    state = f"struct(vendor, {promised} AS current_promise, delivered_to_client_date AS arrival)"
     lines = (
         _states(facts, revisions)
         .groupBy("id")
         .agg(
             *named(
                 first_promise=f"min_by({promised}, if({promised} IS NULL, NULL, moment))",
-                last=f"max_by({last_state}, moment)",
+                last=f"max_by({state}, moment)",
             )
         )
         .select("first_promise", "last.*")
@@ -111,7 +111,7 @@ def open_order_backlog(facts: DataFrame, as_of: datetime.date) -> DataFrame:
     )
     return (
         stays.selectExpr("*", "explode(sequence(opens, closes - 1)) AS month")
-        .groupBy("country", *named(month_end="last_day(make_date(month DIV 12, month % 12 + 1, 1))"))
+        .groupBy("country", *named(month_end="last_day(add_months(DATE '0000-01-01', month))"))
         .agg(
             *named(
                 open_shipments="sum(lines)",

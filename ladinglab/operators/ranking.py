@@ -91,5 +91,5 @@ def with_adjacent(
         .agg(*named(**{name: f"{edge}({column}, {order})" for name, column in values.items()}))
         .select(*blocks, *named(**{name: f"{step}({name}) {across}" for name in values}))
     )
-    found = {name: f"coalesce({step}({column}) {within}, {name})" for name, column in values.items()}
+    found = {name: f"coalesce({step}({value}) {within}, {name})" for name, value in values.items()}
     return df.join(beyond, blocks).select(*df.columns, *named(**found))

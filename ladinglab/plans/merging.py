@@ -34,10 +34,10 @@ def upsert_revisions(revisions: DataFrame, warehouse: Warehouse) -> None:
     rejects = _with_earlier(warehouse, tables.REVISION_REJECTS, revisions.where("id IS NULL"))
     warehouse.replace(tables.REVISION_REJECTS, rejects.distinct())
 
-    facts = warehouse.read(tables.FACTS)
+    stamps = warehouse.read(tables.FACTS).select("id", PART, *updates.REVISION_STAMP)
     # With their size known, few changes are broadcast and the wide fact rows are not shuffled.
     revised = materialize(updates.revised_lines(revisions))
-    held = materialize(facts.select("id", PART, *updates.REVISION_STAMP).join(revised, "id", "semi"))
+    held = materialize(stamps.join(revised, "id", "left_semi"))
     changes = updates.effective_revisions(held, revised)
     left = held.join(changes, "id", "left_semi").select(PART)
     months = parts_of(left.union(changes.selectExpr(fact_table.ORDER_PART)))

@@ -44,7 +44,8 @@ def backtest(
     effects, iterations = predictor.fit(facts, cutoff)
     model = warehouse.replace(f"{name}_model", effects)
     scores = warehouse.replace(f"{name}_scores", predictor.score(model, facts, cutoff))
-    judged = predictor.evaluate(scores, facts, cutoff).selectExpr("*", f"{iterations} AS iterations")
+    judged = predictor.evaluate(scores, facts, cutoff)
+    judged = judged.selectExpr("*", f"{iterations} AS iterations")
     metrics = warehouse.replace(f"{name}_metrics", judged).first().asDict()
     log.info("Model %s on orders from %s: %s", name, cutoff, metrics)
     return Backtest(scores, metrics)

@@ -102,8 +102,8 @@ class Warehouse:
         live = self._live(table)
         current = set(self._current_parts(live))
         earlier = [old.path for old in self._writes(table) if live and old.number < live[0].number]
-        held = ((part, write) for write in live for part in self._parts_in(write))
-        return earlier + [write.folder(part) for part, write in held if (part, write) not in current]
+        held = {(part, write) for write in live for part in self._parts_in(write)}
+        return earlier + [write.folder(part) for part, write in sorted(held - current)]
 
     def read(self, table: str, parts: Collection[int] | None = None) -> DataFrame:
         """The table, or just some `parts`, as it is now; later writes do not change these rows."""

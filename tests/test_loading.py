@@ -114,7 +114,11 @@ def test_a_broken_line_neither_takes_a_neighbour_nor_invents_one(spark, tmp_path
             (7, 1, plain, True),
         ],
         "stray.csv": [(2, 1, '1,5" pipe' + EMPTY_FIELDS[1:], False), (3, 2, two, True)],
-        "nested.csv": [(2, 3, holding_a_record, True), (5, 1, "", False), (6, 1, plain + "\r", False)],
+        "nested.csv": [
+            (2, 3, holding_a_record, True),
+            (5, 1, "", False),
+            (6, 1, plain + "\r", False),
+        ],
         "empty.csv": [],
     }
 

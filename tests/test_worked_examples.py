@@ -211,7 +211,8 @@ def test_tied_lanes_share_their_place_outside_the_core(over):
 
 
 def test_the_rolling_rate_spans_twelve_calendar_months(over):
-    lines = [delivered(0, "2020-01-31")] * 2 + [delivered(1, "2020-12-01"), delivered(0, "2021-01-01")]
+    lines = [delivered(0, "2020-01-31")] * 2
+    lines += [delivered(1, "2020-12-01"), delivered(0, "2021-01-01")]
     assert over(delays.vendor_rolling_otd, lines) == {
         (None, day("2020-01-01"), 2, 2, 100),
         (None, day("2020-12-01"), 1, 3, 66.67),
