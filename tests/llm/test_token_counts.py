@@ -3,7 +3,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from ladinglab.llm import queries
+from ladinglab.llm.__main__ import main
 from ladinglab.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from tests.llm.corpus import documents, odd_rows, ordered
 
@@ -46,5 +46,6 @@ def test_odd_rows_are_counted_at_their_encoded_length(spark, tmp_path, byte_leve
     documents(spark, odd_rows()).write.parquet(str(tmp_path / "documents.parquet"))
     library = Tokenizer.from_file(byte_level_path)
     lengths = [len(library.encode(text or "")) for _, text in odd_rows()]
-    found = queries.token_length_histogram(spark, str(tmp_path)).select("n_tokens", "documents")
+    main(["token_length_histogram", str(tmp_path), str(tmp_path / "histogram")])
+    found = spark.read.parquet(str(tmp_path / "histogram")).select("n_tokens", "documents")
     assert ordered(found.collect()) == ordered((n, lengths.count(n)) for n in set(lengths))
