@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ladinglab.functions.expressions import named
 from ladinglab.llm.arrays import Ragged, bounded_slices, distinct, prefix_sums
+from ladinglab.llm.bloom import probably_in
 from ladinglab.llm.columns import SLICE_BYTES, TEXT, map_batches, per_document
 from ladinglab.llm.superminhash import (
     SIGNATURE_SLOTS,
@@ -128,7 +129,8 @@ def _bucket_members(signed: DataFrame, width: int) -> DataFrame:
         "doc_id", "signature", f"explode(sequence(0, {SIGNATURE_SLOTS // width - 1})) AS band"
     ).selectExpr(f"xxhash64(band, substr(signature, band * {step} + 1, {step})) AS bucket", "doc_id")
     sizes = banded.groupBy("bucket").agg(*named(size="count(*)", leader="min(doc_id)"))
-    return banded.join(materialize(sizes.where("size > 1")), "bucket")
+    shared = materialize(sizes.where("size > 1"))
+    return probably_in(banded, shared, "bucket").join(shared, "bucket")
 
 
 @materialized
@@ -152,7 +154,8 @@ def _dealt_into_blocks(members: DataFrame, signed: DataFrame, block_bytes: int)
 
 
 def _texts_of(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    wanted = docs.select("doc_id", "text").join(candidates.select("doc_id"), "doc_id", "left_semi")
+    likely = probably_in(docs.select("doc_id", "text"), candidates, "doc_id")
+    wanted = likely.join(candidates, "doc_id", "left_semi")
     return materialize(wanted.selectExpr("doc_id", f"{TEXT} AS text").distinct())
 
 
