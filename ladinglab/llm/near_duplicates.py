@@ -76,7 +76,7 @@ def group_near_duplicates(
 
     groups = connected_components(copies.union(verified(_family_tiles(candidates))))
     candidates = materialize(_with_component(candidates, groups))
-    doubts = _doubtful_tiles(members, candidates, least_agreement(similarity), tile_rows)
+    doubts = _doubtful_tiles(members, candidates, similarity, tile_rows)
     groups = connected_components(verified(doubts).union(groups))
     return _with_component(signed.select("doc_id", "n_shingles"), groups).selectExpr(
         "*", "doc_id <=> component_id AS kept"
@@ -123,11 +123,11 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 @materialized
 def _bucket_members(signed: DataFrame, width: int) -> DataFrame:
-    """`(bucket, doc_id, size, leader)` for the buckets of two documents or more."""
+    """`(bucket, band, doc_id, size, leader)` for the buckets of two documents or more."""
     step = width * np.dtype(SLOT_TYPE).itemsize
-    banded = signed.selectExpr(
-        "doc_id", "signature", f"explode(sequence(0, {SIGNATURE_SLOTS // width - 1})) AS band"
-    ).selectExpr(f"xxhash64(band, substr(signature, band * {step} + 1, {step})) AS bucket", "doc_id")
+    band = f"explode(sequence(0, {SIGNATURE_SLOTS // width - 1})) AS band"
+    bucket = f"xxhash64(band, substr(signature, band * {step} + 1, {step})) AS bucket"
+    banded = signed.selectExpr("*", band).selectExpr(bucket, "band", "doc_id")
     sizes = banded.groupBy("bucket").agg(*named(size="count(*)", leader="min(doc_id)"))
     shared = materialize(sizes.where("size > 1"))
     return probably_in(banded, shared, "bucket").join(shared, "bucket")
@@ -167,14 +167,14 @@ def _family_tiles(candidates: DataFrame) -> DataFrame:
 
 
 def _doubtful_tiles(
-    members: DataFrame, candidates: DataFrame, agreement: int, tile_rows: int
+    members: DataFrame, candidates: DataFrame, similarity: float, tile_rows: int
 ) -> DataFrame:
     """Tiles that bring together all look-alikes that share a bucket but not yet a group.
 
     A bucket's largest group needs no comparing with itself. Only its *outsiders* are compared
     with all members, on a grid whose cells hold about `tile_rows` of either.
     """
-    members = members.select("bucket", "doc_id")
+    members = members.select("bucket", "band", "doc_id")
     unsettled = (
         members.join(candidates, "doc_id")
         .groupBy("bucket", "component_id")
@@ -201,39 +201,48 @@ def _doubtful_tiles(
         members.join(materialize(unsettled), "bucket")
         .join(candidates, "doc_id")
         .selectExpr("*", seats)
-        .groupBy("bucket", "cell")
+        .groupBy("bucket", "band", "cell")
         .agg(*named(seats="collect_list(struct(doc_id, component_id, block, outsider, signature))"))
-        .select("seats")
+        .select("band", "seats")
     )
     schema = "doc_id bigint, own bigint, other bigint"
-    return map_batches(cells, partial(_find_look_alikes, agreement), schema).selectExpr(
+    return map_batches(cells, partial(_find_look_alikes, similarity), schema).selectExpr(
         "xxhash64(least(own, other), greatest(own, other)) AS tile", "doc_id"
     )
 
 
 def _find_look_alikes(
-    agreement: int, batches: Iterator[pa.RecordBatch]
+    similarity: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each document of a cell, the other blocks that hold a look-alike from another group."""
+    """For each document of a cell, the other blocks that hold a look-alike from another group.
+
+    Two look-alikes share many buckets, and only that of their first common band reports them.
+    """
+    agreement, width = least_agreement(similarity), band_slots(similarity)
     for batch in batches:
         *numbers, packed = batch["seats"].flatten().flatten()
         ids, groups, blocks, is_outsider = (c.to_numpy(zero_copy_only=False) for c in numbers)
         slots = Ragged.from_binary(packed, SLOT_TYPE).values.reshape(-1, SIGNATURE_SLOTS)
+        _, first_seats, seat_owners = np.unique(ids, return_index=True, return_inverse=True)
         names, blocks = np.unique(blocks, return_inverse=True)
         cells = Ragged(np.arange(len(ids)), prefix_sums(batch["seats"].value_lengths().to_numpy()))
 
         visits = []
-        for seats in cells:
+        for band, seats in zip(batch["band"].to_pylist(), cells, strict=True):
             members, found = seats[~is_outsider[seats]], [seats[:0]]
             member_slots = slots[members]
             for one in seats[is_outsider[seats]]:
                 alike = members[(member_slots == slots[one]).sum(axis=1) >= agreement]
                 alike = alike[(groups[alike] != groups[one]) & (blocks[alike] != blocks[one])]
-                found += [one << 32 | blocks[alike], alike << 32 | blocks[one]]
+                earlier = (slots[alike] == slots[one])[:, : band * width]
+                alike = alike[~earlier.reshape(len(alike), band, width).all(axis=2).any(axis=1)]
+                found.append(seat_owners[one] << 32 | blocks[alike])
+                found.append(seat_owners[alike] << 32 | blocks[one])
             visits.append(distinct(np.concatenate(found)))
-        seat, other = np.divmod(np.concatenate(visits), 1 << 32)
-        doc_ids = ids[seat].astype(np.int64)
-        yield pa.record_batch({"doc_id": doc_ids, "own": names[blocks[seat]], "other": names[other]})
+        visitors, others = np.divmod(distinct(np.concatenate(visits)), 1 << 32)
+        seats = first_seats[visitors]
+        columns = [ids[seats].astype(np.int64), names[blocks[seats]], names[others]]
+        yield pa.record_batch(columns, ["doc_id", "own", "other"])
 
 
 def _verified_links(
