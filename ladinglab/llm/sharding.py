@@ -18,8 +18,8 @@ from ladinglab.operators.ranking import with_preceding_sums
 from ladinglab.sources.scratch import materialize, materialized
 
 # Demand is summed per source, target and tranche of priority, in at most this many cells.
-_DEMAND_CELLS = 1 << 20
-MAX_SHARDS = 512
+_DEMAND_CELLS = 1 << 18
+MAX_SHARDS = 256
 
 # A repeatable shuffle of the rows, in 16,384 blocks.
 _SHUFFLED = "xxhash64(doc_id, size)"
@@ -125,7 +125,7 @@ def _propagate(
     while True:
         ballots = materialize(_ballots(nodes, edges, tranches, sweep=len(cuts)))
         totals = ballots.groupBy("shard", "target", "tranche").sum("size", "cut", "degree")
-        source, target, tranche, size, cut, degree = map(np.asarray, totals.toArrow().columns)
+        source, target, tranche, size, cut, degree = np.int64(totals.collect()).reshape(-1, 6).T
         demand = np.zeros((shards, shards, tranches), np.int64)
         demand[source, target, tranche] = size
         loads = demand.sum(axis=(1, 2))

@@ -28,8 +28,8 @@ AWKWARD_TEXTS = [
     "two  blanks   \n\n tail  ",
     "naïve café İstanbul ΟΔΟΣ ǅ ẞ",
     "日本語のテキスト、句読点。",
-    "😀️ 👩‍👩‍👧 \U0001e4d0\U00016ea0",
-    "nul\x00byte \x1c\x1f \x85\xa0 　﻿ end",
+    "😀\ufe0f 👩\u200d👩\u200d👧 \U0001e4d0\U00016ea0",
+    "nul\x00byte \x1c\x1f \x85\xa0\u2028\u3000\ufeff end",
     "<|endoftext|>a <|endoftext|> b<|endoftext|><|startoftext|><|ENDOFTEXT|>'s <|endof",
     "text|> " + "a" * 1001 + " " + "ab" * 700 + " " * 300,
 ]

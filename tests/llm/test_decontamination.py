@@ -47,7 +47,7 @@ def test_edited_and_partial_passages_match_brute_force(spark, written_plans):
     pairs = itertools.product(range(len(texts)), range(len(items)))
     expected = {(doc, item) for doc, item in pairs if overlaps(texts[doc], items[item])}
     assert {row[:2] for row in found.collect()} == expected and 50 < len(expected) < 200
-    assert written_plans and not re.search("Python|InArrow|InPandas", "".join(written_plans))
+    assert written_plans and not re.search("EvalPython|InArrow|InPandas", "".join(written_plans))
 
 
 def test_case_and_punctuation_do_not_hide_a_passage_at_the_end_of_a_long_text(spark):

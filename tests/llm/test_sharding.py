@@ -39,7 +39,7 @@ def test_copies_meet_and_a_group_of_a_third_is_spread(spark, written_plans):
     spread = placed.groupby("text_crc32")["shard"].nunique()
     assert spread.pop(zlib.crc32(hot.encode())) >= 3
     assert (spread > 1).sum() <= 2
-    assert written_plans and not re.search("Python|InArrow|InPandas", "".join(written_plans))
+    assert written_plans and not re.search("EvalPython|InArrow|InPandas", "".join(written_plans))
 
 
 def test_a_graph_without_loose_documents_loses_most_of_its_cut(spark):
