@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ladinglab.assistant.dialect import to_spark_sql
 from ladinglab.errors import RejectedStatementError
 from ladinglab.functions.expressions import literal
-from ladinglab.functions.screening import could_run_code, strip_space
+from ladinglab.functions.screening import (
+    could_run_code,
+    has_cross_join,
+    strip_space,
+    without_literals,
+)
 from ladinglab.operators.screening import screen_queries
 from ladinglab.plans.tables import FACTS
 from ladinglab.plans.views import VIEWS, register_views
@@ -25,6 +30,7 @@ SETTINGS = {
 
 DIALECT = "Write Spark SQL. The days between two dates are datediff(later, earlier)."
 RUNS_CODE = "Rejected: query could run code outside SQL."
+PAIRS_ALL_ROWS = "Rejected: cross joins are not allowed; use a scalar subquery for a single value."
 
 
 def open_sandbox(facts: DataFrame) -> SparkSession:
@@ -64,13 +70,18 @@ def describe_schema(sandbox: SparkSession) -> str:
 
 def admit(log: DataFrame) -> DataFrame:
     """`screen_queries`, tightened for running on Spark, with final semicolons removed."""
-    runs_code = f"(valid AND {could_run_code('upper(statement)')})"
+    code = without_literals("upper(statement)")
+    refusal = f"""CASE
+        WHEN NOT valid THEN reason
+        WHEN {could_run_code(code)} THEN {literal(RUNS_CODE)}
+        WHEN {has_cross_join(code)} THEN {literal(PAIRS_ALL_ROWS)}
+    END"""
     bare_statement = strip_space("trim(TRAILING ';' FROM statement)")
     return screen_queries(log).selectExpr(
         *log.columns,
         f"{bare_statement} AS statement",
-        f"valid AND NOT {runs_code} AS valid",
-        f"if({runs_code}, {literal(RUNS_CODE)}, reason) AS reason",
+        f"{refusal} IS NULL AS valid",
+        f"coalesce({refusal}, reason) AS reason",
     )
 
 

@@ -70,19 +70,27 @@ def has_word(upper_statement: str, word: str) -> str:
     return _occurs(upper_statement, word, r"(?<!\w)%s(?!\w)")
 
 
+def without_literals(statement: str) -> str:
+    """Empty a statement's text literals, unless a backslash or comment blurs their ends."""
+    quoted = literal("""("[^"]*+"|`[^`]*+`)|(')[^']*+(')""")
+    doubt = literal(r"\\|--")
+    emptied = f"regexp_replace({statement}, {quoted}, '$1$2$3')"
+    return f"if({statement} RLIKE {doubt}, {statement}, {emptied})"
+
+
+def has_cross_join(upper_statement: str) -> str:
+    """Whether a statement asks for every pair of rows of two tables."""
+    return _occurs(upper_statement, "CROSS", r"(?<!\w)%s\s++JOIN(?!\w)")
+
+
 def could_run_code(upper_statement: str) -> str:
     """Whether a SELECT might do what Spark allows and the read-only rules know nothing of.
 
     That is to call a Java method, also under a computed name, or to pipe rows through a shell
-    command with `USING 'script'`. The `USING (...)` of a join is harmless, and so are these words
-    as names or within text literals. Only where a backslash or a comment leaves it in doubt where
-    a literal ends is its content searched too.
+    command with `USING 'script'`. The `USING (...)` of a join is harmless, and so is a column that
+    bears the name of such a function.
     """
-    quoted = literal("""("[^"]*+"|`[^`]*+`)|(')[^']*+(')""")
-    emptied = f"regexp_replace({upper_statement}, {quoted}, '$1$2$3')"
-    doubt = literal(r"\\|--")
-    code = f"if({upper_statement} RLIKE {doubt}, {upper_statement}, {emptied})"
-    calls = [_occurs(code, name, r"(?<!\w)%s[^\w,]*?(?:\(|--)") for name in CODE_FUNCTIONS]
+    calls = [_occurs(upper_statement, f, r"(?<!\w)%s[^\w,]*?(?:\(|--)") for f in CODE_FUNCTIONS]
     # A keyword needs no space after a number, not even after one with a suffix such as `1L`.
-    script = _occurs(code, "USING", r"(?:\W|[\d.][A-Z]{0,2})%s(?!\w|\s*+\()")
+    script = _occurs(upper_statement, "USING", r"(?:\W|[\d.][A-Z]{0,2})%s(?!\w|\s*+\()")
     return f"({' OR '.join([*calls, script])})"

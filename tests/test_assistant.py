@@ -67,6 +67,13 @@ def test_a_select_that_could_run_code_is_refused(sandbox, statement):
         adhoc_query(sandbox, statement)
 
 
+def test_all_pairs_of_lines_are_refused_however_they_are_asked_for(sandbox):
+    with pytest.raises(RejectedStatementError, match="cross joins"):
+        adhoc_query(sandbox, "SELECT count(*) FROM shipment_facts a cross\njoin shipment_facts b")
+    with pytest.raises(AnalysisException, match="cartesian product"):
+        adhoc_query(sandbox, "SELECT count(*) FROM shipment_facts a, shipment_facts b").collect()
+
+
 def test_the_sandbox_sees_neither_files_nor_the_views_of_its_caller(spark, sandbox, odd_dir):
     spark.range(1).createOrReplaceTempView("private_view")
     for source in ("private_view", f"parquet.`{odd_dir}/assistant_log.parquet`"):
