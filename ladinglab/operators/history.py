@@ -32,7 +32,7 @@ def line_history(facts: DataFrame, revisions: DataFrame) -> DataFrame:
 
     A revision that changes nothing opens no version. The first version of a stored line has no
     `valid_from`, and the last no `valid_to`. Lines without revisions are passed through, and the
-    revisions of one line are compared day by day, so that not even thousands share one task.
+    revisions of one line are compared day by day, so that a much revised line fills no task.
     """
     line = f"struct({', '.join(LINE_COLUMNS)}) AS line"
     states = materialize(

@@ -79,7 +79,7 @@ def refresh_monthly_trend(warehouse: Warehouse) -> DataFrame:
     anything twice. `refreshed` marks the months that merges have touched since the last rebuild.
     """
     earlier = warehouse.last_write(MONTHLY_TREND)
-    seen = int(earlier.run_id) if earlier else 0
+    seen = int(earlier.run_id or 0) if earlier else 0
     parts = warehouse.parts(tables.FACTS)
     month = F.expr(year_and_month("order_month"))
 
