@@ -278,6 +278,7 @@ def _span_links(
 def _smallest_linked(ids: np.ndarray, sets: Ragged, threshold: Fraction) -> np.ndarray:
     common = overlaps(sets)
     union = sets.lengths[:, None] + sets.lengths - common
-    a, b = np.nonzero(np.triu(common * threshold.denominator >= union * threshold.numerator, 1))
+    is_similar = common * threshold.denominator >= union * threshold.numerator
+    a, b = np.nonzero(np.triu(is_similar & (common > 0), 1))
     ascending, places = np.unique(ids, return_inverse=True)
     return ascending[union_find(places[a], places[b], len(ascending))][places]

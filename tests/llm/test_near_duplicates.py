@@ -73,7 +73,7 @@ def test_crowds_near_the_threshold_chains_and_boilerplate_match_brute_force(spar
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     exactly_four_fifths = [(1, "a b c d e f g"), (2, "A\tb c d e f g h"), (3, "x y a b c d e f g")]
     short = [(4, "É one"), (5, "É ONE "), (6, "é one"), (2**62 + 1, "é  one")]
-    rows = odd_rows() + exactly_four_fifths + short
+    rows = odd_rows() + exactly_four_fifths + short + [(1, None), (3, "")]
     found = near_duplicates.group_near_duplicates(documents(spark, rows), shingle_words=4).collect()
     assert ordered(found) == brute_force(rows, 4)
     assert {row.doc_id for row in found if not row.kept} == {2, 5, 2**62 + 1}
