@@ -23,6 +23,9 @@ from ladinglab.sources.shipping import ship_library
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
+# Number types from the fastest to the widest, and how far they count without a gap.
+_EXACT_UP_TO = {np.float32: 2**24, np.float64: 2**53, np.int64: 2**62}
+
 
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """From `(vec_id, embedding)` to `(vec_id, vector)` of the integers `floor(scale * x)`.
@@ -80,46 +83,50 @@ class PivotTable:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, n_pivots: int) -> None:
         self.ids, self.vectors = ids, vectors
-        self.squares = (vectors * vectors).sum(axis=1)
+        self.squares = _squares(vectors)
         self.scored = 0
 
         # The origin is the first pivot; each further one lies farthest from those before it.
         pivots, distances = [np.zeros_like(vectors[0])], [np.sqrt(self.squares)]
         nearest = distances[0]
         while len(pivots) < n_pivots and nearest.any():
-            pivot = vectors[nearest.argmax()]
-            pivots.append(pivot)
-            distances.append(np.sqrt(self.squares + pivot @ pivot - 2 * (vectors @ pivot)))
+            pivots.append(vectors[nearest.argmax()])
+            distances.append(np.sqrt(_squares(vectors - pivots[-1])))
             nearest = np.minimum(nearest, distances[-1])
-        self.pivots, self.distances = np.array(pivots), np.array(distances)
+        self.pivots, self.distances = np.array(pivots), np.array(distances, np.float32)
+        self._largest_square = self.squares.max()
 
     def caps(self, query: np.ndarray) -> np.ndarray:
         """A number per candidate that its score cannot exceed, rounding errors included."""
-        to_pivots = np.sqrt(((self.pivots - query) ** 2).sum(axis=1))
-        gaps = self.distances - to_pivots[:, None]
+        to_pivots = _squares(self.pivots - query)
+        gaps = self.distances - np.sqrt(to_pivots, dtype=np.float32)[:, None]
         least_distance = np.abs(gaps, out=gaps).max(axis=0)
-        squares = self.squares + query @ query
-        return (squares - least_distance**2) / 2 + 1e-12 * squares.max()
+        margin = 1e-5 * (self._largest_square + to_pivots[0])
+        return (self.squares - least_distance**2 + (to_pivots[0] + margin)) / 2
 
     def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best `k`, best first. `scored` counts the products taken."""
         caps = self.caps(query)
-        waiting = np.argsort(-caps)
+        waiting = np.argsort(caps)[::-1]
         waiting = waiting[self.ids[waiting] != own_id]
-        ids = scores = np.zeros(0, np.int64)
-        floor, stride = np.iinfo(np.int64).min, 2 * k
+        best, scores = waiting[:0], query[:0]
+        floor, stride = -math.inf, 4 * k
         while len(waiting) and caps[waiting[0]] >= floor:
-            taken, waiting, stride = waiting[:stride], waiting[stride:], min(2 * stride, 64 * k)
+            taken, waiting, stride = waiting[:stride], waiting[stride:], 4 * stride
             taken = taken[caps[taken] >= floor]
             self.scored += len(taken)
-            found = self.vectors[taken] @ query
-            ids = np.append(ids, self.ids[taken[found >= floor]])
-            scores = np.append(scores, found[found >= floor])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
+            found = self.vectors.take(taken, axis=0) @ query
+            best = np.concatenate([best, taken[found >= floor]])
+            scores = np.concatenate([scores, found[found >= floor]])
+            leading = np.lexsort((self.ids[best], -scores))[:k]
+            best, scores = best[leading], scores[leading]
             if len(best) == k:
                 floor = scores[-1]
-        return ids, scores
+        return self.ids[best], scores.astype(np.int64)
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors).astype(np.float64)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -143,6 +150,9 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(lengths), lengths.max()), np.int64)
     matrix[np.arange(lengths.max()) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    if np.square(matrix, dtype=np.float64).sum(axis=1).max() >= 2**60:
-        raise ValueError("A vector is too long for 64-bit scores; quantize with a smaller scale.")
-    return matrix
+    # No product or squared distance, nor any part of its sum, exceeds this.
+    reach = 4 * np.square(matrix, dtype=np.float64).sum(axis=1).max()
+    for kind, limit in _EXACT_UP_TO.items():
+        if reach < limit:
+            return matrix.astype(kind)
+    raise ValueError("A vector is too long for 64-bit scores; quantize with a smaller scale.")

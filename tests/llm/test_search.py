@@ -29,6 +29,14 @@ def test_ties_and_a_hot_vector_match_brute_force(spark, blocks):
     assert sorted(map(tuple, found.collect())) == brute_force(vectors, range(-100, 200, 10), 6)
 
 
+@pytest.mark.parametrize("size", [10**3, 10**6, 5 * 10**8])
+def test_scores_that_differ_in_their_last_digit_are_told_apart(spark, size):
+    vectors = dict(enumerate(size + np.random.default_rng(size).integers(-3, 4, (60, 3))))
+    table = table_of(spark, ((n, point.tolist()) for n, point in vectors.items()))
+    found = top_k(table.where("vec_id < 9"), table, 3)
+    assert sorted(map(tuple, found.collect())) == brute_force(vectors, range(9), 3)
+
+
 def test_pivots_spare_most_products_of_clustered_vectors():
     chance = np.random.default_rng(1)
     centres = chance.integers(-500, 500, (40, 16))
