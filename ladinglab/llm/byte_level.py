@@ -38,6 +38,9 @@ class ByteLevelBpe:
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
         self._merged = np.array([ids[left + right] for left, right in merges], np.int64)
+        self._may_join = np.zeros((256, 256), bool)
+        for left, right in merges:
+            self._may_join[byte_of[left[-1]], byte_of[right[0]]] = True
 
     def split(self, texts: pa.Array) -> Words:
         """The binary words within which merges happen. An added token is a word of its own."""
@@ -65,8 +68,16 @@ class ByteLevelBpe:
         return {token: [number] for token, number in self._added.items()}
 
     def merge(self, words: Ragged) -> Ragged:
-        """The ids of words of bytes. Each step applies the best-ranked merge of every word."""
-        symbols, owners = self._byte_ids[words.values], words.owners
+        """The ids of words of bytes. Each step applies the best-ranked merge of every piece.
+
+        Words fall into pieces between bytes that no merge joins, so a huge one needs few steps.
+        """
+        is_cut = np.ones(len(words.values) + 1, bool)
+        is_cut[1:-1] = ~self._may_join[words.values[:-1], words.values[1:]]
+        is_cut[words.offsets] = True
+        pieces = Ragged(words.values, np.flatnonzero(is_cut))
+
+        symbols, owners = self._byte_ids[pieces.values], pieces.owners
         done_owners, done_symbols = [owners[:0]], [symbols[:0]]
         while len(symbols):
             ranks = self._pairs.get_indexer(symbols[:-1] << 32 | symbols[1:])
@@ -85,7 +96,8 @@ class ByteLevelBpe:
             symbols[places] = self._merged[ranks[places]]
             going[places + 1] = False
             symbols, owners = symbols[going], owners[going]
-        return Ragged.from_owners(*map(np.concatenate, (done_owners, done_symbols)), len(words))
+        ids = Ragged.from_owners(*map(np.concatenate, (done_owners, done_symbols)), len(pieces))
+        return Ragged(ids.values, ids.offsets[np.searchsorted(pieces.offsets, words.offsets)])
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The text of each row of ids. Unknown ids are skipped and broken characters replaced."""

@@ -1,6 +1,7 @@
 import hashlib
 import json
 import random
+import string
 from pathlib import Path
 
 import numpy as np
@@ -70,6 +71,12 @@ def test_splitting_and_merging_follow_the_library(rules, library, texts):
         assert [n for code in codes for n in ids[code]] == library.encode(text).ids
 
 
+def test_one_huge_word_is_merged_like_any_other(rules, library):
+    word = "".join(random.Random(0).choices(string.ascii_lowercase, k=300_000))
+    ids = rules.merge(Ragged.from_binary(pa.array([word])))
+    assert ids.values.tolist() == library.encode(word).ids
+
+
 @pytest.mark.parametrize("lexicon_words", [0, 50, 100_000])
 def test_odd_rows_round_trip_with_any_lexicon(spark, byte_level_path, library, lexicon_words):
     docs = documents(spark, odd_rows())
