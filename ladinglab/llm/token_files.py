@@ -11,11 +11,8 @@ The manifest is written last and names only files whose task finished, so a lost
 at most a file that nothing refers to.
 """
 
-import functools
-import os
-from array import array
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -26,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from ladinglab.llm import streamvbyte
-from ladinglab.llm.arrays import Ragged, Words, bounded_slices
+from ladinglab.llm.arrays import Ragged, bounded_slices
 from ladinglab.llm.columns import SLICE_BYTES, in_slices, map_batches, per_document
+from ladinglab.llm.word_encoder import WordEncoder
 from ladinglab.operators.components import in_blocks
 from ladinglab.operators.ranking import with_preceding_sums
 from ladinglab.sources import files
@@ -37,7 +35,6 @@ from ladinglab.sources.shipping import ship
 _MAGIC = b"LLTOKEN1"
 _HEADER = np.dtype([("magic", "S8"), ("documents", "<u8")])
 _ENTRY = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("lacks_id", "?")])
-_REMEMBERED_WORDS = 1 << 20
 
 
 @releasing_steps()
@@ -90,46 +87,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-class _Encoder:
-    """The tokenizers library, asked only once for each word if it does not look across spaces."""
-
-    def __init__(self, path: str, id_type: str) -> None:
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._id_type = id_type
-        self._known: dict[str, bytes] = {}
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = " It's 12,\tor  so.\r\n\nThe\v(end\f) " + " ".join(added)
-        self._by_word = self._packed([probe])[0] == b"".join(self._packed(probe.split()))
-
-    def encode(self, texts: pa.Array) -> Ragged:
-        if not self._by_word:
-            return self._unpacked(self._packed(texts.to_pylist()))
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = Words.between_spaces(texts)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        packed = list(map(self._known.get, spellings))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._packed(spellings[new].tolist())):
-            packed[place] = self._known[spellings[place]] = ids
-        return words.codes.substitute(self._unpacked(packed))
-
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        groups = (encode(texts[start : start + 64]) for start in range(0, len(texts), 64))
-        return [array(self._id_type, one.ids).tobytes() for group in groups for one in group]
-
-    def _unpacked(self, packed: list[bytes]) -> Ragged:
-        return Ragged.from_binary(pa.array(packed, pa.large_binary()), self._id_type)
-
-
-@functools.lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str, id_type: str) -> _Encoder:
-    # Spark gives a task one core, so the library must not start a thread for each of the machine's.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _Encoder(SparkFiles.get(tokenizer_file), id_type)
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str, id_type: str) -> WordEncoder:
+    return WordEncoder(SparkFiles.get(tokenizer_file), id_type)
 
 
 def _tokenize(tokenizer_file: str, id_type: str, end_id: int, texts: pa.Array) -> tuple[pa.Array]:
@@ -147,8 +107,8 @@ def _ids_by_frequency(encoded: DataFrame, id_type: str, n_ids: int) -> np.ndarra
             counts += np.bincount(Ragged.from_binary(batch["ids"], id_type).values, minlength=n_ids)
         yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    counted = map_batches(encoded.select("ids"), count, "id bigint, n bigint").groupBy("id").sum("n")
-    ids, totals = (column.to_numpy() for column in counted.toArrow().columns)
+    counted = map_batches(encoded.select("ids"), count, "id bigint, n bigint")
+    ids, totals = map(np.asarray, counted.groupBy("id").sum("n").toArrow().columns)
     frequencies = np.zeros(n_ids, np.int64)
     frequencies[ids] = totals
     return np.argsort(-frequencies, kind="stable")

@@ -4,8 +4,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -13,15 +14,18 @@ from ladinglab.llm import queries, streamvbyte
 from ladinglab.llm.arrays import Ragged
 from ladinglab.llm.tables import read_table
 from ladinglab.llm.token_files import read_token_files, write_token_files
+from ladinglab.llm.word_encoder import WordEncoder
 from tests.llm.corpus import documents, odd_rows, ordered, prose
 
 NUMBERS = st.integers(0, 32).flatmap(lambda bits: st.integers(0, 2**bits - 1))
+TRICKY_PIECES = st.sampled_from([*" \n\xa0'stAΣİ1.,!=<|>\u0301\u0338", "<|endoftext|>"])
+TEXTS = st.lists(TRICKY_PIECES | st.characters(codec="utf-8"), max_size=20).map("".join)
 
 
 def laid_out(rows, tokenizer_path: str, end_id: int) -> list[tuple]:
     library = Tokenizer.from_file(tokenizer_path)
     rows = sorted(rows, key=lambda row: (row[0] is not None, row[0]))
-    lists = [library.encode(text or "", add_special_tokens=False).ids + [end_id] for _, text in rows]
+    lists = [library.encode(t or "", add_special_tokens=False).ids + [end_id] for _, t in rows]
     starts = itertools.accumulate(map(len, lists), initial=0)
     return [
         (doc_id, start, len(ids), np.array(ids, "<u4").tobytes())
@@ -42,6 +46,18 @@ def test_any_rows_of_numbers_come_back(rows):
     assert [row.tolist() for row in decoded] == rows
 
 
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts(word_level_path):
+    library, encoder = Tokenizer.from_file(word_level_path), WordEncoder(word_level_path, "H")
+
+    @settings(max_examples=500, deadline=None, derandomize=True)
+    @given(st.lists(TEXTS, min_size=1, max_size=4))
+    def check(texts):
+        found = [ids.tolist() for ids in encoder.encode(pa.array(texts))]
+        assert found == [library.encode(text).ids for text in texts]
+
+    check()
+
+
 @pytest.mark.parametrize("kind, end_id", [("word_level_path", 2), ("byte_level_path", 70_000)])
 def test_odd_rows_come_back_in_the_order_of_their_ids(spark, tmp_path, request, kind, end_id):
     chance, tokenizer = random.Random(0), request.getfixturevalue(kind)
