@@ -6,7 +6,7 @@
    *blocks* of bounded size, and each block is verified on full sets. This joins most groups, at a
    cost in proportion to their size.
 4. Buckets that still hold several groups are searched for links between them, in tiles of
-   signatures. What looks alike there is verified too, one pair of blocks at a time.
+   signatures. A document then *visits* each block that holds a look-alike, to be verified there.
 
 Verification returns only a spanning forest, so no step lists the pairs of a group, and no bucket
 is capped. A pair at similarity 0.8 escapes the bands or the signatures less than once in a million.
@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ladinglab.functions.expressions import named
 from ladinglab.llm.arrays import Ragged, bounded_slices, distinct, prefix_sums
@@ -76,8 +75,9 @@ def group_near_duplicates(
 
     groups = connected_components(copies.union(verified(_family_tiles(candidates))))
     candidates = materialize(_with_component(candidates, groups))
-    doubts = _doubtful_tiles(members, candidates, similarity, tile_rows)
-    groups = connected_components(verified(doubts).union(groups))
+    visits = _visits(members, candidates, similarity, tile_rows)
+    further_links = verified(_visit_tiles(visits, candidates, block_bytes))
+    groups = connected_components(further_links.union(groups))
     return _with_component(signed.select("doc_id", "n_shingles"), groups).selectExpr(
         "*", "doc_id <=> component_id AS kept"
     )
@@ -86,7 +86,7 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
 ) -> DataFrame:
-    """The rows that `group_near_duplicates` keeps, unchanged. Of repeats of id and text, one stays."""
+    """The rows that `group_near_duplicates` keeps, unchanged; each id and text only once."""
     groups = group_near_duplicates(docs, shingle_words, similarity)
     rows = docs.selectExpr("doc_id", "xxhash64(text) AS version", "struct(*) AS row")
     kept = rows.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
@@ -133,23 +133,27 @@ def _bucket_members(signed: DataFrame, width: int) -> DataFrame:
     return probably_in(banded, shared, "bucket").join(shared, "bucket")
 
 
+def _dealt(rows: DataFrame, key: str, block_bytes: int) -> DataFrame:
+    """Give each document a `place` in one of as many `places` as its `key` needs for its bytes."""
+    rows = materialize(rows)
+    weight = f"sum(least(greatest(bytes, {_LIGHTEST_BYTES}), {block_bytes}))"
+    needs = rows.groupBy(key).agg(*named(places=f"ceil({weight} / {block_bytes})"))
+    place = f"pmod(xxhash64({key}, doc_id), places) AS place"
+    return rows.join(materialize(needs), key).selectExpr("*", place)
+
+
 @materialized
 def _dealt_into_blocks(members: DataFrame, signed: DataFrame, block_bytes: int) -> DataFrame:
-    """`(doc_id, signature, anchor, block, next_block)`; the blocks of an anchor form a ring."""
-    followers = materialize(
+    """Each member with its `anchor`, `block` and `next_block`; an anchor's blocks form a ring."""
+    followers = (
         members.groupBy("doc_id")
         .agg(*named(anchor="min(struct(-size, leader)).leader"))
         .join(signed.select("doc_id", "bytes", "signature"), "doc_id")
     )
-    weight = f"sum(least(greatest(bytes, {_LIGHTEST_BYTES}), {block_bytes}))"
-    families = followers.groupBy("anchor").agg(*named(blocks=f"ceil({weight} / {block_bytes})"))
-    place = "pmod(xxhash64(doc_id), blocks)"
-    return followers.join(materialize(families), "anchor").selectExpr(
-        "doc_id",
-        "signature",
-        "anchor",
-        f"xxhash64(anchor, {place}) AS block",
-        f"xxhash64(anchor, ({place} + 1) % blocks) AS next_block",
+    return _dealt(followers, "anchor", block_bytes).selectExpr(
+        *followers.columns,
+        "xxhash64(anchor, place) AS block",
+        "xxhash64(anchor, (place + 1) % places) AS next_block",
     )
 
 
@@ -166,10 +170,17 @@ def _family_tiles(candidates: DataFrame) -> DataFrame:
     return candidates.selectExpr(f"inline(array({structs}))")
 
 
-def _doubtful_tiles(
+def _visit_tiles(visits: DataFrame, candidates: DataFrame, block_bytes: int) -> DataFrame:
+    """Each visited block with its visitors, at most a block's worth of them at a time."""
+    guests = _dealt(visits, "block", block_bytes).selectExpr("*", "xxhash64(block, place) AS tile")
+    hosts = guests.select("block", "tile").distinct().join(candidates, "block")
+    return guests.select("tile", "doc_id").union(hosts.select("tile", "doc_id"))
+
+
+def _visits(
     members: DataFrame, candidates: DataFrame, similarity: float, tile_rows: int
 ) -> DataFrame:
-    """Tiles that bring together all look-alikes that share a bucket but not yet a group.
+    """`(doc_id, bytes, block)` for all look-alikes that share a bucket but not yet a group.
 
     A bucket's largest group needs no comparing with itself. Only its *outsiders* are compared
     with all members, on a grid whose cells hold about `tile_rows` of either.
@@ -197,52 +208,47 @@ def _doubtful_tiles(
         f"inline(transform(sequence(0, height - 1), i -> {column}) || "
         f"if(component_id = largest, array(), transform(sequence(0, width - 1), i -> {row})))"
     )
+    seat = "struct(bigint(doc_id), bytes, component_id, block, outsider, signature)"
     cells = (
         members.join(materialize(unsettled), "bucket")
         .join(candidates, "doc_id")
         .selectExpr("*", seats)
         .groupBy("bucket", "band", "cell")
-        .agg(*named(seats="collect_list(struct(doc_id, component_id, block, outsider, signature))"))
+        .agg(*named(seats=f"collect_list({seat})"))
         .select("band", "seats")
     )
-    schema = "doc_id bigint, own bigint, other bigint"
-    return map_batches(cells, partial(_find_look_alikes, similarity), schema).selectExpr(
-        "xxhash64(least(own, other), greatest(own, other)) AS tile", "doc_id"
-    )
+    schema = "doc_id bigint, bytes bigint, block bigint"
+    return map_batches(cells, partial(_find_look_alikes, similarity), schema).distinct()
 
 
 def _find_look_alikes(
     similarity: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each document of a cell, the other blocks that hold a look-alike from another group.
+    """For each outsider of a cell, the other blocks that hold a look-alike from another group.
 
     Two look-alikes share many buckets, and only that of their first common band reports them.
     """
     agreement, width = least_agreement(similarity), band_slots(similarity)
     for batch in batches:
         *numbers, packed = batch["seats"].flatten().flatten()
-        ids, groups, blocks, is_outsider = (c.to_numpy(zero_copy_only=False) for c in numbers)
+        ids, sizes, groups, blocks, is_outsider = map(np.asarray, numbers)
         slots = Ragged.from_binary(packed, SLOT_TYPE).values.reshape(-1, SIGNATURE_SLOTS)
-        _, first_seats, seat_owners = np.unique(ids, return_index=True, return_inverse=True)
-        names, blocks = np.unique(blocks, return_inverse=True)
         cells = Ragged(np.arange(len(ids)), prefix_sums(batch["seats"].value_lengths().to_numpy()))
 
-        visits = []
+        visitors, visited = [], []
         for band, seats in zip(batch["band"].to_pylist(), cells, strict=True):
-            members, found = seats[~is_outsider[seats]], [seats[:0]]
+            members = seats[~is_outsider[seats]]
             member_slots = slots[members]
             for one in seats[is_outsider[seats]]:
                 alike = members[(member_slots == slots[one]).sum(axis=1) >= agreement]
                 alike = alike[(groups[alike] != groups[one]) & (blocks[alike] != blocks[one])]
                 earlier = (slots[alike] == slots[one])[:, : band * width]
-                alike = alike[~earlier.reshape(len(alike), band, width).all(axis=2).any(axis=1)]
-                found.append(seat_owners[one] << 32 | blocks[alike])
-                found.append(seat_owners[alike] << 32 | blocks[one])
-            visits.append(distinct(np.concatenate(found)))
-        visitors, others = np.divmod(distinct(np.concatenate(visits)), 1 << 32)
-        seats = first_seats[visitors]
-        columns = [ids[seats].astype(np.int64), names[blocks[seats]], names[others]]
-        yield pa.record_batch(columns, ["doc_id", "own", "other"])
+                met_earlier = earlier.reshape(len(alike), band, width).all(axis=2).any(axis=1)
+                hosts = distinct(blocks[alike[~met_earlier]]).tolist()
+                visitors += [one] * len(hosts)
+                visited += hosts
+        columns = [ids[visitors], sizes[visitors], pa.array(visited, pa.int64())]
+        yield pa.record_batch(columns, ["doc_id", "bytes", "block"])
 
 
 def _verified_links(
