@@ -53,9 +53,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .join(known, "seed")
     )
 
-    agreeing = " + ".join(
-        f"if(own_words[{i}] = item_words[{i}], {1 << i}, 0)" for i in range(_CONTEXT_WORDS)
-    )
+    equal = "zip_with(own_words, item_words, (own, item) -> int(own = item))"
+    agreeing = f"aggregate({equal}, 0, (bits, bit) -> 2 * bits + bit)"
     windows = (((1 << WINDOW_WORDS) - 1) << start for start in range(_LEAD + 1))
     best_window = ", ".join(f"bit_count(agreeing & {window})" for window in windows)
     return (
