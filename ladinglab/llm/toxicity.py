@@ -2,8 +2,9 @@
 
 A text's *load* is the sum of the weights of the words and word stems that occur in it, and its
 grade exceeds the k-th with probability `sigmoid(load - threshold[k])`: one set of weights serves
-all of the ordered thresholds. Weights are sparse and never negative, so an insult weighs the same
-in a long text as in a short one, and no amount of harmless text can hide it.
+all of the ordered thresholds. A second occurrence is a term of its own, so a stem that harmless
+words share can be excused once and count when it recurs. Weights are sparse and never negative, so
+an insult weighs the same in a long text as in a short one, and no harmless text can hide it.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladinglab.functions.expressions import named
-from ladinglab.llm.arrays import Ragged, Words, distinct, prefix_sums
+from ladinglab.llm.arrays import Ragged, Words, prefix_sums
 from ladinglab.llm.columns import computed, in_slices, map_batches, per_document
 from ladinglab.llm.training import minimize, sample_labels, sigmoid, with_texts
 from ladinglab.operators.ranking import first_per_group
@@ -33,7 +34,10 @@ _SCHEMA = "severity double, grade int, probabilities array<double>"
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Weighted `terms` (a stem, or a whole word and `$`), and the thresholds between `grades`."""
+    """Weighted `terms`, and the thresholds between `grades`.
+
+    A term is a stem, or a whole word and `$`. With a `+` after either, it must occur twice.
+    """
 
     terms: pa.Array
     weights: np.ndarray
@@ -138,13 +142,23 @@ def _find_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Arra
     whole = pc.binary_join_element_wise(words.vocabulary.cast(pa.string()), "$", "")
     stems = (pc.utf8_slice_codeunits(whole, 0, letters) for letters in _STEM_LETTERS)
     forms = pa.concat_arrays([whole, *stems])
-    terms = forms.unique() if terms is None else terms
-    numbers = pc.index_in(forms, terms).fill_null(-1).to_numpy()
-    numbers = numbers.reshape(len(_STEM_LETTERS) + 1, len(whole)).T
-    per_word = Ragged(numbers[numbers >= 0], prefix_sums((numbers >= 0).sum(axis=1)))
-    found = words.codes.substitute(per_word)
-    once = distinct(found.owners << 32 | found.values)
-    return terms, Ragged.from_owners(once >> 32, once & 0xFFFFFFFF, len(texts))
+    sought = (forms if terms is None else pc.utf8_rtrim(terms, "+")).unique()
+    numbers = _places(forms, sought).reshape(len(_STEM_LETTERS) + 1, len(whole)).T
+    # The long stems of a short word are the word itself, and no further occurrence of it.
+    counts = numbers >= 0
+    counts[:, 1:] &= numbers[:, 1:] != numbers[:, :1]
+    found = words.codes.substitute(Ragged(numbers[counts], prefix_sums(counts.sum(axis=1))))
+
+    once, times = np.unique(found.owners << 32 | found.values, return_counts=True)
+    hits = np.append(once, once[times > 1] + len(sought))
+    names = pa.concat_arrays([sought, pc.binary_join_element_wise(sought, "+", "")])
+    terms = names if terms is None else terms
+    places = _places(names, terms)[hits & 0xFFFFFFFF]
+    return terms, Ragged.from_owners(hits[places >= 0] >> 32, places[places >= 0], len(texts))
+
+
+def _places(names: pa.Array, listed: pa.Array) -> np.ndarray:
+    return pc.index_in(names, listed).fill_null(-1).to_numpy()
 
 
 def _term_lists(terms: pa.Array, texts: pa.Array) -> tuple[pa.Array]:

@@ -50,6 +50,15 @@ def test_a_stem_is_known_in_other_forms(spark, model):
     assert toxicity.grade_toxicity(docs, model).first().grade > 0
 
 
+def test_a_word_can_be_harmless_once_and_toxic_when_it_recurs(spark):
+    chance = random.Random(2)
+    rows = [(n, prose(chance, 30) + " zug" * (n % 3)) for n in range(330)]
+    known = labels(spark, [(n, n % 3 // 2) for n in range(300)])
+    model = toxicity.fit_severity_model(documents(spark, rows), known)
+    found = by_id(toxicity.grade_toxicity(documents(spark, rows[300:]), model))
+    assert [found[n].grade for n in range(300, 330)] == [0, 0, 1] * 10
+
+
 def test_odd_rows_are_harmless(spark, model):
     found = toxicity.grade_toxicity(documents(spark, odd_rows()), model).collect()
     assert [(row.doc_id, row.grade) for row in found] == [(n, 0) for n, _ in odd_rows()]
