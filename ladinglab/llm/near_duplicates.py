@@ -86,11 +86,18 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
 ) -> DataFrame:
-    """The rows that `group_near_duplicates` keeps, unchanged; each id and text only once."""
-    groups = group_near_duplicates(docs, shingle_words, similarity)
+    """The rows that `group_near_duplicates` keeps, unchanged; each id and text only once.
+
+    Only rows whose id is repeated or null are compared with each other. The others just meet the
+    list of ids to leave out, and are not shuffled if that is small enough for Spark to broadcast.
+    """
+    listed = _dropped_or_repeated(docs, shingle_words, similarity)
     rows = docs.selectExpr("doc_id", "xxhash64(text) AS version", "struct(*) AS row")
-    kept = rows.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
-    return first_per_group(kept, ["doc_id", "version"], ["version"]).select("row.*")
+    single = rows.where("doc_id IS NOT NULL").join(listed, "doc_id", "left_anti")
+    repeated = rows.join(materialize(listed.where("kept")), "doc_id", "left_semi")
+    doubtful = repeated.union(rows.where("doc_id IS NULL"))
+    once = first_per_group(doubtful, ["doc_id", "version"], ["version"])
+    return single.union(once).select("row.*")
 
 
 def band_slots(similarity: float) -> int:
@@ -106,6 +113,12 @@ def least_agreement(similarity: float) -> int:
     return int(np.searchsorted(np.cumsum(chances), MISS_RATE))
 
 
+@materialized
+def _dropped_or_repeated(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    groups = group_near_duplicates(docs, shingle_words, similarity)
+    return groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1").drop("count")
+
+
 def _sign(shingle_words: int, texts: pa.Array):
     sets = shingle_sets(texts, shingle_words)
     return (

@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from ladinglab.llm import near_duplicates, queries
 from ladinglab.llm.arrays import Ragged, mix
 from ladinglab.llm.superminhash import SIGNATURE_SLOTS, signatures
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 from tests.llm.corpus import documents, odd_rows, ordered, words
 
 
@@ -85,6 +86,13 @@ def test_dropping_leaves_one_unchanged_row_of_each_group(spark):
     assert ordered(kept.collect()) == ordered(documents(spark, rows[2:]).collect())
 
 
+def test_kept_texts_with_ids_of_their_own_are_not_shuffled(spark):
+    docs = documents(spark, [(1, "a b"), (2, "A B"), (3, "c")])
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    assert re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", plan_of(kept)) == ["0"]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicates.group_near_duplicates(documents(spark, [])).isEmpty()
 
